@@ -35,6 +35,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All time arithmetic of the library is in UTC (day and hour boundaries,
+    parsing of zone-less time text); make the session agree."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 _LOCAL_ROOT: dict[str, str] = {}
 
 
