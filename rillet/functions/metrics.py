@@ -104,7 +104,9 @@ def published_metrics(family: str | Column = "family", engine: str | Column = "e
     for (fam_name, eng_name), rules in PUBLISHED_PATTERNS.items():
         scope = fam == fam_name
         if eng_name is not None:
-            scope = scope & (eng == eng_name)
+            # An engine's own patterns; exports of other engines get both sets.
+            others = [e for (_, e) in PUBLISHED_PATTERNS if e is not None and e != eng_name]
+            scope = scope & ~eng.isin(*others)
         for metric, pattern in rules.items():
             labels.append(F.when(scope & ser.rlike(pattern), F.lit(metric)))
     return F.array_compact(F.array(*labels))

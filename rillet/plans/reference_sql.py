@@ -137,13 +137,13 @@ pub_rows AS (
   SELECT engine, experiment, workers, ts_text, value, unnest(list_filter([
       CASE WHEN family = 'Memory_used_cached' AND regexp_matches(series, 'used') THEN 'used' END,
       CASE WHEN family = 'Memory_used_cached' AND regexp_matches(series, 'cached') THEN 'cached' END,
-      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine = 'spark' AND regexp_matches(series, '.heap.used')
+      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine <> 'flink' AND regexp_matches(series, '.heap.used')
            THEN 'heap' END,
-      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine = 'spark' AND regexp_matches(series, '.non-heap.used')
+      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine <> 'flink' AND regexp_matches(series, '.non-heap.used')
            THEN 'non_heap' END,
-      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine = 'flink' AND regexp_matches(series, '.Heap.Used')
+      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine <> 'spark' AND regexp_matches(series, '.Heap.Used')
            THEN 'heap' END,
-      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine = 'flink' AND regexp_matches(series, '.NonHeap.Used')
+      CASE WHEN family = 'JVM_Heap_Non-Heap' AND engine <> 'spark' AND regexp_matches(series, '.NonHeap.Used')
            THEN 'non_heap' END], lambda x: x IS NOT NULL)) AS metric
   FROM s
   WHERE series IS NOT NULL AND ts_text IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
