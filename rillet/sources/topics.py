@@ -109,3 +109,21 @@ def from_positions(records: DataFrame, positions: dict) -> DataFrame:
                  & (F.col("offset") < int(off)))
             cond = c if cond is None else (cond | c)
     return records if cond is None else records.filter(~cond)
+
+
+def committed_positions(commits: DataFrame, group_id: str) -> dict:
+    """A consumer group's start offsets as a ``{topic: {partition: offset}}`` map.
+
+    The position in a partition is the committed offset of the group's latest
+    commit there (ties: the larger offset).  The map has one entry per topic
+    partition the group committed, so collecting it is bounded by the
+    partition count, not by the data.
+    """
+    last = F.max_by(F.struct("committed_offset", "commit_time"), F.struct("commit_time", "committed_offset"))
+    pos = (commits.filter(F.col("group_id") == group_id)
+           .groupBy("topic", "partition").agg(last.alias("c"))
+           .select("topic", "partition", F.col("c.committed_offset").alias("offset")))
+    out: dict = {}
+    for row in pos.collect():
+        out.setdefault(row["topic"], {})[str(row["partition"])] = int(row["offset"])
+    return out
