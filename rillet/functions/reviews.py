@@ -74,21 +74,25 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
     """
     text = F.col(text_col)
     schema = PERMISSIVE_TEXT_TIME_SCHEMA if time_as_text else PERMISSIVE_SCHEMA
-    parsed = F.when(looks_like_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS))
-    out = df.withColumn("_review", parsed)
+    time_type = "string" if time_as_text else "int"
+    nulls = F.struct(F.lit(None).cast("string").alias("reviewerID"), F.lit(None).cast("string").alias("asin"),
+                     F.lit(None).cast(time_type).alias("unixReviewTime"),
+                     F.lit(None).cast("double").alias("overall"))
+    parsed = F.coalesce(F.when(looks_like_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
+    # The parse runs inside a generator, so later filters on its fields are
+    # not pushed below it as copies of the parse: each payload is parsed once.
+    out = df.select(*df.columns, F.inline(F.array(parsed)))
     if time_as_text:
-        raw = F.col("_review.unixReviewTime")
+        raw = F.col("unixReviewTime")
         seconds = F.when(raw.rlike(_SIGNED_INT), raw.try_cast("bigint"))
-        extra = [seconds.alias("review_time_s"),
-                 F.col("_review.overall").alias("rating")]
     else:
-        extra = [F.col("_review.unixReviewTime").cast("bigint").alias("review_time_s"),
-                 F.col("_review.overall").alias("rating")]
+        seconds = F.col("unixReviewTime").cast("bigint")
     out = out.select(
-        *[c for c in df.columns],
-        F.col("_review.reviewerID").alias("reviewer_id"),
-        F.col("_review.asin").alias("asin"),
-        *extra,
+        *df.columns,
+        F.col("reviewerID").alias("reviewer_id"),
+        F.col("asin").alias("asin"),
+        seconds.alias("review_time_s"),
+        F.col("overall").alias("rating"),
     )
     if time_as_text:
         out = out.withColumn("review_time", seconds_to_timestamp("review_time_s"))
@@ -145,11 +149,14 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
               .when(F.col("_v").isNull(), F.lit("malformed"))
               .when(~all_present, F.lit("missing_field"))
               .when(~all_valid, F.lit("bad_value")))
-    values = F.when(~too_short & all_valid,
-                    F.struct(F.col("_rid").alias("reviewer_id"), F.col("_asin").alias("asin"),
-                             F.col("_time").alias("review_time_s"), F.col("_rating").alias("rating")))
-    tmp = tmp.select(*df.columns, values.alias("_out"), reason.alias("reason"))
-    return tmp.select(*df.columns, *[F.col(f"_out.{c}").alias(c) for c in REVIEW_COLUMNS], "reason")
+    ok = ~too_short & all_valid
+    result = F.struct(F.when(ok, F.col("_rid")).alias("reviewer_id"),
+                      F.when(ok, F.col("_asin")).alias("asin"),
+                      F.when(ok, F.col("_time")).alias("review_time_s"),
+                      F.when(ok, F.col("_rating")).alias("rating"),
+                      reason.alias("reason"))
+    # Generated once per row, so filters on the reason stay above the parse.
+    return tmp.select(*df.columns, F.inline(F.array(result)))
 
 
 def seconds_to_timestamp(col: str | Column) -> Column:

@@ -35,7 +35,7 @@ def plan_publication(lines: DataFrame, topics=REVIEW_TOPICS, partitions: int = D
 
 def review_file_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Every review-file line as one unkeyed record in each review topic."""
-    lines = read_table(spark, folder, "review_lines").dropDuplicates(["file_name", "line_no"])
+    lines = read_table(spark, folder, "review_lines")
     return plan_publication(lines)
 
 

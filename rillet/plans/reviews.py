@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillet.functions.reviews import seconds_to_timestamp, with_permissive_review, with_strict_review
 from rillet.operators import triggers, windows
 from rillet.sources.tables import read_table
-from rillet.sources.topics import LEFT_TOPIC, REVIEW_TOPICS, decoded_records, read_messages
+from rillet.sources.topics import LEFT_TOPIC, REVIEW_TOPICS, envelope_text, read_messages
 
 REVIEW_OUT = ["reviewer_id", "asin", "review_time_s", "rating"]
 ARRIVAL = ["record_time", "partition", "offset"]
@@ -21,15 +21,23 @@ ARRIVAL = ["record_time", "partition", "offset"]
 
 def permissive_reviews(spark: SparkSession, folder: str, topics=REVIEW_TOPICS,
                        time_as_text: bool = False) -> DataFrame:
-    """Distinct records of the topics with the leniently parsed review columns."""
-    recs = decoded_records(read_messages(spark, folder, topics))
-    return with_permissive_review(recs, "text", time_as_text=time_as_text)
+    """Distinct records of the topics with the leniently parsed review columns.
+
+    Payloads are parsed where they are read and copies removed afterwards,
+    so the shuffle carries parsed columns, not payloads.
+    """
+    recs = envelope_text(read_messages(spark, folder, topics))
+    return with_permissive_review(recs, "text", time_as_text=time_as_text).drop("text").distinct()
 
 
 def strict_reviews(spark: SparkSession, folder: str, topics=REVIEW_TOPICS) -> DataFrame:
-    """Distinct records of the topics, validated strictly, with a reject reason."""
-    recs = decoded_records(read_messages(spark, folder, topics))
-    return with_strict_review(recs, "text")
+    """Distinct records of the topics, validated strictly, with a reject reason.
+
+    ``text`` is kept for rejected records only (the quarantine shows it).
+    """
+    recs = envelope_text(read_messages(spark, folder, topics))
+    checked = with_strict_review(recs, "text")
+    return checked.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))).distinct()
 
 
 def accepted_reviews(spark: SparkSession, folder: str, topics=REVIEW_TOPICS) -> DataFrame:
@@ -63,7 +71,8 @@ def clean_line(value: F.Column) -> F.Column:
 def review_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the review files validated strictly: typed review or a reason."""
     lines = read_table(spark, folder, "review_lines").select("file_name", "line_no", "value")
-    lines = lines.dropDuplicates(["file_name", "line_no"]).withColumn("text", clean_line(F.col("value")))
+    # A line is one row (file name and line number identify it), so no de-duplication is needed.
+    lines = lines.withColumn("text", clean_line(F.col("value")))
     df = with_strict_review(lines, "text")
     return df.select("file_name", "line_no", *REVIEW_OUT, "reason")
 

@@ -35,21 +35,34 @@ def read_messages(spark: SparkSession, folder: str, topics: tuple[str, ...] | No
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per record: rows equal in topic, partition and offset are copies.
 
-    This is a hash aggregate on the record id with map-side combining, so the
-    shuffle carries each copy at most once per map task.
+    Copies are equal in every column, so a plain ``distinct`` over the
+    selected columns removes them.  It runs as a hash aggregate with
+    map-side combining (``dropDuplicates`` keeps the first payload with a
+    sort-based aggregate, since binary buffers are not hashable).
     """
-    return messages.dropDuplicates(list(RECORD_ID))
+    return messages.distinct()
 
 
 def decoded_records(messages: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct records with ``record_time`` and the payload as UTF-8 ``text``."""
     if topics:
         messages = messages.filter(F.col("topic").isin(*topics))
-    return (distinct_records(messages.select("topic", "partition", "offset", "timestamp", "value"))
-            .select("topic", "partition", "offset",
-                    F.col("timestamp").alias("record_time"),
-                    "value",
-                    F.col("value").cast("string").alias("text")))
+    return (distinct_records(messages.select("topic", "partition", "offset",
+                                             F.col("timestamp").alias("record_time"), "value"))
+            .withColumn("text", F.col("value").cast("string")))
+
+
+def envelope_text(messages: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
+    """Records (copies not yet removed) with ``record_time`` and the payload as ``text``.
+
+    For parse-then-deduplicate plans: parsing is deterministic, so copies
+    parse alike, and removing them after the parse shuffles the small parsed
+    columns instead of the payload.
+    """
+    if topics:
+        messages = messages.filter(F.col("topic").isin(*topics))
+    return messages.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
+                           F.col("value").cast("string").alias("text"))
 
 
 def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],

@@ -30,7 +30,7 @@ def _norm(v):
             return "nan"
         if v == 0:
             return 0.0
-        return float(f"{v:.7g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, dt.datetime):
@@ -50,12 +50,28 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _coarse(v):
+    return float(f"{v:.5g}") if isinstance(v, float) else v
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    out.sort(key=lambda r: repr(r))
+    out.sort(key=lambda r: repr(tuple(_coarse(v) for v in r)))
     return out
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def rows_match(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -65,7 +81,7 @@ def assert_same(spark_df, folder: str, sql: str, max_show: int = 5) -> None:
     d_cols, d_rows = duckdb_rows(folder, sql)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     a, b = normalized(s_rows), normalized(d_rows)
-    if a != b:
+    if not rows_match(a, b):
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:max_show]
         only_d = [r for r in b if r not in sa][:max_show]
