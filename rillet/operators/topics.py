@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.running import prior_max
+from rillet.operators.running import DEFAULT_LEVELS, prior_max
 
 RECORD_ORDER = ["record_time", "partition", "offset"]
 
@@ -73,7 +73,8 @@ def offset_gaps(records: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     gaps across ranges from the first and last offset of consecutive
     non-empty ranges (one row per range).
     """
-    offs = records.select("topic", "partition", "offset").distinct()
+    # Repeated offsets are harmless here (a repeat is no gap), so no de-duplication.
+    offs = records.select("topic", "partition", "offset")
     offs = offs.withColumn("_r", F.floor(F.col("offset") / bucket_size))
     inner = Window.partitionBy("topic", "partition", "_r").orderBy("offset")
     within = (offs.select("topic", "partition", "offset",
@@ -120,7 +121,12 @@ def resume_records(records: DataFrame, commits: DataFrame, group_id: str) -> Dat
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group and topic partition: position, log end, unread records, commits and rewinds."""
+    """Per group and topic partition: position, log end, unread records, commits and rewinds.
+
+    ``records`` may hold copies: the log end is a maximum, and unread
+    records are counted as distinct offsets only past each position, so
+    copies are never removed from the whole topic.
+    """
     pos = group_positions(commits)
     order = Window.partitionBy("group_id", "topic", "partition").orderBy("commit_time", "committed_offset")
     rew = (commits.select("group_id", "topic", "partition", "committed_offset",
@@ -133,7 +139,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     unread = (records.select("topic", "partition", "offset")
               .join(F.broadcast(small), ["topic", "partition"])
               .filter(F.col("offset") >= F.col("committed_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag_records")))
+              .groupBy("group_id", "topic", "partition").agg(F.count_distinct("offset").alias("lag_records")))
     out = (pos.join(ends, ["topic", "partition"], "left")
            .join(unread, ["group_id", "topic", "partition"], "left")
            .join(rew, ["group_id", "topic", "partition"], "left"))
@@ -176,11 +182,11 @@ def hourly_distinct(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     return out
 
 
-def late_rows(reviews: DataFrame, delay_seconds: int = 300, bucket_seconds: int = 1) -> DataFrame:
+def late_rows(reviews: DataFrame, delay_seconds: int = 300, levels: tuple[int, ...] = DEFAULT_LEVELS) -> DataFrame:
     """Per topic: rows later than a watermark of (largest earlier review time - delay) allows."""
     df = reviews.filter(F.col("review_time_s").isNotNull())
     marked = prior_max(df, scope=["topic"], order=RECORD_ORDER,
-                       values={"_prior": F.col("review_time_s")}, bucket_seconds=bucket_seconds)
+                       values={"_prior": F.col("review_time_s")}, levels=levels)
     lateness = F.col("_prior") - F.col("review_time_s")
     is_late = F.col("_prior").isNotNull() & (lateness > delay_seconds)
     return marked.groupBy("topic").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.running import prior_max
+from rillet.operators.running import DEFAULT_LEVELS, prior_max
 
 
 def with_windows(df: DataFrame, time_col: str, size: str, slide: str) -> DataFrame:
@@ -38,7 +38,7 @@ def window_end_after(end: Column, watermark: Column) -> Column:
 
 def sliding_avg_watermarked(df: DataFrame, key: str, time_col: str, size: str, slide: str,
                             delay_seconds: int, order: list[str], value: str = "rating",
-                            out: str = "avg_rating", bucket_seconds: int = 1) -> DataFrame:
+                            out: str = "avg_rating", levels: tuple[int, ...] = DEFAULT_LEVELS) -> DataFrame:
     """Final window means of an append-mode stream replayed record by record.
 
     When a row arrives (in ``order``), the watermark is the largest event time
@@ -49,7 +49,7 @@ def sliding_avg_watermarked(df: DataFrame, key: str, time_col: str, size: str, s
     df = df.filter(F.col(time_col).isNotNull())
     marked = prior_max(df, scope=[], order=order,
                        values={"_prior": F.unix_seconds(F.col(time_col))},
-                       bucket_seconds=bucket_seconds)
+                       levels=levels)
     w = F.window(F.col(time_col), size, slide)
     rows = marked.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
     wm = F.col("_prior") - delay_seconds

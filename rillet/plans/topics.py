@@ -55,7 +55,7 @@ def resume_from_commits(spark: SparkSession, folder: str, group_id: str = DEFAUL
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Committed position, log end, unread records and rewinds per group and partition."""
-    recs = read_messages(spark, folder).select("topic", "partition", "offset").distinct()
+    recs = read_messages(spark, folder).select("topic", "partition", "offset")
     return T.consumer_lag(recs, _commits(spark, folder))
 
 

@@ -165,3 +165,11 @@ def test_join_fanout_counts_pairs(spark, data_dir):
     assert total == join_plans.reviewer_stream_join(spark, folder).count()
     left, right = join_plans._sides_text_time(spark, folder)
     assert joins.join_fanout(left, right).count() == fan.count()
+
+
+@pytest.mark.parametrize("levels", [(1,), (1, 5, 60), (2, 3600)])
+def test_prior_max_levels_agree(spark, data_dir, levels):
+    folder = os.path.join(data_dir, "odd")
+    got = {r["topic"]: (r["timed_rows"], r["late_rows"], r["max_lateness_s"])
+           for r in topics.late_rows(permissive_reviews(spark, folder), levels=levels).collect()}
+    assert got == models.late_rows(_rows(permissive_reviews(spark, folder)))
