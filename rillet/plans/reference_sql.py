@@ -354,6 +354,59 @@ SELECT ws AS window_start, ws + INTERVAL 8 SECOND AS window_end, asin, sum(c)::B
        sum(rating * c) / sum(CASE WHEN rating IS NOT NULL THEN c END) AS avg_rating
 FROM w GROUP BY ws, asin"""
 
+# Strict validation of a text column ``text`` of relation ``src``.
+_STRICT = r"""
+sj AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS j FROM src),
+sk AS (
+  SELECT *, json_type(j, '$.reviewerID') AS k1, json_type(j, '$.asin') AS k2,
+         json_type(j, '$.unixReviewTime') AS k3, json_type(j, '$.overall') AS k4,
+         json_extract_string(j, '$.unixReviewTime') AS t_str, json_extract_string(j, '$.overall') AS r_str
+  FROM sj),
+sv AS (
+  SELECT *,
+    CASE WHEN k1 = 'VARCHAR' THEN json_extract_string(j, '$.reviewerID')
+         WHEN k1 IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN json_extract(j, '$.reviewerID')::VARCHAR
+    END AS v_rid,
+    CASE WHEN k2 = 'VARCHAR' THEN json_extract_string(j, '$.asin')
+         WHEN k2 IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN json_extract(j, '$.asin')::VARCHAR END AS v_asin,
+    CASE WHEN k3 IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(json_extract(j, '$.unixReviewTime')::VARCHAR AS BIGINT)
+         WHEN k3 = 'DOUBLE' THEN TRY_CAST(trunc(json_extract(j, '$.unixReviewTime')::DOUBLE) AS BIGINT)
+         WHEN k3 = 'VARCHAR' AND regexp_full_match(t_str, '[+-]?[0-9]+') THEN TRY_CAST(t_str AS BIGINT) END AS v_time,
+    CASE WHEN k4 IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN json_extract(j, '$.overall')::DOUBLE
+         WHEN k4 = 'VARCHAR' AND regexp_full_match(r_str, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+           THEN TRY_CAST(r_str AS DOUBLE) END AS v_rating
+  FROM sk),
+checked AS (
+  SELECT *, CASE WHEN length(coalesce(text, '')) <= 20 THEN 'too_short'
+                 WHEN j IS NULL THEN 'malformed'
+                 WHEN k1 IS NULL OR k2 IS NULL OR k3 IS NULL OR k4 IS NULL THEN 'missing_field'
+                 WHEN v_rid IS NULL OR v_asin IS NULL OR v_time IS NULL OR v_rating IS NULL THEN 'bad_value'
+            END AS reason
+  FROM sv)"""
+
+REVIEW_INGEST = f"""WITH {_RECORDS},
+src AS (SELECT topic, "partition", "offset", record_time, text FROM txt),{_STRICT}
+SELECT topic, "partition", "offset", record_time, v_rid AS reviewer_id, v_asin AS asin, v_time AS review_time_s,
+       v_rating AS rating
+FROM checked WHERE reason IS NULL"""
+
+REVIEW_REJECTS = f"""WITH {_RECORDS},
+src AS (SELECT topic, "partition", "offset", record_time, text FROM txt),{_STRICT}
+SELECT topic, "partition", "offset", coalesce(text, '') AS value, reason FROM checked WHERE reason IS NOT NULL"""
+
+REVIEW_FILE_INGEST = f"""WITH src AS (
+  SELECT file_name, line_no,
+         regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS text
+  FROM review_lines),{_STRICT}
+SELECT file_name, line_no,
+       CASE WHEN reason IS NULL THEN v_rid END AS reviewer_id,
+       CASE WHEN reason IS NULL THEN v_asin END AS asin,
+       CASE WHEN reason IS NULL THEN v_time END AS review_time_s,
+       CASE WHEN reason IS NULL THEN v_rating END AS rating,
+       reason
+FROM checked"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "memory_means": MEMORY_MEANS,
@@ -385,4 +438,7 @@ REFERENCE_SQL = {
     "hot_reviewers": HOT_REVIEWERS,
     "join_fanout": JOIN_FANOUT,
     "joined_product_avg_batch": JOINED_PRODUCT_AVG_BATCH,
+    "review_ingest": REVIEW_INGEST,
+    "review_rejects": REVIEW_REJECTS,
+    "review_file_ingest": REVIEW_FILE_INGEST,
 }

@@ -15,7 +15,7 @@ QUERIES = {
         "memory_growth_slope", "host_memory_spread", "worker_scaling", "memory_used_share",
         "heap_blend_gap", "constant_series")},
     **{n: getattr(reviews, n) for n in (
-        "reviews_permissive", "reviewer_avg_short", "reviewer_avg_long", "reviewer_avg_rising_rate",
+        "reviews_permissive", "review_ingest", "review_rejects", "review_file_ingest", "reviewer_avg_short", "reviewer_avg_long", "reviewer_avg_rising_rate",
         "reviewer_avg_record_time")},
     **{n: getattr(topics, n) for n in (
         "topic_rate_per_minute", "partition_balance", "duplicate_messages", "review_dedup",
