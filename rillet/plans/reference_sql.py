@@ -396,7 +396,7 @@ SELECT topic, "partition", "offset", coalesce(text, '') AS value, reason FROM ch
 
 REVIEW_FILE_INGEST = f"""WITH src AS (
   SELECT file_name, line_no,
-         regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS text
+         regexp_replace(regexp_replace(value, '^\\x{{FEFF}}', ''), '\\r$', '') AS text
   FROM review_lines),{_STRICT}
 SELECT file_name, line_no,
        CASE WHEN reason IS NULL THEN v_rid END AS reviewer_id,
