@@ -21,6 +21,11 @@ from rillet.functions.metrics import (
 RUN = list(RUN_COLUMNS)
 
 
+def series_filter(samples: DataFrame, pattern: str) -> DataFrame:
+    """Samples whose series name contains a match of the regular expression."""
+    return samples.filter(F.col("series").rlike(pattern))
+
+
 def with_run(samples: DataFrame) -> DataFrame:
     """Add engine, experiment, workers and family from the file name."""
     return samples.select("*", *run_columns("file_name"))

@@ -56,3 +56,19 @@ def sliding_avg_watermarked(df: DataFrame, key: str, time_col: str, size: str, s
     rows = rows.filter(F.col("_prior").isNull() | (F.unix_seconds("window_end") > wm))
     agg = rows.groupBy("window_start", "window_end", key).agg(F.avg(value).alias(out))
     return agg.select("window_start", "window_end", key, out)
+
+
+def avg_with_last(df: DataFrame, key: str, time_col: str, size: str, slide: str, order: list[str],
+                  value: str = "rating", fields: tuple[str, ...] = ("asin", "review_time_s", "rating")) -> DataFrame:
+    """Mean of ``value`` per key and window, with the fields of the last row to arrive.
+
+    ``max_by`` over the arrival order is an ordinary aggregate, so it is
+    combined map-side like the mean.
+    """
+    w = F.window(F.col(time_col), size, slide)
+    agg = (df.filter(F.col(time_col).isNotNull())
+           .groupBy(w.alias("window"), F.col(key))
+           .agg(F.avg(value).alias("avg"), F.count(F.lit(1)).alias("n"),
+                F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")))
+    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      key, "n", *[F.col(f"_last.{f}").alias(f) for f in fields], "avg")

@@ -7,11 +7,14 @@ in ``rillet.streaming`` apply the same column logic to a live source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.reviews import seconds_to_timestamp, with_permissive_review, with_strict_review
 from rillet.operators import triggers, windows
+from rillet.sources.review_files import read_review_files
 from rillet.sources.tables import read_table
 from rillet.sources.topics import LEFT_TOPIC, REVIEW_TOPICS, envelope_text, read_messages
 
@@ -68,13 +71,28 @@ def clean_line(value: F.Column) -> F.Column:
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Review-file lines validated strictly: typed review for good lines, a reason for the rest."""
+    df = with_strict_review(lines.withColumn("text", clean_line(F.col("value"))), "text")
+    return df.select("file_name", "line_no", *REVIEW_OUT, "reason")
+
+
 def review_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the review files validated strictly: typed review or a reason."""
-    lines = read_table(spark, folder, "review_lines").select("file_name", "line_no", "value")
     # A line is one row (file name and line number identify it), so no de-duplication is needed.
-    lines = lines.withColumn("text", clean_line(F.col("value")))
-    df = with_strict_review(lines, "text")
-    return df.select("file_name", "line_no", *REVIEW_OUT, "reason")
+    lines = read_table(spark, folder, "review_lines").select("file_name", "line_no", "value")
+    return validate_lines(lines)
+
+
+def land_review_files(spark: SparkSession, files_folder: str, out_dir: str) -> None:
+    """Batch job: read gzipped JSON-lines review files and write accepted reviews and
+    rejected lines as two outputs (``<out_dir>/accepted``, ``<out_dir>/rejects``)."""
+    checked = validate_lines(read_review_files(spark, files_folder)).persist()
+    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "accepted"))
+    checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "rejects"))
+    checked.unpersist()
 
 
 def _review_time_rows(spark: SparkSession, folder: str) -> DataFrame:

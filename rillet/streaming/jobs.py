@@ -55,6 +55,12 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink: str,
         return writer.format("console").option("truncate", "false").start()
     if sink.startswith("memory:"):
         return writer.format("memory").queryName(sink[len("memory:"):]).start()
+    if sink.startswith("text:"):
+        # One text line per row, from the ``line`` column (append mode only).
+        return (df.select(F.col("line").alias("value")).writeStream.queryName(name).outputMode(mode)
+                .option("checkpointLocation", checkpoint).format("text")
+                .option("path", sink[len("text:"):]).trigger(**(trigger or {"processingTime": "0 seconds"}))
+                .start())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
@@ -64,11 +70,13 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink: str,
 
 def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         topic: str = LEFT_TOPIC, starting_offsets="earliest",
-                        size: str = "8 seconds", slide: str = "4 seconds",
+                        size: str = "8 seconds", slide: str = "4 seconds", clock: str = "review_time",
                         fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Per-reviewer sliding-window mean over review time, re-emitting changed groups (update mode).
+    """Per-reviewer sliding-window mean, re-emitting changed groups (update mode).
 
+    ``clock`` is ``review_time`` (the payload's time; rows without one are
+    dropped) or ``record_time`` (the topic's timestamp; every row counts).
     With no watermark a row of any age revises its windows, so after the
     topic has been read the latest change of every group equals the batch
     result.  ``fail_on_data_loss`` stops the job when records were deleted
@@ -77,7 +85,7 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     recs = _records(spark, source, (topic,), starting_offsets, fail_on_data_loss, max_per_trigger)
     reviews = with_permissive_review(recs, "text").withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
-    agg = sliding_avg(reviews, "reviewer_id", "review_time", size, slide)
+    agg = sliding_avg(reviews, "reviewer_id", clock, size, slide)
     return _start(agg, "reviewer_avg", checkpoint, "update", sink, trigger)
 
 
@@ -159,6 +167,38 @@ def reviewer_join_stream(spark: SparkSession, source: str, checkpoint: str, sink
     return _start(pairs, "reviewer_join", checkpoint, "append", sink, trigger)
 
 
+def reviewer_window_join_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                                left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
+                                starting_offsets="earliest", size: str = "8 seconds",
+                                slide: str = "4 seconds", delay: str = "5 minutes",
+                                max_per_trigger: int | None = None,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Cross-topic pairs of one reviewer sharing a record-time window, once per window (append).
+
+    Both sides carry a watermark on record time and the join matches on the
+    window itself, so a window's state is dropped once the watermark passes
+    its end.
+    """
+    def side(topic: str, prefix: str) -> DataFrame:
+        recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
+        acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
+        acc = acc.withWatermark("record_time", delay)
+        w = F.window("record_time", size, slide)
+        return acc.select(F.col("reviewer_id").alias(f"{prefix}_rid"), w.alias(f"{prefix}_window"),
+                          *[F.col(c).alias(f"{prefix}_{c}") for c in ("partition", "offset", "asin", "rating")])
+
+    left, right = side(left_topic, "left"), side(right_topic, "right")
+    pairs = left.join(right, (F.col("left_rid") == F.col("right_rid"))
+                      & (F.col("left_window") == F.col("right_window")), "inner")
+    out = pairs.select(F.col("left_rid").alias("reviewer_id"),
+                       F.col("left_window.start").alias("window_start"),
+                       F.col("left_window.end").alias("window_end"),
+                       "left_partition", "left_offset", "right_partition", "right_offset",
+                       "left_asin", "right_asin",
+                       ((F.col("left_rating") + F.col("right_rating")) / 2).alias("pair_mean"))
+    return _start(out, "reviewer_window_join", checkpoint, "append", sink, trigger)
+
+
 def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                          topics: tuple[str, ...] = (LEFT_TOPIC, RIGHT_TOPIC), starting_offsets="earliest",
                          fail_on_data_loss: bool = False, max_per_trigger: int | None = None,

@@ -213,3 +213,32 @@ def test_publication_offsets_rise_per_partition(spark):
             recs.sort()
             offsets = [o for _, o in recs]
             assert offsets == sorted(offsets) and len(set(offsets)) == len(offsets)
+
+
+def test_read_gzipped_review_files(spark, tmp_path):
+    import gzip
+
+    from rillet.sources.review_files import read_review_files
+    # Made-up review files: one with a byte-order mark and CRLF ends, one plain.
+    good = '{"reviewerID":"u1","asin":"p1","unixReviewTime":8,"overall":5}'
+    with gzip.open(tmp_path / "a.json.gz", "wb") as f:
+        f.write(("\ufeff" + good + "\r\n\r\n" + good + "\r\n").encode())
+    with gzip.open(tmp_path / "b.json.gz", "wb") as f:
+        f.write(("\n".join([good] * 5) + "\n").encode())
+    lines = {(r["file_name"], r["line_no"]): r["value"] for r in read_review_files(spark, str(tmp_path)).collect()}
+    # The text reader drops a leading byte-order mark; a trailing carriage return stays.
+    assert lines[("a.json.gz", 1)] == good + "\r"
+    assert lines[("a.json.gz", 2)] == "\r"
+    assert sorted(k[1] for k in lines if k[0] == "b.json.gz") == [1, 2, 3, 4, 5]
+    out = tmp_path / "landed"
+    review_plans.land_review_files(spark, str(tmp_path), str(out))
+    assert spark.read.parquet(str(out / "accepted")).count() == 7
+    assert spark.read.parquet(str(out / "rejects")).first()["reason"] == "too_short"
+
+
+def test_avg_with_last_record(spark):
+    from rillet.operators.windows import avg_with_last
+    df = _reviews(spark, [("u", "p1", 5.0), ("u", "p2", 3.0), ("u", "p3", 1.0)])
+    out = avg_with_last(df, "reviewer_id", "record_time", "8 seconds", "4 seconds",
+                        ["record_time", "partition", "offset"]).collect()
+    assert {(r["n"], r["asin"], r["avg"]) for r in out} == {(3, "p3", 3.0)}

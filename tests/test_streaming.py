@@ -163,3 +163,46 @@ def test_join_then_average_stream(spark, tmp_path):
     assert got[(996, "p1")] == pytest.approx(11 / 3) and got[(1000, "p1")] == pytest.approx(11 / 3)
     assert got[(996, "p2")] == 3.0 and got[(1000, "p2")] == 3.0
     assert not any(k[1] == "p3" for k in got)
+
+
+def test_window_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
+    from rillet.plans import joins as join_plans
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    write_feed(arrival_table, feed, 3)
+    run(jobs.reviewer_window_join_stream(spark, feed, ckpt, out, max_per_trigger=1,
+                                         trigger={"availableNow": True}))
+    got = spark.read.parquet(out).drop("batch_id")
+    want = join_plans.reviewer_window_join(spark, os.path.join(data_dir, "sf0.01"))
+    # Pairs whose window closes behind the 5-minute watermark are emitted; the
+    # last windows stay open until later records arrive.
+    assert got.exceptAll(want).count() == 0
+    assert got.count() > 0.9 * want.count()
+
+
+def test_record_time_stream_and_text_sink(spark, data_dir, arrival_table, tmp_path):
+    feed = str(tmp_path / "feed")
+    write_feed(arrival_table, feed, 3)
+    out = str(tmp_path / "out")
+    run(jobs.reviewer_avg_stream(spark, feed, str(tmp_path / "ckpt"), out, clock="record_time",
+                                 max_per_trigger=1, trigger={"availableNow": True}))
+    got = jobs.latest_changes(spark, out, ["window_start", "window_end", "reviewer_id"])
+    want = review_plans.reviewer_avg_record_time(spark, os.path.join(data_dir, "sf0.01"))
+    assert same(got.select(*want.columns), want)
+    lines = str(tmp_path / "lines")
+    run(count_trigger.running_avg_stream(spark, feed, str(tmp_path / "ckpt2"), "text:" + lines, every=3,
+                                         max_per_trigger=1, trigger={"availableNow": True}))
+    text = spark.read.text(lines)
+    assert text.count() > 0
+    assert text.filter(~F.col("value").startswith("reviewerID: ")).count() == 0
+
+
+def test_start_at_committed_offsets(spark, data_dir):
+    from rillet.plans import topics as topic_plans
+    from rillet.sources.topics import committed_positions, decoded_records, from_positions
+    folder = os.path.join(data_dir, "sf0.01")
+    commits = spark.read.parquet(os.path.join(folder, "consumer_commits.parquet"))
+    pos = committed_positions(commits, "reviewer-avg-short")
+    recs = decoded_records(spark.read.parquet(os.path.join(folder, "review_messages.parquet")), tuple(pos))
+    got = from_positions(recs, pos).select("topic", "partition", "offset", "record_time", "value")
+    want = topic_plans.resume_from_commits(spark, folder)
+    assert same(got, want)
