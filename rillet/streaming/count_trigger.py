@@ -33,8 +33,25 @@ AVG_OUT = ("reviewer_id string, window_start timestamp, window_end timestamp, n
 AVG_STATE = "n long, total double, total_floor double"
 
 
-def _running_avg_group(every: int):
+def _evict_if_closed(state) -> bool:
+    """With an event-time timeout: drop a window's state once the watermark passes its end."""
+    if state.hasTimedOut:
+        state.remove()
+        return True
+    return False
+
+
+def _set_window_timeout(state, pdf: pd.DataFrame) -> None:
+    end = pd.Timestamp(pdf["window_end"].iloc[0])
+    if end.tzinfo is None:
+        end = end.tz_localize("UTC")
+    state.setTimeoutTimestamp(int(end.timestamp() * 1000))
+
+
+def _running_avg_group(every: int, evict: bool):
     def fn(key, pdfs, state):
+        if evict and _evict_if_closed(state):
+            return
         n0, total0, floor0 = state.get if state.exists else (0, 0.0, 0.0)
         pdf = pd.concat(list(pdfs), ignore_index=True)
         pdf = pdf.sort_values(["record_time", "partition", "offset"], kind="stable").reset_index(drop=True)
@@ -43,6 +60,8 @@ def _running_avg_group(every: int):
         total = total0 + np.cumsum(ratings)
         total_floor = floor0 + np.cumsum(np.floor(ratings))
         state.update((int(n[-1]), float(total[-1]), float(total_floor[-1])))
+        if evict:
+            _set_window_timeout(state, pdf)
         fire = (n % every) == 0
         if fire.any():
             out = pdf.loc[fire, ["reviewer_id", "window_start", "window_end", "asin", "review_time_s", "rating"]].copy()
@@ -58,17 +77,27 @@ def _running_avg_group(every: int):
 def running_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        topic: str = LEFT_TOPIC, starting_offsets="earliest", clock: str = "record_time",
                        size: str = "8 seconds", slide: str = "4 seconds", every: int = 100,
-                       max_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Running mean per reviewer and window of ``clock``, emitted at every ``every``-th accepted review."""
+                       max_per_trigger: int | None = None, watermark: str | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Running mean per reviewer and window of ``clock``, emitted at every ``every``-th accepted review.
+
+    Without ``watermark`` every window's (count, sum) state is kept, so a
+    late record still counts.  With it, a window's state is removed, without
+    emitting, once the watermark on ``clock`` passes the window's end.
+    """
     recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
     acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
     acc = acc.withColumn("review_time", seconds_to_timestamp("review_time_s"))
     w = F.window(clock, size, slide)
-    rows = acc.filter(F.col(clock).isNotNull()).select(
+    acc = acc.filter(F.col(clock).isNotNull())
+    if watermark:
+        acc = acc.withWatermark(clock, watermark)
+    rows = acc.select(
         "reviewer_id", w.start.alias("window_start"), w.end.alias("window_end"),
         "record_time", "partition", "offset", "asin", "review_time_s", "rating")
+    timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
     fired = rows.groupBy("reviewer_id", "window_start").applyInPandasWithState(
-        _running_avg_group(every), AVG_OUT, AVG_STATE, "append", GroupStateTimeout.NoTimeout)
+        _running_avg_group(every, bool(watermark)), AVG_OUT, AVG_STATE, "append", timeout)
     out = fired.withColumn("line", format_review_line(F.col("reviewer_id"), F.col("asin"), F.col("review_time_s"),
                                                       F.col("rating"), F.col("avg_truncated")))
     return _start(out, "running_avg", checkpoint, "append", sink, trigger)

@@ -30,14 +30,17 @@ def _records(spark: SparkSession, source: str, topics: tuple[str, ...], starting
              dedupe_delay: str | None = None) -> DataFrame:
     """Streaming topic records decoded to text, each record id once.
 
-    Copies of a record (same topic, partition, offset) are dropped by a
-    streaming de-duplication; with ``dedupe_delay`` its state is bounded by a
-    record-time watermark instead of kept forever.
+    A Kafka topic delivers each (partition, offset) once, so nothing is kept.
+    A file stand-in may hold replayed copies; they are dropped by a streaming
+    de-duplication, whose state ``dedupe_delay`` bounds by a record-time
+    watermark instead of keeping every id.
     """
     use_utc(spark)
     df = message_stream(spark, source, topics, starting_offsets, fail_on_data_loss, max_per_trigger)
     df = df.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
-    if dedupe_delay:
+    if source.startswith("kafka:"):
+        pass
+    elif dedupe_delay:
         df = (df.withWatermark("record_time", dedupe_delay)
               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     else:
@@ -72,7 +75,7 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
                         topic: str = LEFT_TOPIC, starting_offsets="earliest",
                         size: str = "8 seconds", slide: str = "4 seconds", clock: str = "review_time",
                         fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        watermark: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Per-reviewer sliding-window mean, re-emitting changed groups (update mode).
 
     ``clock`` is ``review_time`` (the payload's time; rows without one are
@@ -80,11 +83,15 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     With no watermark a row of any age revises its windows, so after the
     topic has been read the latest change of every group equals the batch
     result.  ``fail_on_data_loss`` stops the job when records were deleted
-    from the topic before it read them.
+    from the topic before it read them.  ``watermark`` (for example
+    ``"1 hour"``) lets Spark drop windows older than that behind the newest
+    time, bounding the state, at the price of ignoring rows later than it.
     """
     recs = _records(spark, source, (topic,), starting_offsets, fail_on_data_loss, max_per_trigger)
     reviews = with_permissive_review(recs, "text").withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
+    if watermark:
+        reviews = reviews.withWatermark(clock, watermark)
     agg = sliding_avg(reviews, "reviewer_id", clock, size, slide)
     return _start(agg, "reviewer_avg", checkpoint, "update", sink, trigger)
 

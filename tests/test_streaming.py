@@ -206,3 +206,15 @@ def test_start_at_committed_offsets(spark, data_dir):
     got = from_positions(recs, pos).select("topic", "partition", "offset", "record_time", "value")
     want = topic_plans.resume_from_commits(spark, folder)
     assert same(got, want)
+
+
+def test_running_avg_stream_with_eviction(spark, data_dir, arrival_table, tmp_path):
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    write_feed(arrival_table, feed, 4)
+    run(count_trigger.running_avg_stream(spark, feed, ckpt, out, every=3, max_per_trigger=1,
+                                         watermark="1 hour", trigger={"availableNow": True}))
+    got = spark.read.parquet(out).drop("batch_id")
+    acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"), ("reviews-in-1",))
+    want = triggers.count_fired_avg(acc, "record_time", "8 seconds", "4 seconds", every=3)
+    # Records arrive in record-time order, so no window is evicted before its last record.
+    assert same(got.select(*want.columns), want)
