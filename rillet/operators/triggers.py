@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.reviews import format_pair_line, format_review_line
 from rillet.operators.running import running_totals
+from rillet.operators.skew import DEFAULT_PAIRS_PER_TASK, salted_pairs
 
 ARRIVAL = ["record_time", "partition", "offset"]
 
@@ -52,7 +53,7 @@ def count_fired_avg(reviews: DataFrame, time_col: str, size: str, slide: str, ev
 
 def count_fired_pairs(left: DataFrame, right: DataFrame, time_col: str, size: str, slide: str,
                       every: int, first_firing_only: bool = False,
-                      key: str = "reviewer_id") -> DataFrame:
+                      key: str = "reviewer_id", pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Cross-topic pairs per key and window, fired at every ``every``-th record of both sides.
 
     Records of both sides are numbered 1..N together in arrival order
@@ -80,7 +81,8 @@ def count_fired_pairs(left: DataFrame, right: DataFrame, time_col: str, size: st
             key, "window_start", "window_end", "_last",
             *[F.col(c).alias(f"{prefix}_{c}") for c in cols + ["pos"]])
 
-    pairs = side(0, "left").join(side(1, "right").drop("_last"), [key, "window_start", "window_end"])
+    pairs = salted_pairs(side(0, "left"), side(1, "right").drop("_last"), [key, "window_start", "window_end"],
+                         ["left_partition", "left_offset"], pairs_per_task)
     first = F.ceil(F.greatest("left_pos", "right_pos") / F.lit(every)).cast("int")
     if first_firing_only:
         firing = first

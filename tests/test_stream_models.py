@@ -173,3 +173,15 @@ def test_prior_max_levels_agree(spark, data_dir, levels):
     got = {r["topic"]: (r["timed_rows"], r["late_rows"], r["max_lateness_s"])
            for r in topics.late_rows(permissive_reviews(spark, folder), levels=levels).collect()}
     assert got == models.late_rows(_rows(permissive_reviews(spark, folder)))
+
+
+@pytest.mark.parametrize("pairs_per_task", [1, 50])
+def test_salted_pairs_equal_plain_join(spark, data_dir, pairs_per_task):
+    from rillet.operators.skew import salted_pairs
+    folder = os.path.join(data_dir, "odd")
+    left, right = join_plans._sides_text_time(spark, folder)
+    lside = left.select("reviewer_id", F.col("partition").alias("lp"), F.col("offset").alias("lo"))
+    rside = right.select("reviewer_id", F.col("partition").alias("rp"), F.col("offset").alias("ro"))
+    salted = salted_pairs(lside, rside, ["reviewer_id"], ["lp", "lo"], pairs_per_task)
+    plain = lside.filter(F.col("reviewer_id").isNotNull()).join(rside, "reviewer_id")
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
