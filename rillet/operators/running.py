@@ -70,13 +70,15 @@ def prior_max(df: DataFrame, scope: list[str], order: list[str], values: dict[st
 
 
 def running_totals(df: DataFrame, scope: list[str], order: list[str], sums: dict[str, Column],
-                   bucket_seconds: int = 1) -> DataFrame:
+                   bucket_seconds: int = 1, totals: tuple[str, ...] = ()) -> DataFrame:
     """Add inclusive running sums of the named expressions within each ``scope`` group.
 
     The same two-level scheme as ``prior_max``: per-bucket totals, a prefix
     over the bucket table, and a running sum inside each bucket.  A group
     that holds a large share of all rows is thus spread over as many tasks
-    as it has buckets.
+    as it has buckets.  For each name in ``totals`` the group's grand total
+    is added as ``<name>_total``, taken from the same bucket table, so it
+    costs no extra pass over the rows.
     """
     tmp = df.withColumn("_bucket", _bucket(order[0], bucket_seconds))
     for name, expr in sums.items():
@@ -85,11 +87,14 @@ def running_totals(df: DataFrame, scope: list[str], order: list[str], sums: dict
     per_bucket = tmp.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in sums])
     before_bucket = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
+    whole_group = Window.partitionBy(*scope)
     per_bucket = per_bucket.select(
         *keys, *[F.coalesce(F.sum(f"_b_{n}").over(before_bucket), F.lit(0)).alias(f"_p_{n}")
-                 for n in sums])
+                 for n in sums],
+        *[F.sum(f"_b_{n}").over(whole_group).alias(f"{n}_total") for n in totals])
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     tmp = tmp.select("*", *[F.sum(f"_v_{n}").over(within).alias(f"_w_{n}") for n in sums])
     out = tmp.join(per_bucket, keys, "left")
     return out.select(*df.columns,
-                      *[(F.col(f"_p_{n}") + F.coalesce(F.col(f"_w_{n}"), F.lit(0))).alias(n) for n in sums])
+                      *[(F.col(f"_p_{n}") + F.coalesce(F.col(f"_w_{n}"), F.lit(0))).alias(n) for n in sums],
+                      *[f"{n}_total" for n in totals])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.reviews import format_pair_line, format_review_line
 from rillet.operators.running import running_totals
-from rillet.operators.skew import DEFAULT_PAIRS_PER_TASK, salted_pairs
+from rillet.operators.skew import DEFAULT_PAIRS_PER_TASK
 
 ARRIVAL = ["record_time", "partition", "offset"]
 
@@ -68,21 +68,30 @@ def count_fired_pairs(left: DataFrame, right: DataFrame, time_col: str, size: st
     both = (left.select(key, *times, F.lit(0).alias("side"), *cols)
             .unionByName(right.select(key, *times, F.lit(1).alias("side"), *cols)))
     both = _windowed(both.filter(F.col(key).isNotNull()), time_col, size, slide)
+    # One pass numbers the records and counts each group's records per side.
     both = running_totals(both, scope=[key, "window_start"],
                           order=["record_time", "side", "partition", "offset"],
-                          sums={"pos": F.lit(1).cast("bigint")})
-    totals = both.groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("_n"))
-    fired = totals.filter(F.col("_n") >= every).select(
-        key, "window_start", (F.floor(F.col("_n") / every) * every).alias("_last"))
-    both = both.join(fired, [key, "window_start"]).filter(F.col("pos") <= F.col("_last"))
+                          sums={"pos": F.lit(1).cast("bigint"),
+                                "_l": (F.col("side") == 0).cast("bigint"),
+                                "_r": (F.col("side") == 1).cast("bigint")},
+                          totals=("pos", "_l", "_r"))
+    last = F.floor(F.col("pos_total") / every) * every
+    both = both.withColumn("_last", last).filter(F.col("pos") <= F.col("_last"))
+    # Salts for groups with many pairs, from the group's own side counts.
+    n_pairs = F.col("_l_total") * F.col("_r_total")
+    both = both.withColumn("_salts", F.when(n_pairs > pairs_per_task, F.least(
+        F.col("_l_total"), F.ceil(n_pairs / F.lit(pairs_per_task)))).otherwise(1).cast("int"))
+    group = [key, "window_start", "window_end"]
 
     def side(s: int, prefix: str) -> DataFrame:
         return both.filter(F.col("side") == s).select(
-            key, "window_start", "window_end", "_last",
-            *[F.col(c).alias(f"{prefix}_{c}") for c in cols + ["pos"]])
+            *group, "_last", "_salts", *[F.col(c).alias(f"{prefix}_{c}") for c in cols + ["pos"]])
 
-    pairs = salted_pairs(side(0, "left"), side(1, "right").drop("_last"), [key, "window_start", "window_end"],
-                         ["left_partition", "left_offset"], pairs_per_task)
+    lside = side(0, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("left_partition", "left_offset"), F.col("_salts")).cast("int"))
+    rside = side(1, "right").drop("_last").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    pairs = lside.drop("_salts").join(rside, group + ["_salt"]).drop("_salt")
     first = F.ceil(F.greatest("left_pos", "right_pos") / F.lit(every)).cast("int")
     if first_firing_only:
         firing = first

@@ -85,15 +85,15 @@ def test_count_fired_avg_matches_model(spark, data_dir, clock, size, slide, ever
         assert want
 
 
-@pytest.mark.parametrize("first_only", [False, True])
+@pytest.mark.parametrize("first_only,pairs_per_task", [(False, 1 << 22), (True, 1 << 22), (False, 3)])
 @pytest.mark.parametrize("every", [2, 10])
-def test_count_fired_pairs_match_model(spark, data_dir, every, first_only):
+def test_count_fired_pairs_match_model(spark, data_dir, every, first_only, pairs_per_task):
     folder = os.path.join(data_dir, "sf0.01")
     acc = accepted_reviews(spark, folder)
     left = acc.filter(F.col("topic") == "reviews-in-1")
     right = acc.filter(F.col("topic") == "reviews-in-2")
     out = triggers.count_fired_pairs(left, right, "record_time", "8 seconds", "4 seconds", every,
-                                     first_firing_only=first_only)
+                                     first_firing_only=first_only, pairs_per_task=pairs_per_task)
     got = {(r["reviewer_id"], micros(r["window_start"]), r["firing"], r["left_partition"], r["left_offset"],
             r["right_partition"], r["right_offset"], r["pair_mean"]) for r in _rows(out)}
     want = models.count_fired_pairs(_rows(left), _rows(right), 8_000_000, 4_000_000, every, first_only)
