@@ -158,3 +158,14 @@ def reviewer_overall_avg(spark: SparkSession, folder: str) -> DataFrame:
     out = df.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviews"),
                                         F.sum("rating").alias("rating_sum"))
     return out.withColumn("avg_rating", F.col("rating_sum") / F.col("reviews"))
+
+
+def reviewer_window_last_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer and 8 s / 4 s record-time window: review count, mean rating and the last review.
+
+    The window result of the count-triggered job without its trigger: every
+    window is reported once, with the fields of the review that arrived last
+    (record time, partition, offset) beside the mean of all its reviews.
+    """
+    return windows.avg_with_last(accepted_reviews(spark, folder, (LEFT_TOPIC,)), "reviewer_id", "record_time",
+                                 "8 seconds", "4 seconds", ARRIVAL)

@@ -185,3 +185,19 @@ def test_salted_pairs_equal_plain_join(spark, data_dir, pairs_per_task):
     salted = salted_pairs(lside, rside, ["reviewer_id"], ["lp", "lo"], pairs_per_task)
     plain = lside.filter(F.col("reviewer_id").isNotNull()).join(rside, "reviewer_id")
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_window_last_review_matches_model(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {(r["reviewer_id"], micros(r["window_start"])): (r["n"], r["asin"], r["avg"])
+           for r in review_plans.reviewer_window_last_review(spark, folder).collect()}
+    rows = sorted(_rows(accepted_reviews(spark, folder, ("reviews-in-1",))),
+                  key=lambda r: (micros(r["record_time"]), r["partition"], r["offset"]))
+    want = {}
+    for r in rows:
+        for s in models.window_starts(micros(r["record_time"]), 8_000_000, 4_000_000):
+            n, _, total = want.get((r["reviewer_id"], s), (0, None, 0.0))
+            want[(r["reviewer_id"], s)] = (n + 1, r["asin"], total + r["rating"])
+    want = {k: (n, asin, total / n) for k, (n, asin, total) in want.items()}
+    assert set(got) == set(want)
+    assert all(got[k][:2] == want[k][:2] and _close(got[k][2], want[k][2]) for k in want)
