@@ -407,6 +407,173 @@ SELECT file_name, line_no,
 FROM checked"""
 
 
+def _ts(seconds: str) -> str:
+    return f"CASE WHEN abs({seconds}) < 9000000000000 THEN make_timestamp(({seconds}) * 1000000) END"
+
+
+# Records accepted by strict validation, both topics, with 0/1 for the side.
+_ACCEPTED = f"""{_RECORDS},
+src AS (SELECT topic, "partition", "offset", record_time, text FROM txt),{_STRICT},
+acc AS (
+  SELECT topic, CASE WHEN topic = 'reviews-in-1' THEN 0 ELSE 1 END AS side, "partition", "offset",
+         record_time, v_rid AS reviewer_id, v_asin AS asin, v_time AS review_time_s, v_rating AS rating
+  FROM checked WHERE reason IS NULL)"""
+
+
+def _record_windows(rel: str, size_us: int, slide_us: int) -> str:
+    return f"""SELECT {rel}.*, make_timestamp(((floor(epoch_us(record_time) / {slide_us}) - i) * {slide_us})::BIGINT) AS ws
+  FROM {rel}, unnest(range({size_us // slide_us})) AS u(i)"""
+
+
+def _running_avg(size_s: int, slide_s: int, clock: str) -> str:
+    if clock == "record_time":
+        starts = f"(floor(epoch_us(record_time) / {slide_s * 1000000}) - i) * {slide_s * 1000000}"
+    else:
+        starts = f"(floor(review_time_s / {slide_s}) - i) * {slide_s} * 1000000"
+    return f"""WITH {_ACCEPTED},
+w AS (
+  SELECT acc.*, make_timestamp(({starts})::BIGINT) AS ws
+  FROM acc, unnest(range({size_s // slide_s})) AS u(i)
+  WHERE topic = 'reviews-in-1' {"AND review_time_s IS NOT NULL AND abs(review_time_s) < 9000000000000" if clock != "record_time" else ""}),
+n AS (
+  SELECT *, row_number() OVER g AS n, sum(rating) OVER g AS total, sum(floor(rating)) OVER g AS total_floor
+  FROM w
+  WINDOW g AS (PARTITION BY reviewer_id, ws ORDER BY record_time, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT reviewer_id, ws AS window_start, ws + INTERVAL {size_s} SECOND AS window_end, n, asin, review_time_s, rating,
+       total / n AS avg, total_floor / n AS avg_truncated,
+       'reviewerID: ' || reviewer_id || ', asin: ' || asin || ', unixReviewTime: ' || review_time_s::VARCHAR
+         || ', overall: ' || rating::VARCHAR || ', avg: ' || (total_floor / n)::VARCHAR AS line
+FROM n WHERE n % 100 = 0"""
+
+
+REVIEWER_RUNNING_AVG_SHORT = _running_avg(8, 4, "record_time")
+REVIEWER_RUNNING_AVG_LONG = _running_avg(360, 180, "record_time")
+REVIEWER_RUNNING_AVG_REVIEW_TIME = _running_avg(8, 4, "review_time")
+
+REVIEWER_OVERALL_AVG = f"""WITH {_ACCEPTED}
+SELECT reviewer_id, count(*) AS reviews, sum(rating) AS rating_sum, sum(rating) / count(*) AS avg_rating
+FROM acc WHERE topic = 'reviews-in-1' GROUP BY reviewer_id"""
+
+REVIEWER_WINDOW_LAST_REVIEW = f"""WITH {_ACCEPTED},
+w AS ({_record_windows("acc", 8000000, 4000000)})
+SELECT ws AS window_start, ws + INTERVAL 8 SECOND AS window_end, reviewer_id, count(*) AS n,
+       arg_max(asin, (record_time, "partition", "offset")) AS asin,
+       arg_max(review_time_s, (record_time, "partition", "offset")) AS review_time_s,
+       arg_max(rating, (record_time, "partition", "offset")) AS rating,
+       avg(rating) AS avg
+FROM w WHERE topic = 'reviews-in-1' GROUP BY ws, reviewer_id"""
+
+REVIEWER_WINDOW_JOIN = f"""WITH {_ACCEPTED},
+w AS ({_record_windows("acc", 8000000, 4000000)})
+SELECT l.reviewer_id, l.ws AS window_start, l.ws + INTERVAL 8 SECOND AS window_end,
+       l."partition" AS left_partition, l."offset" AS left_offset, r."partition" AS right_partition,
+       r."offset" AS right_offset, l.asin AS left_asin, r.asin AS right_asin, (l.rating + r.rating) / 2 AS pair_mean
+FROM w l JOIN w r ON l.reviewer_id = r.reviewer_id AND l.ws = r.ws
+WHERE l.side = 0 AND r.side = 1"""
+
+
+def _review_pairs(first_only: bool) -> str:
+    firing = ("ceil(greatest(l.pos, r.pos) / 10)::INTEGER" if first_only
+              else "unnest(generate_series(ceil(greatest(l.pos, r.pos) / 10)::INTEGER, (l.n // 10)::INTEGER))")
+    return f"""WITH {_ACCEPTED},
+w AS ({_record_windows("acc", 8000000, 4000000)}),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY reviewer_id, ws ORDER BY record_time, side, "partition", "offset") AS pos,
+         count(*) OVER (PARTITION BY reviewer_id, ws) AS n
+  FROM w),
+pairs AS (
+  SELECT l.reviewer_id, l.ws, {firing} AS firing,
+         l."partition" AS left_partition, l."offset" AS left_offset, r."partition" AS right_partition,
+         r."offset" AS right_offset, l.asin AS left_asin, r.asin AS right_asin, (l.rating + r.rating) / 2 AS pair_mean
+  FROM p l JOIN p r ON l.reviewer_id = r.reviewer_id AND l.ws = r.ws
+  WHERE l.side = 0 AND r.side = 1 AND greatest(l.pos, r.pos) <= (l.n // 10) * 10)
+SELECT reviewer_id, ws AS window_start, ws + INTERVAL 8 SECOND AS window_end, firing::INTEGER AS firing,
+       left_partition, left_offset, right_partition, right_offset, left_asin, right_asin, pair_mean,
+       left_asin || ',' || right_asin || ', overall avg: ' || pair_mean::VARCHAR AS line
+FROM pairs"""
+
+
+REVIEW_PAIRS = _review_pairs(False)
+REVIEW_PAIRS_FIRST_FIRING = _review_pairs(True)
+
+_PAIR_COLUMNS = f"""l.reviewer_id, l."partition" AS left_partition, l."offset" AS left_offset,
+       r."partition" AS right_partition, r."offset" AS right_offset, l.asin AS left_asin, r.asin AS right_asin,
+       l.rating AS left_rating, r.rating AS right_rating, {_ts("l.rt")} AS left_review_time,
+       {_ts("r.rt")} AS right_review_time"""
+
+REVIEWER_STREAM_JOIN = f"""WITH {_TEXT_TIME_SIDES}
+SELECT {_PAIR_COLUMNS}
+FROM sides l JOIN sides r ON l.reviewer_id = r.reviewer_id
+WHERE l.topic = 'reviews-in-1' AND r.topic = 'reviews-in-2'"""
+
+REVIEWER_JOIN_WITHIN = f"""WITH {_TEXT_TIME_SIDES}
+SELECT {_PAIR_COLUMNS}
+FROM sides l JOIN sides r ON l.reviewer_id = r.reviewer_id
+WHERE l.topic = 'reviews-in-1' AND r.topic = 'reviews-in-2' AND abs(l.rt) < 9000000000000
+  AND abs(r.rt) < 9000000000000 AND abs(l.rt - r.rt) <= 3600"""
+
+LATE_ROWS = f"""WITH {_RECORDS},
+t AS (
+  SELECT topic, review_time_s,
+         max(review_time_s) OVER (PARTITION BY topic ORDER BY record_time, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM perm WHERE review_time_s IS NOT NULL)
+SELECT topic, count(*) AS timed_rows,
+       count(*) FILTER (WHERE prior - review_time_s > 300) AS late_rows,
+       max(CASE WHEN prior - review_time_s > 300 THEN prior - review_time_s END)::BIGINT AS max_lateness_s
+FROM t GROUP BY topic"""
+
+REVIEWER_AVG_APPEND = f"""WITH {_RECORDS},
+t AS (
+  SELECT reviewer_id, rating, review_time_s AS t,
+         max(review_time_s) OVER (ORDER BY record_time, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM perm WHERE topic = 'reviews-in-1' AND review_time_s IS NOT NULL),
+w AS (
+  SELECT reviewer_id, rating, (floor(t / 4) - i) * 4 AS s, prior
+  FROM t, unnest(range(2)) AS u(i))
+SELECT make_timestamp((s * 1000000)::BIGINT) AS window_start, make_timestamp(((s + 8) * 1000000)::BIGINT) AS window_end,
+       reviewer_id, avg(rating) AS avg_rating
+FROM w WHERE prior IS NULL OR s + 8 > prior - 300
+GROUP BY s, reviewer_id"""
+
+PRODUCT_AVG_AFTER_JOIN = f"""WITH {_TEXT_TIME_SIDES},
+u AS (
+  SELECT *, CASE WHEN topic = 'reviews-in-1' THEN 0 ELSE 1 END AS side,
+         CASE WHEN abs(rt) < 9000000000000 THEN rt END AS t
+  FROM sides WHERE topic IN ('reviews-in-1', 'reviews-in-2')),
+m AS (
+  SELECT *,
+    max(CASE WHEN side = 0 THEN t END) OVER o AS max_l,
+    max(CASE WHEN side = 1 THEN t END) OVER o AS max_r
+  FROM u
+  WINDOW o AS (ORDER BY record_time, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+wm AS (SELECT *, CASE WHEN max_l IS NOT NULL AND max_r IS NOT NULL THEN least(max_l, max_r) - 300 END AS wm FROM m),
+pairs AS (
+  SELECT l.asin, l.rating, l.t,
+         CASE WHEN (l.record_time, l.side, l."partition", l."offset") > (r.record_time, r.side, r."partition", r."offset")
+              THEN l.wm ELSE r.wm END AS pair_wm
+  FROM wm l JOIN wm r ON l.reviewer_id = r.reviewer_id
+  WHERE l.side = 0 AND r.side = 1 AND l.t IS NOT NULL),
+w AS (SELECT asin, rating, pair_wm, (floor(t / 4) - i) * 4 AS s FROM pairs, unnest(range(2)) AS u(i))
+SELECT make_timestamp((s * 1000000)::BIGINT) AS window_start, make_timestamp(((s + 8) * 1000000)::BIGINT) AS window_end,
+       asin, avg(rating) AS avg_rating
+FROM w WHERE pair_wm IS NULL OR s + 8 > pair_wm
+GROUP BY s, asin"""
+
+SMALL_MACHINE_RERUN = f"""WITH {_METRIC_ROWS},
+peaks AS (
+  SELECT engine, experiment, workers, metric, count(*) AS samples, max(mean_kb) AS peak_kb,
+         arg_min(ts, (-mean_kb, ts)) AS peak_ts, avg(mean_kb) AS avg_kb
+  FROM means WHERE experiment = 5 GROUP BY ALL)
+SELECT engine, experiment, workers, metric, samples, peak_kb, peak_ts, avg_kb,
+       CASE engine WHEN 'spark' THEN 1024000.0 WHEN 'flink' THEN 512000.0 END AS capacity_kb,
+       100.0 * peak_kb / CASE engine WHEN 'spark' THEN 1024000.0 WHEN 'flink' THEN 512000.0 END AS peak_pct,
+       100.0 * peak_kb / 10500000.0 AS peak_pct_large
+FROM peaks"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "memory_means": MEMORY_MEANS,
@@ -441,4 +608,18 @@ REFERENCE_SQL = {
     "review_ingest": REVIEW_INGEST,
     "review_rejects": REVIEW_REJECTS,
     "review_file_ingest": REVIEW_FILE_INGEST,
+    "reviewer_running_avg_short": REVIEWER_RUNNING_AVG_SHORT,
+    "reviewer_running_avg_long": REVIEWER_RUNNING_AVG_LONG,
+    "reviewer_running_avg_review_time": REVIEWER_RUNNING_AVG_REVIEW_TIME,
+    "reviewer_overall_avg": REVIEWER_OVERALL_AVG,
+    "reviewer_window_last_review": REVIEWER_WINDOW_LAST_REVIEW,
+    "reviewer_window_join": REVIEWER_WINDOW_JOIN,
+    "review_pairs": REVIEW_PAIRS,
+    "review_pairs_first_firing": REVIEW_PAIRS_FIRST_FIRING,
+    "reviewer_stream_join": REVIEWER_STREAM_JOIN,
+    "reviewer_join_within": REVIEWER_JOIN_WITHIN,
+    "late_rows": LATE_ROWS,
+    "reviewer_avg_append": REVIEWER_AVG_APPEND,
+    "product_avg_after_join": PRODUCT_AVG_AFTER_JOIN,
+    "small_machine_rerun": SMALL_MACHINE_RERUN,
 }
