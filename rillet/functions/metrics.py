@@ -22,6 +22,14 @@ TIME_FORMATS = (
     ("dmy_hms", "dd.MM.yyyy HH:mm:ss"),
 )
 
+# The shape of text each format can read; only a text of the right shape is
+# handed to the parser, so no row pays for failed parse attempts.
+_TIME_SHAPES = {
+    "ymd_hms": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$",
+    "dmy_hm": r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
+    "dmy_hms": r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$",
+}
+
 # Exact series-name suffixes per family and metric (case-sensitive).
 METRIC_SUFFIXES = {
     MEMORY_FAMILY: {
@@ -64,7 +72,8 @@ def run_columns(file_col: str = "file_name") -> list[Column]:
 def parse_metric_time(col: str | Column = "ts") -> Column:
     """Sample time text in any of the export formats, read as UTC; null if unreadable."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for _, fmt in TIME_FORMATS])
+    return F.coalesce(*[F.when(c.rlike(_TIME_SHAPES[name]), F.try_to_timestamp(c, F.lit(fmt)))
+                        for name, fmt in TIME_FORMATS])
 
 
 def time_format_name(col: str | Column = "ts") -> Column:
@@ -72,7 +81,7 @@ def time_format_name(col: str | Column = "ts") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     expr = None
     for name, fmt in TIME_FORMATS:
-        test = F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+        test = c.rlike(_TIME_SHAPES[name]) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
         expr = F.when(test, F.lit(name)) if expr is None else expr.when(test, F.lit(name))
     return expr
 

@@ -16,4 +16,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     time-text boundaries are defined in UTC.
     """
     use_utc(spark)
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spread(spark, spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than half the cluster's cores over all cores.
+
+    A table stored as one small file is read by one task, which would also do
+    all per-row parsing.  Such a scan is round-robin repartitioned; filters
+    and column pruning still reach the scan.  A large table has many splits
+    and is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
