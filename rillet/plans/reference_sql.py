@@ -42,7 +42,8 @@ means AS (
          (row_number() OVER (PARTITION BY engine, experiment, workers, metric ORDER BY ts) - 1)::INTEGER
            AS sample_no,
          mean_kb, reporters
-  FROM (SELECT engine, experiment, workers, metric, ts, avg(value) AS mean_kb, count(*) AS reporters
+  FROM (SELECT engine, experiment, workers, metric, ts, avg(value::DECIMAL(38, 9))::DOUBLE AS mean_kb,
+               count(*) AS reporters
         FROM kept GROUP BY ALL))"""
 
 MEMORY_MEANS = f"WITH {_METRIC_ROWS}\nSELECT * FROM means"
