@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.reviews import format_pair_line, format_review_line
 from rillet.operators.running import running_totals
 from rillet.operators.skew import DEFAULT_PAIRS_PER_TASK
+from rillet.session import reuse
 
 ARRIVAL = ["record_time", "partition", "offset"]
 
@@ -76,7 +77,7 @@ def count_fired_pairs(left: DataFrame, right: DataFrame, time_col: str, size: st
                                 "_r": (F.col("side") == 1).cast("bigint")},
                           totals=("pos", "_l", "_r"))
     last = F.floor(F.col("pos_total") / every) * every
-    both = both.withColumn("_last", last).filter(F.col("pos") <= F.col("_last"))
+    both = reuse(both.withColumn("_last", last).filter(F.col("pos") <= F.col("_last")))
     # Salts for groups with many pairs, from the group's own side counts.
     n_pairs = F.col("_l_total") * F.col("_r_total")
     both = both.withColumn("_salts", F.when(n_pairs > pairs_per_task, F.least(
