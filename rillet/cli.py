@@ -2,6 +2,7 @@
 
     python -m rillet.cli query NAME FOLDER [--out PATH] [--show N]
     python -m rillet.cli memory-means EXPORTS_FOLDER OUT_FOLDER
+    python -m rillet.cli land-files REVIEW_FILES_FOLDER OUT_FOLDER
     python -m rillet.cli publish FOLDER TARGET
     python -m rillet.cli stream JOB --source S --checkpoint C --sink K [--start P] ...
 """
@@ -100,6 +101,10 @@ def main(argv=None) -> None:
     m.add_argument("exports")
     m.add_argument("out")
 
+    lf = sub.add_parser("land-files", help="gzipped JSON-lines review files to accepted reviews and rejected lines")
+    lf.add_argument("files")
+    lf.add_argument("out")
+
     pb = sub.add_parser("publish", help="feed review_lines into both topics (Kafka or a Parquet stand-in)")
     pb.add_argument("folder")
     pb.add_argument("target")
@@ -138,6 +143,8 @@ def main(argv=None) -> None:
             df.show(args.show, truncate=False)
     elif args.cmd == "memory-means":
         metrics.memory_means_from_csv(spark, args.exports, args.out)
+    elif args.cmd == "land-files":
+        reviews.land_review_files(spark, args.files, args.out)
     elif args.cmd == "publish":
         publish.publish(publish.review_file_publish(spark, args.folder), args.target)
 

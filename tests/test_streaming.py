@@ -218,3 +218,15 @@ def test_running_avg_stream_with_eviction(spark, data_dir, arrival_table, tmp_pa
     want = triggers.count_fired_avg(acc, "record_time", "8 seconds", "4 seconds", every=3)
     # Records arrive in record-time order, so no window is evicted before its last record.
     assert same(got.select(*want.columns), want)
+
+
+def test_reviewer_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
+    from rillet.plans import joins as join_plans
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    write_feed(arrival_table, feed, 2, 0, 1)
+    run(jobs.reviewer_join_stream(spark, feed, ckpt, out, trigger={"availableNow": True}))
+    write_feed(arrival_table, feed, 2, 1, 2)
+    run(jobs.reviewer_join_stream(spark, feed, ckpt, out, trigger={"availableNow": True}))
+    got = spark.read.parquet(out).drop("batch_id")
+    want = join_plans.reviewer_stream_join(spark, os.path.join(data_dir, "sf0.01"))
+    assert same(got.select(*want.columns), want)
