@@ -575,6 +575,15 @@ SELECT engine, experiment, workers, metric, samples, peak_kb, peak_ts, avg_kb,
 FROM peaks"""
 
 
+KEYED_STATE_GROWTH = f"""WITH {_RECORDS},
+g AS (
+  SELECT reviewer_id, (floor(review_time_s / 4) - i) * 4 AS s, min(record_time) AS first_seen
+  FROM perm, unnest(range(2)) AS u(i)
+  WHERE topic = 'reviews-in-1' AND review_time_s IS NOT NULL
+  GROUP BY ALL),
+m AS (SELECT date_trunc('minute', first_seen) AS minute_start, count(*) AS new_groups FROM g GROUP BY ALL)
+SELECT minute_start, new_groups, sum(new_groups) OVER (ORDER BY minute_start)::BIGINT AS state_rows FROM m"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "memory_means": MEMORY_MEANS,
@@ -623,4 +632,5 @@ REFERENCE_SQL = {
     "reviewer_avg_append": REVIEWER_AVG_APPEND,
     "product_avg_after_join": PRODUCT_AVG_AFTER_JOIN,
     "small_machine_rerun": SMALL_MACHINE_RERUN,
+    "keyed_state_growth": KEYED_STATE_GROWTH,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.reviews import seconds_to_timestamp, with_permissive_review, with_strict_review
@@ -169,3 +169,22 @@ def reviewer_window_last_review(spark: SparkSession, folder: str) -> DataFrame:
     """
     return windows.avg_with_last(accepted_reviews(spark, folder, (LEFT_TOPIC,)), "reviewer_id", "record_time",
                                  "8 seconds", "4 seconds", ARRIVAL)
+
+
+def keyed_state_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """State a no-watermark windowed average holds as reviews-in-1 streams in.
+
+    Per minute of record time: the (reviewer, 8 s / 4 s review-time window)
+    groups first seen in that minute, and the running total of groups, which
+    is the number of state rows an update-mode job without a watermark keeps
+    after that minute.  Each group's first arrival is an aggregate; the
+    running total runs over one row per minute.
+    """
+    rows = _review_time_rows(spark, folder).filter(F.col("review_time").isNotNull())
+    w = F.window("review_time", "8 seconds", "4 seconds")
+    first = rows.groupBy(F.col("reviewer_id"), w.start.alias("ws")).agg(F.min("record_time").alias("first_seen"))
+    per_minute = first.groupBy(F.date_trunc("minute", "first_seen").alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("new_groups"))
+    running = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
+    return per_minute.select("minute_start", "new_groups",
+                             F.sum("new_groups").over(running).alias("state_rows"))

@@ -17,7 +17,7 @@ QUERIES = {
     **{n: getattr(reviews, n) for n in (
         "reviews_permissive", "review_ingest", "review_rejects", "review_file_ingest", "reviewer_avg_short",
         "reviewer_running_avg_short", "reviewer_running_avg_long", "reviewer_running_avg_review_time",
-        "reviewer_overall_avg", "reviewer_window_last_review", "reviewer_avg_append", "reviewer_avg_long", "reviewer_avg_rising_rate",
+        "reviewer_overall_avg", "reviewer_window_last_review", "reviewer_avg_append", "keyed_state_growth", "reviewer_avg_long", "reviewer_avg_rising_rate",
         "reviewer_avg_record_time")},
     **{n: getattr(topics, n) for n in (
         "topic_rate_per_minute", "partition_balance", "duplicate_messages", "review_dedup",
