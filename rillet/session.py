@@ -52,14 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     it must name shared storage.  Only when the setting is absent (local runs
     and tests) does this create a folder of its own, once per process.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        context = None
+    root = (context.getConf().get("spark.checkpoint.dir", None) if context is not None
+            else spark.conf.get("spark.checkpoint.dir", None))
     if not root:
         root = _LOCAL_ROOT.get("root")
         if root is None:
             root = tempfile.mkdtemp(prefix="rillet-ckpt-")
             _LOCAL_ROOT["root"] = root
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(os.path.join(root, "lineage"))
     return root
 
 

@@ -27,7 +27,11 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     and column pruning still reach the scan.  A large table has many splits
     and is left as it is, so this never adds a shuffle at scale.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
+        return df
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
