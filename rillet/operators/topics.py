@@ -16,9 +16,22 @@ from rillet.operators.running import DEFAULT_LEVELS, prior_max
 RECORD_ORDER = ["record_time", "partition", "offset"]
 
 
+def record_sizes(messages: DataFrame) -> DataFrame:
+    """Distinct records as (topic, partition, offset, record_time, bytes): the payload's size only.
+
+    Copies are removed after the payload is reduced to its length, so the
+    shuffle carries a few numbers per record instead of the payload.
+    """
+    return messages.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
+                           F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes")).distinct()
+
+
 def rate_per_minute(records: DataFrame) -> DataFrame:
-    """Records, empty records and payload bytes per topic and minute of record time."""
-    size = F.coalesce(F.octet_length("value"), F.lit(0))
+    """Records, empty records and payload bytes per topic and minute of record time.
+
+    ``records`` are distinct records with a ``bytes`` column (``record_sizes``).
+    """
+    size = F.col("bytes")
     out = records.groupBy("topic", F.window("record_time", "1 minute").start.alias("minute_start")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(size == 0).alias("empty_records"),
@@ -27,8 +40,8 @@ def rate_per_minute(records: DataFrame) -> DataFrame:
 
 
 def partition_balance(records: DataFrame) -> DataFrame:
-    """Record counts, offset range and time range per topic partition."""
-    size = F.coalesce(F.octet_length("value"), F.lit(0))
+    """Record counts, offset range and time range per topic partition (records from ``record_sizes``)."""
+    size = F.col("bytes")
     return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(size == 0).alias("empty_records"),
@@ -54,7 +67,9 @@ def first_copies(records: DataFrame) -> DataFrame:
     """One record per topic and payload: the copy that arrived first.
 
     An aggregate (``min_by`` on the arrival order) rather than a ranking
-    window, so a payload copied many times is reduced map-side.
+    window, so a payload copied many times is reduced map-side.  Repeated
+    rows of one record do not change the first arrival, so ``records`` may
+    still hold them: the payloads are shuffled once.
     """
     df = records.filter(F.octet_length("value") > 0)
     first = F.min_by(F.struct("partition", "offset", "record_time"),
@@ -117,7 +132,8 @@ def resume_records(records: DataFrame, commits: DataFrame, group_id: str) -> Dat
     df = df.join(F.broadcast(pos.select("topic", "partition", "committed_offset")),
                  ["topic", "partition"], "left")
     df = df.filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    return df.select("topic", "partition", "offset", "record_time", "value")
+    # Copies are removed after the position filter, so only unread records are shuffled.
+    return df.select("topic", "partition", "offset", "record_time", "value").distinct()
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.functions.reviews import seconds_to_timestamp
 from rillet.operators import topics as T
@@ -24,12 +25,12 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Records, empty records and payload bytes per topic and minute of record time."""
-    return T.rate_per_minute(_records(spark, folder))
+    return T.rate_per_minute(T.record_sizes(read_messages(spark, folder)))
 
 
 def partition_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts, offset and time ranges per topic partition."""
-    return T.partition_balance(_records(spark, folder))
+    return T.partition_balance(T.record_sizes(read_messages(spark, folder)))
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +40,9 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One record per topic and payload: the first copy to arrive."""
-    return T.first_copies(_records(spark, folder))
+    msgs = read_messages(spark, folder).select("topic", "partition", "offset",
+                                               F.col("timestamp").alias("record_time"), "value")
+    return T.first_copies(msgs)
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +52,9 @@ def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_from_commits(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """The records a consumer group reads when it restarts from its committed offsets."""
-    return T.resume_records(_records(spark, folder), _commits(spark, folder), group_id)
+    msgs = read_messages(spark, folder).select("topic", "partition", "offset",
+                                               F.col("timestamp").alias("record_time"), "value")
+    return T.resume_records(msgs, _commits(spark, folder), group_id)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
