@@ -128,3 +128,9 @@ def usable_value(col: str | Column = "value", keep_zero: bool = False) -> Column
     if not keep_zero:
         ok = ok & (c != 0)
     return ok
+
+
+def percent_of_capacity(col: str | Column, capacity_kb: float = DEFAULT_CAPACITY_KB) -> Column:
+    """A reading as a percentage of a machine's capacity in KB (null stays null)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lit(100.0) * c / F.lit(float(capacity_kb))

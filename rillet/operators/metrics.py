@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.metrics import (
     DEFAULT_CAPACITY_KB, JVM_FAMILY, MEMORY_FAMILY, METRICS, RUN_COLUMNS,
     SMALL_MACHINE_CAPACITY_KB, metric_of_series, parse_metric_time, published_metrics,
-    run_columns, time_format_name, usable_value,
+    percent_of_capacity, run_columns, time_format_name, usable_value,
 )
 
 RUN = list(RUN_COLUMNS)
@@ -64,6 +64,12 @@ def memory_means(samples: DataFrame) -> DataFrame:
                         "mean_kb", "reporters")
 
 
+def elapsed_seconds(means: DataFrame) -> DataFrame:
+    """Add ``elapsed_s``: seconds since the first sample of the same run and metric."""
+    first = Window.partitionBy(*RUN, "metric")
+    return means.withColumn("elapsed_s", F.unix_seconds("ts") - F.min(F.unix_seconds("ts")).over(first))
+
+
 def memory_profile(means: DataFrame, samples: int = 31,
                    capacity_kb: float = DEFAULT_CAPACITY_KB) -> DataFrame:
     """Line up a run's four mean curves by sample position.
@@ -72,9 +78,7 @@ def memory_profile(means: DataFrame, samples: int = 31,
     Elapsed seconds are measured from each metric's own first sample, and
     percentages are of ``capacity_kb``.
     """
-    first = Window.partitionBy(*RUN, "metric")
-    df = (means.filter(F.col("sample_no") < samples)
-          .withColumn("elapsed_s", F.unix_seconds("ts") - F.min(F.unix_seconds("ts")).over(first)))
+    df = elapsed_seconds(means.filter(F.col("sample_no") < samples))
 
     def pick(metric: str, col: str):
         return F.max(F.when(F.col("metric") == metric, F.col(col)))
@@ -86,7 +90,7 @@ def memory_profile(means: DataFrame, samples: int = 31,
     )
     return wide.select(
         *RUN, "sample_no", *METRICS, "used_elapsed_s", "heap_elapsed_s",
-        *[(F.lit(100.0) * F.col(m) / F.lit(float(capacity_kb))).alias(f"{m}_pct") for m in METRICS],
+        *[percent_of_capacity(m, capacity_kb).alias(f"{m}_pct") for m in METRICS],
     )
 
 
@@ -286,4 +290,4 @@ def small_machine_profile(means: DataFrame, experiment: int = 5,
         *RUN, "metric", "samples", "peak_kb", "peak_ts", "avg_kb",
         cap.alias("capacity_kb"),
         (F.lit(100.0) * F.col("peak_kb") / cap).alias("peak_pct"),
-        (F.lit(100.0) * F.col("peak_kb") / F.lit(DEFAULT_CAPACITY_KB)).alias("peak_pct_large"))
+        percent_of_capacity("peak_kb").alias("peak_pct_large"))

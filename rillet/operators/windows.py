@@ -67,3 +67,19 @@ def avg_with_last(df: DataFrame, key: str, time_col: str, size: str, slide: str,
                 F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")))
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       key, "n", *[F.col(f"_last.{f}").alias(f) for f in fields], "avg")
+
+
+def partial_avgs(df: DataFrame, keys: list[str], value: str = "rating") -> DataFrame:
+    """The (count, sum) partial of a mean per key, for a batch or a slice of a stream."""
+    return df.groupBy(*keys).agg(F.count(F.col(value)).alias("count"), F.sum(value).alias("sum"))
+
+
+def merge_avgs(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge (count, sum) partials (of batches, slices or workers) into count, sum and mean per key."""
+    out = partials.groupBy(*keys).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
+    return out.withColumn("avg", F.when(F.col("count") > 0, F.col("sum") / F.col("count")))
+
+
+def truncated_avg(col: str) -> F.Column:
+    """Mean of the values each rounded down to a whole number (an integer running sum's mean)."""
+    return F.avg(F.floor(F.col(col)))

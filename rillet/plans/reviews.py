@@ -154,6 +154,8 @@ def reviewer_running_avg_review_time(spark: SparkSession, folder: str) -> DataFr
 
 def reviewer_overall_avg(spark: SparkSession, folder: str) -> DataFrame:
     """All-time count, rating sum and mean per reviewer from mergeable partial (count, sum) pairs."""
+    # Spark's partial aggregation is exactly the mergeable (count, sum) pair: each task
+    # combines its rows, the partials are shuffled by reviewer and merged, then divided.
     df = accepted_reviews(spark, folder, (LEFT_TOPIC,))
     out = df.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviews"),
                                         F.sum("rating").alias("rating_sum"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import use_utc
 from rillet.sources.tables import read_table
 
 # Declared schema of an export line; nothing is inferred.
@@ -14,15 +15,18 @@ METRIC_CSV_SCHEMA = "series string, ts string, value double"
 def read_metric_csvs(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """All export files of a folder as ``(file_name, series, ts, value)``.
 
-    One scan over every run; the run identity stays in ``file_name`` (taken
+    One scan over every run, in the folder and its sub-folders; the run
+    identity stays in ``file_name`` (taken
     from the file metadata) and is parsed by the operators.  Empty fields
     read as nulls, so the ``,,`` padding lines of the exports survive as
     all-null rows for the quality report.
     """
+    use_utc(spark)
     df = (spark.read.schema(METRIC_CSV_SCHEMA)
           .option("header", "false")
           .option("mode", "PERMISSIVE")
           .option("pathGlobFilter", pattern)
+          .option("recursiveFileLookup", "true")
           .csv(folder))
     return df.select(F.col("_metadata.file_name").alias("file_name"), "series", "ts", "value")
 

@@ -242,3 +242,13 @@ def test_avg_with_last_record(spark):
     out = avg_with_last(df, "reviewer_id", "record_time", "8 seconds", "4 seconds",
                         ["record_time", "partition", "offset"]).collect()
     assert {(r["n"], r["asin"], r["avg"]) for r in out} == {(3, "p3", 3.0)}
+
+
+def test_partial_means_merge(spark):
+    from rillet.operators.windows import merge_avgs, partial_avgs, truncated_avg
+    df = _reviews(spark, [("u", "p", 4.5), ("u", "p", 3.5), ("v", "p", 2.0)])
+    parts = partial_avgs(df.filter("offset < 1"), ["reviewer_id"]).unionByName(
+        partial_avgs(df.filter("offset >= 1"), ["reviewer_id"]))
+    merged = {r["reviewer_id"]: (r["count"], r["avg"]) for r in merge_avgs(parts, ["reviewer_id"]).collect()}
+    assert merged == {"u": (2, 4.0), "v": (1, 2.0)}
+    assert df.filter("reviewer_id = 'u'").agg(truncated_avg("rating")).first()[0] == 3.5
