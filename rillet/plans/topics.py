@@ -9,15 +9,11 @@ from rillet.functions.reviews import seconds_to_timestamp
 from rillet.operators import topics as T
 from rillet.plans.reviews import permissive_reviews
 from rillet.sources.tables import read_table
-from rillet.sources.topics import decoded_records, read_messages
+from rillet.sources.topics import read_messages
 
 DEFAULT_GROUP = "reviewer-avg-short"
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return decoded_records(read_messages(spark, folder))
-
-
 def _commits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "consumer_commits").select(
         "group_id", "topic", "partition", "committed_offset", "commit_time")
@@ -34,8 +30,15 @@ def partition_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Payloads published more than once to a topic, with copy count and time span."""
-    return T.duplicate_payloads(_records(spark, folder))
+    """Payloads published more than once to a topic, with copy count and time span.
+
+    Records are clustered by (topic, payload) once; removing repeated rows
+    and grouping by payload both reuse that clustering, so the payloads are
+    shuffled a single time.
+    """
+    msgs = read_messages(spark, folder).select("topic", "partition", "offset",
+                                               F.col("timestamp").alias("record_time"), "value")
+    return T.duplicate_payloads(msgs.repartition("topic", "value").distinct())
 
 
 def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
