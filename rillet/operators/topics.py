@@ -1,9 +1,10 @@
 """Health and bookkeeping of the review topics: load, balance, copies, gaps, lag.
 
-Inputs are distinct topic records (``rillet.sources.topics.decoded_records``)
-and consumer-group offset commits.  Everything is a grouped aggregate or a
-join against per-partition positions, whose size is bounded by the number
-of topic partitions.
+Inputs are topic records and consumer-group offset commits.  Each operator
+says whether it needs copies of a record removed first; where it does not
+(maxima, first arrivals, gaps), the payloads are not shuffled for it.
+Everything is a grouped aggregate or a join against per-partition
+positions, whose size is bounded by the number of topic partitions.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def partition_balance(records: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Payloads held by two or more records of one topic (byte-for-byte equal)."""
+    """Payloads held by two or more distinct records of one topic (byte-for-byte equal)."""
     df = records.filter(F.octet_length("value") > 0)
     out = df.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"),
