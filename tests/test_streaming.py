@@ -230,3 +230,26 @@ def test_reviewer_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_p
     got = spark.read.parquet(out).drop("batch_id")
     want = join_plans.reviewer_stream_join(spark, os.path.join(data_dir, "sf0.01"))
     assert same(got.select(*want.columns), want)
+
+
+def test_join_stream_with_time_bound(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    write_fixture_feed(feed)
+    run(jobs.product_avg_after_join_stream(spark, feed, str(tmp_path / "ckpt"), "memory:join_within_fixture",
+                                           within="1 hour", max_per_trigger=1, trigger={"availableNow": True}))
+    rows = spark.table("join_within_fixture").filter(F.col("asin").isin("p1", "p2", "p3")).collect()
+    got = _by_window(rows, "asin")
+    assert got[(996, "p1")] == pytest.approx(11 / 3) and got[(1000, "p2")] == 3.0
+
+
+def test_update_stream_with_watermark_drops_late_row(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    write_fixture_feed(feed)
+    out = str(tmp_path / "out")
+    run(jobs.reviewer_avg_stream(spark, feed, str(tmp_path / "ckpt"), out, max_per_trigger=1,
+                                 watermark="5 minutes", trigger={"availableNow": True}))
+    got = jobs.latest_changes(spark, out, ["window_start", "window_end", "reviewer_id"])
+    rows = got.filter(F.col("reviewer_id").isin("u1", "u2")).collect()
+    # With a watermark the late row of the last batch no longer revises its windows.
+    assert _by_window(rows, "reviewer_id") == {(996, "u1"): 4.0, (1000, "u1"): 4.0,
+                                               (996, "u2"): 1.0, (1000, "u2"): 1.0}
