@@ -81,17 +81,10 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
     """
     options = dict(options or {})
     if source.startswith("kafka:"):
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", source[len("kafka:"):])
-                  .option("subscribe", ",".join(topics))
-                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
-        if starting_offsets is not None:
-            import json
-            value = starting_offsets if isinstance(starting_offsets, str) else json.dumps(starting_offsets)
-            reader = reader.option("startingOffsets", value)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        for k, v in options.items():
+        reader = spark.readStream.format("kafka")
+        kafka = kafka_options(source[len("kafka:"):], topics, starting_offsets, fail_on_data_loss,
+                              max_per_trigger)
+        for k, v in {**kafka, **options}.items():
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
@@ -107,6 +100,26 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
     return df
 
 
+def kafka_options(servers: str, topics: tuple[str, ...], starting_offsets: str | dict | None = None,
+                  fail_on_data_loss: bool = False, max_per_trigger: int | None = None) -> dict:
+    """Options of Spark's Kafka source for the review topics.
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or a ``{topic: {partition:
+    offset}}`` map (for example from ``committed_positions``); it only applies
+    to a query's first start, later starts resume from the checkpoint.
+    """
+    import json
+
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
+            "failOnDataLoss": str(fail_on_data_loss).lower()}
+    if starting_offsets is not None:
+        opts["startingOffsets"] = (starting_offsets if isinstance(starting_offsets, str)
+                                   else json.dumps(starting_offsets, sort_keys=True))
+    if max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return opts
+
+
 def from_positions(records: DataFrame, positions: dict) -> DataFrame:
     """Keep records at or after a per-partition start offset.
 

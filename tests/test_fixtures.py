@@ -252,3 +252,13 @@ def test_partial_means_merge(spark):
     merged = {r["reviewer_id"]: (r["count"], r["avg"]) for r in merge_avgs(parts, ["reviewer_id"]).collect()}
     assert merged == {"u": (2, 4.0), "v": (1, 2.0)}
     assert df.filter("reviewer_id = 'u'").agg(truncated_avg("rating")).first()[0] == 3.5
+
+
+def test_kafka_source_options():
+    from rillet.sources.topics import kafka_options
+    opts = kafka_options("broker:9092", ("reviews-in-1", "reviews-in-2"),
+                         {"reviews-in-1": {"0": 12, "3": 7}}, fail_on_data_loss=True, max_per_trigger=500)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "reviews-in-1,reviews-in-2",
+                    "failOnDataLoss": "true", "startingOffsets": '{"reviews-in-1": {"0": 12, "3": 7}}',
+                    "maxOffsetsPerTrigger": "500"}
+    assert kafka_options("b:1", ("t",), "earliest")["startingOffsets"] == "earliest"
