@@ -87,10 +87,9 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
         for k, v in {**kafka, **options}.items():
             reader = reader.option(k, v)
         return reader.load()
-    # The stand-in's data loss is a listed file deleted before it was read:
-    # stop on it when asked, as Kafka's failOnDataLoss does, else skip it.
-    reader = (spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
-              .option("ignoreMissingFiles", str(not fail_on_data_loss).lower()))
+    # The stand-in has no data-loss check: Spark's file stream source reads a
+    # listed file that was deleted before it was read as empty.
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     for k, v in options.items():

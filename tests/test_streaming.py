@@ -253,3 +253,23 @@ def test_update_stream_with_watermark_drops_late_row(spark, tmp_path):
     # With a watermark the late row of the last batch no longer revises its windows.
     assert _by_window(rows, "reviewer_id") == {(996, "u1"): 4.0, (1000, "u1"): 4.0,
                                                (996, "u2"): 1.0, (1000, "u2"): 1.0}
+
+
+def test_file_stand_in_carries_on_past_lost_files(spark, arrival_table, tmp_path):
+    from rillet.sources.topics import message_stream
+    feed = str(tmp_path / "feed")
+    write_feed(arrival_table, feed, 3)
+    doomed = os.path.join(feed, "part-0002.parquet")
+    seen = []
+
+    def batch(df, batch_id):
+        seen.append(df.count())
+        if batch_id == 0 and os.path.exists(doomed):
+            os.remove(doomed)  # the test's own file: records lost before the job read them
+
+    stream = message_stream(spark, feed, ("reviews-in-1", "reviews-in-2"), max_per_trigger=1)
+    q = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    q.processAllAvailable()
+    q.stop()
+    assert len(seen) == 3 and seen[2] == 0 and q.exception() is None
