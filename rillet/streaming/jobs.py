@@ -83,7 +83,8 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     With no watermark a row of any age revises its windows, so after the
     topic has been read the latest change of every group equals the batch
     result.  ``fail_on_data_loss`` stops the job when records were deleted
-    from the topic before it read them.  ``watermark`` (for example
+    from the topic before it read them (a Kafka source; the file stand-in
+    has no such check).  ``watermark`` (for example
     ``"1 hour"``) lets Spark drop windows older than that behind the newest
     time, bounding the state, at the price of ignoring rows later than it.
     """
