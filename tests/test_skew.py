@@ -42,3 +42,21 @@ def test_without_salting_the_hot_key_stays_in_one_task(spark, no_coalescing):
     pairs = salted_pairs(left, right, ["k"], ["lid"], pairs_per_task=10 ** 12)
     hot = pairs.withColumn("task", F.spark_partition_id()).filter(F.col("k") == "hot")
     assert hot.count() == 300 * 300 and hot.select("task").distinct().count() == 1
+
+
+def test_running_totals_spread_a_hot_group(spark, no_coalescing):
+    import datetime as dt
+
+    from rillet.operators.running import running_totals
+    t0 = dt.datetime(2026, 2, 1)
+    # Made-up rows: one group of 600 records over a minute, plus a small group.
+    rows = [("hot", t0 + dt.timedelta(milliseconds=100 * i), 0, i) for i in range(600)]
+    rows += [("cold", t0 + dt.timedelta(seconds=i), 0, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, record_time timestamp, partition int, offset long")
+    out = running_totals(df, ["k"], ["record_time", "partition", "offset"], {"n": F.lit(1).cast("bigint")},
+                         totals=("n",))
+    tagged = out.withColumn("task", F.spark_partition_id())
+    hot = tagged.filter(F.col("k") == "hot")
+    assert {r["offset"]: r["n"] for r in hot.collect()} == {i: i + 1 for i in range(600)}
+    assert {r["n_total"] for r in hot.collect()} == {600}
+    assert hot.select("task").distinct().count() > 1
