@@ -169,14 +169,18 @@ def hot_keys(reviews: DataFrame, k: int = 20, key: str = "reviewer_id") -> DataF
     """The k keys with the most rows and their share of all keyed rows.
 
     The top-k is a distributed ``TakeOrderedAndProject``; the total is a
-    scalar subquery over the per-key counts.
+    scalar subquery over the per-key counts; ranks come from sorting the k
+    winners, so no window ever spans the data.
     """
     counts = reviews.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).scalar()
     top = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(k)
-    rank = Window.orderBy(F.col("rows").desc(), F.col(key).asc())
-    return top.select(F.row_number().over(rank).cast("int").alias("rank"), key, "rows",
-                      (F.col("rows") / total).alias("share"))
+    # The k winners, ranked by their position in one sorted array of at most k entries.
+    ranked = top.agg(F.array_sort(F.collect_list(F.struct((-F.col("rows")).alias("o"), F.col(key).alias("id"),
+                                                          "rows"))).alias("top"))
+    out = ranked.select(F.posexplode("top").alias("pos", "e"))
+    return out.select((F.col("pos") + 1).cast("int").alias("rank"), F.col("e.id").alias(key),
+                      F.col("e.rows").alias("rows"), (F.col("e.rows") / total).alias("share"))
 
 
 def delay_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
