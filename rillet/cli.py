@@ -56,7 +56,8 @@ def _stream(args) -> None:
         q = jobs.reviewer_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                      size=args.size, slide=args.slide,
                                      fail_on_data_loss=args.job == "rising-rate",
-                                     max_per_trigger=args.max_per_trigger, **common)
+                                     max_per_trigger=args.max_per_trigger, watermark=args.watermark,
+                                     dedupe_delay=args.dedupe_delay, **common)
     elif args.job == "reviewer-avg-append":
         q = jobs.reviewer_avg_append_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                             size=args.size, slide=args.slide,
@@ -70,12 +71,13 @@ def _stream(args) -> None:
                                       within_seconds=args.within_seconds, **common)
     elif args.job == "ingest":
         q = jobs.review_ingest_stream(spark, args.source, ckpt, args.sink, (args.topic, args.right_topic),
-                                      max_per_trigger=args.max_per_trigger, **common)
+                                      max_per_trigger=args.max_per_trigger, dedupe_delay=args.dedupe_delay,
+                                      **common)
     elif args.job == "running-avg":
         q = count_trigger.running_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                              clock=args.clock, size=args.size, slide=args.slide,
                                              every=args.every or 100, max_per_trigger=args.max_per_trigger,
-                                             **common)
+                                             watermark=args.watermark, **common)
     elif args.job == "review-pairs":
         q = count_trigger.review_pairs_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
                                               size=args.size, slide=args.slide, every=args.every or 10,
@@ -127,6 +129,8 @@ def main(argv=None) -> None:
     s.add_argument("--within")
     s.add_argument("--within-seconds", type=int)
     s.add_argument("--max-per-trigger", type=int)
+    s.add_argument("--watermark")
+    s.add_argument("--dedupe-delay")
     s.add_argument("--interval")
     s.add_argument("--available-now", action="store_true")
 

@@ -75,7 +75,8 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
                         topic: str = LEFT_TOPIC, starting_offsets="earliest",
                         size: str = "8 seconds", slide: str = "4 seconds", clock: str = "review_time",
                         fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
-                        watermark: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                        watermark: str | None = None, dedupe_delay: str | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Per-reviewer sliding-window mean, re-emitting changed groups (update mode).
 
     ``clock`` is ``review_time`` (the payload's time; rows without one are
@@ -87,8 +88,10 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     has no such check).  ``watermark`` (for example
     ``"1 hour"``) lets Spark drop windows older than that behind the newest
     time, bounding the state, at the price of ignoring rows later than it.
+    ``dedupe_delay`` bounds the record-id state kept for a file stand-in.
     """
-    recs = _records(spark, source, (topic,), starting_offsets, fail_on_data_loss, max_per_trigger)
+    recs = _records(spark, source, (topic,), starting_offsets, fail_on_data_loss, max_per_trigger,
+                    dedupe_delay)
     reviews = with_permissive_review(recs, "text").withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
     if watermark:
@@ -210,7 +213,7 @@ def reviewer_window_join_stream(spark: SparkSession, source: str, checkpoint: st
 def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                          topics: tuple[str, ...] = (LEFT_TOPIC, RIGHT_TOPIC), starting_offsets="earliest",
                          fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         dedupe_delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Validate records strictly; land accepted reviews and quarantined records, exactly once.
 
     Each micro-batch is written to ``<out_dir>/accepted/batch_id=N`` and
@@ -219,7 +222,7 @@ def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_
     checkpoint's offsets make a restarted job continue with the next batch,
     so every record is in exactly one table exactly once.
     """
-    recs = _records(spark, source, topics, starting_offsets, fail_on_data_loss, max_per_trigger)
+    recs = _records(spark, source, topics, starting_offsets, fail_on_data_loss, max_per_trigger, dedupe_delay)
     checked = with_strict_review(recs, "text")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -273,3 +273,12 @@ def test_file_stand_in_carries_on_past_lost_files(spark, arrival_table, tmp_path
     q.processAllAvailable()
     q.stop()
     assert len(seen) == 3 and seen[2] == 0 and q.exception() is None
+
+
+def test_ingest_stream_with_bounded_dedupe_state(spark, data_dir, arrival_table, tmp_path):
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    write_feed(arrival_table, feed, 3)
+    run(jobs.review_ingest_stream(spark, feed, ckpt, out, max_per_trigger=1, dedupe_delay="1 day",
+                                  trigger={"availableNow": True}))
+    accepted = spark.read.parquet(os.path.join(out, "accepted")).drop("batch_id")
+    assert same(accepted, review_plans.review_ingest(spark, os.path.join(data_dir, "sf0.01")))
