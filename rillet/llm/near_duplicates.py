@@ -8,9 +8,10 @@ band meet in a bucket.
 
 Texts with equal sets are one class from the start, so a group of copies costs as
 much as one text.  In each bucket, the candidates form a star: everyone is compared
-with the smallest id only.  A star can miss a link between two of its rays, so
-what a bucket still holds in separate components is compared again, first with one
-member of each component, then with all members of the others.  Nothing is capped.
+with the smallest id only.  A star can miss a link between two of its rays, so what
+a bucket still holds in separate components is compared again: in small buckets all
+with all, in large ones with a random member, again and again, until two turns find
+no further link.  Work stays in proportion to the buckets' members.
 
 At a similarity of 0.75, two texts share no bucket with a chance of about 1 in
 200,000; at 0.85 it is below 1 in 10 billion.
@@ -38,6 +39,8 @@ from rillet.llm.tables import bounded, written
 
 WIDTH, PERCENT = 5, 75
 BINS, ROWS = 128, 4
+#: Up to so many members, all pairs of a bucket are compared.
+SMALL = 16
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -115,16 +118,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several components, with their component."""
+    """Members of buckets that still hold several components, with their component, the bucket's least one and its size."""
     known = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = known.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    return written(known.join(split.select("bucket"), "bucket"))
+    split = known.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other"),
+                                        F.count("*").alias("members")).where("main != other").drop("other")
+    return written(known.join(split, "bucket"))
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _centres(apart: DataFrame, turn: int) -> DataFrame:
+    """Whom the others in a bucket are compared with: in a small one everybody, else one random member.
+
+    In even turns that one belongs to the bucket's least component, where most
+    of a large group of near copies is by then.
+    """
+    pool = apart.where(f"members > {SMALL}")
+    pool = pool if turn % 2 else pool.where("component = main")
+    one = pool.groupBy("bucket").agg(F.min(F.struct(
+        F.xxhash64(F.lit(turn), "bucket", "id").alias("h"), "id", "component", "size")).alias("one"))
+    large = one.select("bucket", "one.id", "one.component", "one.size")
+    return large if turn else large.unionByName(apart.where(f"members <= {SMALL}").select(large.columns))
+
+
+def _pairs(centres: DataFrame, apart: DataFrame) -> DataFrame:
     """Pairs from different components of a bucket whose set sizes allow the similarity, each once."""
-    a = left.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size")])
-    met = a.join(right, "bucket").where((F.col("a_component") != F.col("component")) & (
+    a = centres.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size")])
+    met = a.join(apart, "bucket").where((F.col("a_component") != F.col("component")) & (
         100 * F.least("a_size", "size") >= PERCENT * F.greatest("a_size", "size")))
     return met.select(F.least("a_id", "id").alias("u"), F.greatest("a_id", "id").alias("v")).distinct()
 
@@ -148,16 +166,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = written(_confirmed(members.where("id != head").select(
         F.col("head").alias("u"), F.col("id").alias("v")).distinct(), texts))
     found = components(links)
-    for whole in (False, True):
+    turn = quiet = 0
+    while quiet < 2:
         apart = _apart(members, found)
         if apart.isEmpty():
             break
-        stars = apart if whole else apart.join(
-            apart.groupBy("bucket", "component").agg(F.max("id").alias("id")), ["bucket", "component", "id"])
-        more = written(_confirmed(_pairs(stars, apart), texts))
+        more = written(_confirmed(_pairs(_centres(apart, turn), apart), texts))
+        quiet += 1
         if not more.isEmpty():
-            links = links.unionByName(more)
+            links, quiet = links.unionByName(more), 0
             found = components(links)
+        turn += 1
 
     classed = sketch.select("id", "n_shingles", "digest").join(classes.select("digest", "first"), "digest", "left")
     reached = classed.join(found.withColumnRenamed("id", "first"), "first", "left").select(
