@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -38,6 +39,20 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+class _Pieces(dict):
+    """Ids of pieces, encoded when first asked for; full, it keeps what it has, which the common pieces are in."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> list[int]:
+        ids = self.encode(piece)
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """One vocabulary: pieces to ids with the library's model, ids to bytes with a table."""
 
@@ -57,21 +72,14 @@ class Codec:
             known = [(ranks[a], ranks[b], a, b) for a, b in halves if a in ranks and b in ranks]
             merges += [(self.show(a), self.show(b)) for _, _, a, b in sorted(known)]
         vocabulary = {self.show(token): rank for token, rank in ranks.items()}
-        self.model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=0)
-        self.cache: dict[str, list[int]] = {}
+        model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=0)
+        self.pieces = _Pieces(lambda piece: [t.id for t in model.tokenize(self.show(piece.encode()))])
 
     def show(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self.shown)
 
     def encode(self, text: str) -> list[int]:
-        pieces, cache = self.split(text), self.cache
-        new = set(pieces).difference(cache)
-        if len(cache) + len(new) > CACHED_PIECES:
-            cache.clear()
-            new = set(pieces)
-        for piece in new:
-            cache[piece] = [t.id for t in self.model.tokenize(self.show(piece.encode()))]
-        return list(chain.from_iterable(map(cache.__getitem__, pieces)))
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
