@@ -37,8 +37,8 @@ MIN_PAYLOAD_CHARS = 20
 REJECT_REASONS = ("too_short", "malformed", "missing_field", "bad_value")
 
 _JSON_SPACE = " \t\n\r"
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMBER_KINDS = ("BIGINT", "DOUBLE")
 
 
@@ -54,6 +54,19 @@ def looks_like_object(text: Column) -> Column:
     return core.startswith("{") & core.endswith("}")
 
 
+def is_one_object(text: Column) -> Column:
+    """True when the whole text is one standard JSON object.
+
+    Spark's parsers stop after the first value and ignore what follows, so the
+    text must also parse as the only element of an array and as a key's value.
+    An object that repeats a key is not valid here.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"w":'), text, F.lit("}")))
+    return (looks_like_object(text) & element.isNotNull() & value.isNotNull()
+            & F.try_variant_get(element, "$[1]", "variant").isNull())
+
+
 # Variant used by the join job: the review time is read as JSON text and
 # converted afterwards (seconds when it is an optionally signed integer).
 PERMISSIVE_TEXT_TIME_SCHEMA = "reviewerID string, asin string, unixReviewTime string, overall double"
@@ -78,7 +91,7 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
     nulls = F.struct(F.lit(None).cast("string").alias("reviewerID"), F.lit(None).cast("string").alias("asin"),
                      F.lit(None).cast(time_type).alias("unixReviewTime"),
                      F.lit(None).cast("double").alias("overall"))
-    parsed = F.coalesce(F.when(looks_like_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
+    parsed = F.coalesce(F.when(is_one_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
     # The parse runs inside a generator, so later filters on its fields are
     # not pushed below it as copies of the parse: each payload is parsed once.
     out = df.select(*df.columns, F.inline(F.array(parsed)))
@@ -110,7 +123,7 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
     values; rejected rows get null values and the first failing test.
     """
     text = F.col(text_col)
-    tmp = df.withColumn("_v", F.when(looks_like_object(text), F.try_parse_json(text)))
+    tmp = df.withColumn("_v", F.when(is_one_object(text), F.try_parse_json(text)))
     for key in REVIEW_KEYS:
         tmp = tmp.withColumn(f"_x_{key}", F.try_variant_get(F.col("_v"), f"$.{key}", "variant"))
     tmp = tmp.select("*", *[F.schema_of_variant(F.col(f"_x_{k}")).alias(f"_k_{k}") for k in REVIEW_KEYS])
@@ -162,7 +175,7 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
 def seconds_to_timestamp(col: str | Column) -> Column:
     """Epoch seconds as a timestamp; null when outside the timestamp range."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.abs(c) < F.lit(9_000_000_000_000), F.timestamp_seconds(c))
+    return F.when(c.between(-8_999_999_999_999, 8_999_999_999_999), F.timestamp_seconds(c))
 
 
 def epoch_text_to_timestamp(col: str | Column) -> Column:

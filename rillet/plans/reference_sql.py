@@ -374,7 +374,7 @@ sv AS (
          WHEN k3 = 'DOUBLE' THEN TRY_CAST(trunc(json_extract(j, '$.unixReviewTime')::DOUBLE) AS BIGINT)
          WHEN k3 = 'VARCHAR' AND regexp_full_match(t_str, '[+-]?[0-9]+') THEN TRY_CAST(t_str AS BIGINT) END AS v_time,
     CASE WHEN k4 IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN json_extract(j, '$.overall')::DOUBLE
-         WHEN k4 = 'VARCHAR' AND regexp_full_match(r_str, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         WHEN k4 = 'VARCHAR' AND regexp_full_match(r_str, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
            THEN TRY_CAST(r_str AS DOUBLE) END AS v_rating
   FROM sk),
 checked AS (

@@ -262,3 +262,33 @@ def test_kafka_source_options():
                     "failOnDataLoss": "true", "startingOffsets": '{"reviews-in-1": {"0": 12, "3": 7}}',
                     "maxOffsetsPerTrigger": "500"}
     assert kafka_options("b:1", ("t",), "earliest")["startingOffsets"] == "earliest"
+
+
+def _parse_both(spark, *payloads):
+    from rillet.functions.reviews import with_permissive_review, with_strict_review
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, text string")
+    lenient = {r["i"]: r for r in with_permissive_review(df).collect()}
+    strict = {r["i"]: r for r in with_strict_review(df).collect()}
+    return lenient, strict
+
+
+def test_text_after_the_object_is_invalid(spark):
+    good = '{"reviewerID":"A1","asin":"B1","unixReviewTime":1770000000,"overall":4.0}'
+    lenient, strict = _parse_both(spark, good, f' {good}\n', good + ' {"b":2}', good + "}", good + "," + good, good + "] [" + good)
+    assert [lenient[i]["reviewer_id"] for i in range(6)] == ["A1", "A1", None, None, None, None]
+    assert [strict[i]["reason"] for i in range(6)] == [None, None] + ["malformed"] * 4
+
+
+def test_quoted_numbers_are_matched_to_their_end(spark):
+    row = '{"reviewerID":"A1","asin":"B1","unixReviewTime":"%s","overall":"%s"}'
+    _, strict = _parse_both(spark, row % ("8", "4e0"), row % ("8\\n", "4.0"), row % ("8", "4.0\\n"))
+    assert [strict[i]["reason"] for i in range(3)] == [None, "bad_value", "bad_value"]
+    assert strict[0]["rating"] == 4.0
+
+
+def test_smallest_review_time_gives_no_timestamp(spark):
+    from pyspark.sql import functions as F
+    from rillet.functions.reviews import epoch_text_to_timestamp
+    df = spark.createDataFrame([("-9223372036854775808",), ("0",)], "t string")
+    got = [r[0] for r in df.select(epoch_text_to_timestamp(F.col("t")).isNull()).collect()]
+    assert got == [True, False]
