@@ -10,8 +10,8 @@ Texts with equal sets are one class from the start, so a group of copies costs a
 much as one text.  In each bucket, the candidates form a star: everyone is compared
 with the smallest id only.  A star can miss a link between two of its rays, so what
 a bucket still holds in separate components is compared again: in small buckets all
-with all, in large ones with a random member, again and again, until two turns find
-no further link.  Work stays in proportion to the buckets' members.
+with all, in large ones with a random member, again and again, until a turn finds no
+further link.  Work stays in proportion to the buckets' members.
 
 At a similarity of 0.75, two texts share no bucket with a chance of about 1 in
 200,000; at 0.85 it is below 1 in 10 billion.
@@ -166,15 +166,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = written(_confirmed(members.where("id != head").select(
         F.col("head").alias("u"), F.col("id").alias("v")).distinct(), texts))
     found = components(links)
-    turn = quiet = 0
-    while quiet < 2:
+    turn, searching = 0, True
+    while searching:
         apart = _apart(members, found)
         if apart.isEmpty():
             break
         more = written(_confirmed(_pairs(_centres(apart, turn), apart), texts))
-        quiet += 1
-        if not more.isEmpty():
-            links, quiet = links.unionByName(more), 0
+        searching = not more.isEmpty()
+        if searching:
+            links = links.unionByName(more)
             found = components(links)
         turn += 1
 
