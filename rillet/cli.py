@@ -47,6 +47,8 @@ def _start_position(spark, start: str, commits: str | None):
 
 def _stream(args) -> None:
     spark = build_session(args.master)
+    if not args.checkpoint and not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        raise SystemExit("a stream job needs --checkpoint, or spark.checkpoint.dir, to resume after a restart")
     ckpt = args.checkpoint or os.path.join(checkpoint_root(spark), "streams", args.job)
     start = _start_position(spark, args.start, args.commits)
     trigger = {"availableNow": True} if args.available_now else (
@@ -54,7 +56,7 @@ def _stream(args) -> None:
     common = dict(starting_offsets=start, trigger=trigger)
     if args.job in ("reviewer-avg", "rising-rate"):
         q = jobs.reviewer_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
-                                     size=args.size, slide=args.slide,
+                                     size=args.size, slide=args.slide, clock=args.clock or "review_time",
                                      fail_on_data_loss=args.job == "rising-rate",
                                      max_per_trigger=args.max_per_trigger, watermark=args.watermark,
                                      dedupe_delay=args.dedupe_delay, **common)
@@ -69,13 +71,17 @@ def _stream(args) -> None:
     elif args.job == "reviewer-join":
         q = jobs.reviewer_join_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
                                       within_seconds=args.within_seconds, **common)
+    elif args.job == "reviewer-window-join":
+        q = jobs.reviewer_window_join_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
+                                             size=args.size, slide=args.slide,
+                                             max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "ingest":
         q = jobs.review_ingest_stream(spark, args.source, ckpt, args.sink, (args.topic, args.right_topic),
                                       max_per_trigger=args.max_per_trigger, dedupe_delay=args.dedupe_delay,
                                       **common)
     elif args.job == "running-avg":
         q = count_trigger.running_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
-                                             clock=args.clock, size=args.size, slide=args.slide,
+                                             clock=args.clock or "record_time", size=args.size, slide=args.slide,
                                              every=args.every or 100, max_per_trigger=args.max_per_trigger,
                                              watermark=args.watermark, **common)
     elif args.job == "review-pairs":
@@ -113,7 +119,7 @@ def main(argv=None) -> None:
 
     s = sub.add_parser("stream", help="run a streaming job")
     s.add_argument("job", choices=["reviewer-avg", "rising-rate", "reviewer-avg-append", "product-avg-join",
-                                   "reviewer-join", "ingest", "running-avg", "review-pairs"])
+                                   "reviewer-join", "reviewer-window-join", "ingest", "running-avg", "review-pairs"])
     s.add_argument("--source", required=True)
     s.add_argument("--topic", default=LEFT_TOPIC)
     s.add_argument("--right-topic", default=RIGHT_TOPIC)
@@ -123,7 +129,7 @@ def main(argv=None) -> None:
     s.add_argument("--commits")
     s.add_argument("--size", default="8 seconds")
     s.add_argument("--slide", default="4 seconds")
-    s.add_argument("--clock", default="record_time", choices=["record_time", "review_time"])
+    s.add_argument("--clock", choices=["record_time", "review_time"])
     s.add_argument("--every", type=int)
     s.add_argument("--first-firing-only", action="store_true")
     s.add_argument("--within")

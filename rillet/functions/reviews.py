@@ -67,6 +67,13 @@ def is_one_object(text: Column) -> Column:
             & F.try_variant_get(element, "$[1]", "variant").isNull())
 
 
+def with_literal(text: Column, key: str, value: Column) -> Column:
+    """An id as written: for a number, its digits in the payload (``1.50``), not the parser's form (``1.5``)."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]"), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+
+
 # Variant used by the join job: the review time is read as JSON text and
 # converted afterwards (seconds when it is an optionally signed integer).
 PERMISSIVE_TEXT_TIME_SCHEMA = "reviewerID string, asin string, unixReviewTime string, overall double"
@@ -94,7 +101,7 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
     parsed = F.coalesce(F.when(is_one_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
     # The parse runs inside a generator, so later filters on its fields are
     # not pushed below it as copies of the parse: each payload is parsed once.
-    out = df.select(*df.columns, F.inline(F.array(parsed)))
+    out = df.select(*df.columns, F.inline(F.array(parsed)).alias("reviewerID", "_asin", "unixReviewTime", "overall"))
     if time_as_text:
         raw = F.col("unixReviewTime")
         seconds = F.when(raw.rlike(_SIGNED_INT), raw.try_cast("bigint"))
@@ -102,8 +109,8 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
         seconds = F.col("unixReviewTime").cast("bigint")
     out = out.select(
         *df.columns,
-        F.col("reviewerID").alias("reviewer_id"),
-        F.col("asin").alias("asin"),
+        with_literal(text, "reviewerID", F.col("reviewerID")).alias("reviewer_id"),
+        with_literal(text, "asin", F.col("_asin")).alias("asin"),
         seconds.alias("review_time_s"),
         F.col("overall").alias("rating"),
     )
@@ -133,8 +140,8 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     def id_value(key: str) -> Column:
         kind = F.col(f"_k_{key}")
-        return F.when((kind == "STRING") | is_number(kind),
-                      F.try_variant_get(F.col(f"_x_{key}"), "$", "string"))
+        value = F.try_variant_get(F.col(f"_x_{key}"), "$", "string")
+        return F.when(kind == "STRING", value).when(is_number(kind), with_literal(text, key, value))
 
     t_kind = F.col("_k_unixReviewTime")
     t_x = F.col("_x_unixReviewTime")

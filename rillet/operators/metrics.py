@@ -47,17 +47,18 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return df.filter(F.col("metric").isNotNull() & F.col("ts").isNotNull() & usable_value("value"))
 
 
-def exact_mean(col: str) -> F.Column:
-    """Mean computed in decimal arithmetic: the same value whatever order the rows
-    are summed in, so equal means compare equal (peaks and their times are stable)."""
-    return F.avg(F.col(col).cast("decimal(38,9)")).cast("double")
+def stable_mean(col: str) -> F.Column:
+    """Mean of a few doubles, added in ascending order: the same value in whatever order
+    the rows arrive, so equal means compare equal (peaks and their times are stable)."""
+    total = F.aggregate(F.array_sort(F.collect_list(col)), F.lit(0.0), lambda a, b: a + b)
+    return total / F.count(col)
 
 
 def memory_means(samples: DataFrame) -> DataFrame:
     """Mean across workers per run, metric and sample time, numbered in time order."""
     means = (clean_samples(samples)
              .groupBy(*RUN, "metric", "ts")
-             .agg(exact_mean("value").alias("mean_kb"), F.count(F.lit(1)).alias("reporters")))
+             .agg(stable_mean("value").alias("mean_kb"), F.count(F.lit(1)).alias("reporters")))
     order = Window.partitionBy(*RUN, "metric").orderBy("ts")
     return means.select(*RUN, "metric", "ts",
                         (F.row_number().over(order) - 1).cast("int").alias("sample_no"),

@@ -27,8 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.session import reuse
-
 DEFAULT_LEVELS = (1, 3600)
 
 
@@ -54,7 +52,6 @@ def prior_max(df: DataFrame, scope: list[str], order: list[str], values: dict[st
     tmp = df.withColumn(bucket, _bucket_start(order[0], step))
     for name, expr in values.items():
         tmp = tmp.withColumn(f"_v_{name}", expr)
-    tmp = reuse(tmp)
     keys = scope + [bucket]
     per_bucket = tmp.groupBy(*keys).agg(*[F.max(f"_v_{n}").alias(f"_b_{n}") for n in values])
     if coarser:
@@ -86,7 +83,6 @@ def running_totals(df: DataFrame, scope: list[str], order: list[str], sums: dict
     tmp = df.withColumn("_bucket", _bucket(order[0], bucket_seconds))
     for name, expr in sums.items():
         tmp = tmp.withColumn(f"_v_{name}", expr)
-    tmp = reuse(tmp)
     keys = scope + ["_bucket"]
     per_bucket = tmp.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in sums])
     before_bucket = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(

@@ -153,10 +153,13 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
                F.count_if(F.col("committed_offset") < F.col("_prev")).alias("rewinds")))
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     small = pos.select("group_id", "topic", "partition", "committed_offset")
-    unread = (records.select("topic", "partition", "offset")
-              .join(F.broadcast(small), ["topic", "partition"])
+    # Records that some group has yet to read, each offset once, before they are counted for every group.
+    lowest = small.groupBy("topic", "partition").agg(F.min("committed_offset").alias("_low"))
+    ahead = (records.select("topic", "partition", "offset").join(lowest, ["topic", "partition"])
+             .filter(F.col("offset") >= F.col("_low")).select("topic", "partition", "offset").distinct())
+    unread = (ahead.join(small, ["topic", "partition"])
               .filter(F.col("offset") >= F.col("committed_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count_distinct("offset").alias("lag_records")))
+              .groupBy("group_id", "topic", "partition").agg(F.count("*").alias("lag_records")))
     out = (pos.join(ends, ["topic", "partition"], "left")
            .join(unread, ["group_id", "topic", "partition"], "left")
            .join(rew, ["group_id", "topic", "partition"], "left"))

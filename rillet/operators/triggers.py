@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.reviews import format_pair_line, format_review_line
 from rillet.operators.running import running_totals
-from rillet.operators.skew import DEFAULT_PAIRS_PER_TASK
-from rillet.session import reuse
+from rillet.operators.skew import CELL, DEFAULT_PAIRS_PER_TASK, grid, in_cells
 
 ARRIVAL = ["record_time", "partition", "offset"]
 
@@ -37,7 +36,10 @@ def count_fired_avg(reviews: DataFrame, time_col: str, size: str, slide: str, ev
     """
     order = order or ARRIVAL
     df = _windowed(reviews, time_col, size, slide)
-    df = running_totals(df, scope=[key, "window_start"], order=order,
+    scope = [key, "window_start"]
+    # Most groups never reach the count; only those that do are numbered.
+    firing = df.groupBy(*scope).agg(F.count("*").alias("_n")).filter(F.col("_n") >= every).select(*scope)
+    df = running_totals(df.join(firing, scope, "left_semi"), scope=scope, order=order,
                         sums={"n": F.lit(1).cast("bigint"),
                               "_sum": F.col("rating"),
                               "_sum_floor": F.floor(F.col("rating")).cast("double")})
@@ -69,30 +71,23 @@ def count_fired_pairs(left: DataFrame, right: DataFrame, time_col: str, size: st
     both = (left.select(key, *times, F.lit(0).alias("side"), *cols)
             .unionByName(right.select(key, *times, F.lit(1).alias("side"), *cols)))
     both = _windowed(both.filter(F.col(key).isNotNull()), time_col, size, slide)
-    # One pass numbers the records and counts each group's records per side.
-    both = running_totals(both, scope=[key, "window_start"],
-                          order=["record_time", "side", "partition", "offset"],
-                          sums={"pos": F.lit(1).cast("bigint"),
-                                "_l": (F.col("side") == 0).cast("bigint"),
-                                "_r": (F.col("side") == 1).cast("bigint")},
-                          totals=("pos", "_l", "_r"))
-    last = F.floor(F.col("pos_total") / every) * every
-    both = reuse(both.withColumn("_last", last).filter(F.col("pos") <= F.col("_last")))
-    # Salts for groups with many pairs, from the group's own side counts.
-    n_pairs = F.col("_l_total") * F.col("_r_total")
-    both = both.withColumn("_salts", F.when(n_pairs > pairs_per_task, F.least(
-        F.col("_l_total"), F.ceil(n_pairs / F.lit(pairs_per_task)))).otherwise(1).cast("int"))
-    group = [key, "window_start", "window_end"]
+    scope, group = [key, "window_start"], [key, "window_start", "window_end"]
+    lefts, rights = F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)
+    # Only groups that fire and hold both sides are numbered.
+    firing_groups = both.groupBy(*scope).agg(F.count("*").alias("_n"), lefts.alias("_l"), rights.alias("_r")).filter(
+        (F.col("_n") >= every) & (F.col("_l") > 0) & (F.col("_r") > 0)).select(
+        *scope, (F.floor(F.col("_n") / every) * every).alias("_last"),
+        grid(F.col("_l"), F.col("_r"), pairs_per_task).alias("_grid"))
+    both = running_totals(both.join(firing_groups, scope), scope=scope,
+                          order=["record_time", "side", "partition", "offset"], sums={"pos": F.lit(1).cast("bigint")})
+    both = both.filter(F.col("pos") <= F.col("_last"))
 
     def side(s: int, prefix: str) -> DataFrame:
-        return both.filter(F.col("side") == s).select(
-            *group, "_last", "_salts", *[F.col(c).alias(f"{prefix}_{c}") for c in cols + ["pos"]])
+        rows = both.filter(F.col("side") == s).select(
+            *group, "_last", "_grid", *[F.col(c).alias(f"{prefix}_{c}") for c in cols + ["pos"]])
+        return in_cells(rows, prefix, [f"{prefix}_partition", f"{prefix}_offset"])
 
-    lside = side(0, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64("left_partition", "left_offset"), F.col("_salts")).cast("int"))
-    rside = side(1, "right").drop("_last").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    pairs = lside.drop("_salts").join(rside, group + ["_salt"]).drop("_salt")
+    pairs = side(0, "left").join(side(1, "right").drop("_last"), group + CELL).drop(*CELL)
     first = F.ceil(F.greatest("left_pos", "right_pos") / F.lit(every)).cast("int")
     if first_firing_only:
         firing = first

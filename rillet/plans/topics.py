@@ -32,13 +32,13 @@ def partition_balance(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads published more than once to a topic, with copy count and time span.
 
-    Records are clustered by (topic, payload) once; removing repeated rows
-    and grouping by payload both reuse that clustering, so the payloads are
-    shuffled a single time.
+    Repeated rows are removed first, spread by whole row; the copies of a
+    payload are then combined before they are shuffled by payload, so one
+    payload published very often does not land in one task.
     """
     msgs = read_messages(spark, folder).select("topic", "partition", "offset",
                                                F.col("timestamp").alias("record_time"), "value")
-    return T.duplicate_payloads(msgs.repartition("topic", "value").distinct())
+    return T.duplicate_payloads(msgs.distinct())
 
 
 def review_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,18 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(os.path.join(root, "lineage"))
     return root
-
-
-def reuse(df):
-    """Materialise a batch DataFrame that several branches of a plan read.
-
-    Without this, every branch recomputes the whole lineage (scan, JSON
-    parse, de-duplication).  ``checkpoint()`` writes the rows once to the
-    shared ``spark.checkpoint.dir`` and cuts the lineage, so the branches
-    read the written rows, and a lost executor costs a re-read, not a
-    recomputation.  Streaming DataFrames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

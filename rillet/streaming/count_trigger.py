@@ -94,7 +94,7 @@ def running_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
         acc = acc.withWatermark(clock, watermark)
     rows = acc.select(
         "reviewer_id", w.start.alias("window_start"), w.end.alias("window_end"),
-        "record_time", "partition", "offset", "asin", "review_time_s", "rating")
+        *dict.fromkeys(["record_time", clock]), "partition", "offset", "asin", "review_time_s", "rating")
     timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
     fired = rows.groupBy("reviewer_id", "window_start").applyInPandasWithState(
         _running_avg_group(every, bool(watermark)), AVG_OUT, AVG_STATE, "append", timeout)

@@ -292,3 +292,21 @@ def test_smallest_review_time_gives_no_timestamp(spark):
     df = spark.createDataFrame([("-9223372036854775808",), ("0",)], "t string")
     got = [r[0] for r in df.select(epoch_text_to_timestamp(F.col("t")).isNull()).collect()]
     assert got == [True, False]
+
+
+def test_numeric_ids_keep_their_literal_text(spark):
+    # Made-up payloads.
+    long_id = "123456789012345678901234567890123456789012345"
+    texts = [f'{{"reviewerID": {r}, "asin" : {a}, "unixReviewTime": 8, "overall": 4}}'
+             for r, a in ((1.5, "1e3"), ("1.50", '"1.5"'), (long_id, "-7"))]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    want = [("1.5", "1e3"), ("1.50", "1.5"), (long_id, "-7")]
+    for parse in (with_permissive_review, with_strict_review):
+        assert [(r["reviewer_id"], r["asin"]) for r in parse(df).orderBy("i").collect()] == want
+
+
+def test_memory_means_hold_extreme_values(spark):
+    from rillet.operators.metrics import stable_mean
+    rows = [("a", 1e30), ("a", 3e30), ("b", 1e-10), ("c", float("inf")), ("c", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(stable_mean("v").alias("m"))
+    assert {r["k"]: r["m"] for r in df.collect()} == {"a": 2e30, "b": 1e-10, "c": float("inf")}
