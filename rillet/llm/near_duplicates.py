@@ -174,8 +174,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         more = written(_confirmed(_pairs(_centres(apart, turn), apart), texts))
         searching = not more.isEmpty()
         if searching:
-            links = links.unionByName(more)
-            found = components(links)
+            # What is known is a star per component, so only the new links take rounds to settle.
+            found = components(found.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
         turn += 1
 
     classed = sketch.select("id", "n_shingles", "digest").join(classes.select("digest", "first"), "digest", "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ def written(df: DataFrame) -> DataFrame:
     """Write the rows once to the shared ``spark.checkpoint.dir`` and read them back.
 
     Cuts the lineage: later steps, and repeats after a lost executor, read the
-    written rows.  Callers keep the rows narrow.
+    written rows.  From Parquet, they read only the columns they need, and small
+    results in few tasks.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded(df: DataFrame, most: int = 100_000) -> DataFrame:
