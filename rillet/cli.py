@@ -83,11 +83,12 @@ def _stream(args) -> None:
         q = count_trigger.running_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                              clock=args.clock or "record_time", size=args.size, slide=args.slide,
                                              every=args.every or 100, max_per_trigger=args.max_per_trigger,
-                                             watermark=args.watermark, **common)
+                                             delay=args.watermark or "5 minutes", **common)
     elif args.job == "review-pairs":
         q = count_trigger.review_pairs_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
                                               size=args.size, slide=args.slide, every=args.every or 10,
                                               first_firing_only=args.first_firing_only,
+                                              delay=args.watermark or "5 minutes",
                                               max_per_trigger=args.max_per_trigger, **common)
     else:
         raise SystemExit(f"unknown job {args.job}")

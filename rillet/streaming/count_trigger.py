@@ -1,168 +1,104 @@
-"""Count-fired results on a stream, with per-group state.
+"""Count-fired results on a stream.
 
-Spark has no count trigger.  These jobs key the stream by (reviewer,
-window) and keep a small state per group in ``applyInPandasWithState``:
+Spark has no count trigger.  These jobs collect each reviewer's records of a
+window and number them when the watermark closes the window.  By then all of
+them have arrived, so the numbers follow arrival in the topic (record time,
+partition, offset) and do not depend on how the topic was cut into batches.
+A closed window gives all its firings at once and leaves no state behind.
 
-* the running mean keeps (count, rating sum, rounded-down rating sum) and
-  emits a row at every multiple of ``every``;
-* the pair job keeps the group's records so far, because each firing emits
-  every left-right pair seen up to it.
-
-Inside a micro-batch a group's rows are sorted by arrival (record time,
-side, partition, offset) before they are counted, so the output does not
-depend on how the topic is cut into batches as long as batches arrive in
-that order.  The state lives in the checkpoint; a restarted job continues
-the counts.  Text lines are rendered by Spark after the stateful step.
+A result is therefore as late as its window's end plus ``delay``, and records
+later than that are ignored.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rillet.functions.reviews import format_pair_line, format_review_line, seconds_to_timestamp, with_strict_review
 from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC
 from rillet.streaming.jobs import _records, _start
 
-AVG_OUT = ("reviewer_id string, window_start timestamp, window_end timestamp, n long, asin string, "
-           "review_time_s long, rating double, avg double, avg_truncated double")
-AVG_STATE = "n long, total double, total_floor double"
-
-
-def _evict_if_closed(state) -> bool:
-    """With an event-time timeout: drop a window's state once the watermark passes its end."""
-    if state.hasTimedOut:
-        state.remove()
-        return True
-    return False
-
-
-def _set_window_timeout(state, pdf: pd.DataFrame) -> None:
-    end = pd.Timestamp(pdf["window_end"].iloc[0])
-    if end.tzinfo is None:
-        end = end.tz_localize("UTC")
-    state.setTimeoutTimestamp(int(end.timestamp() * 1000))
-
-
-def _running_avg_group(every: int, evict: bool):
-    def fn(key, pdfs, state):
-        if evict and _evict_if_closed(state):
-            return
-        n0, total0, floor0 = state.get if state.exists else (0, 0.0, 0.0)
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["record_time", "partition", "offset"], kind="stable").reset_index(drop=True)
-        ratings = pdf["rating"].to_numpy(dtype="float64")
-        n = n0 + np.arange(1, len(pdf) + 1)
-        total = total0 + np.cumsum(ratings)
-        total_floor = floor0 + np.cumsum(np.floor(ratings))
-        state.update((int(n[-1]), float(total[-1]), float(total_floor[-1])))
-        if evict:
-            _set_window_timeout(state, pdf)
-        fire = (n % every) == 0
-        if fire.any():
-            out = pdf.loc[fire, ["reviewer_id", "window_start", "window_end", "asin", "review_time_s", "rating"]].copy()
-            out["n"] = n[fire]
-            out["avg"] = total[fire] / n[fire]
-            out["avg_truncated"] = total_floor[fire] / n[fire]
-            yield out[["reviewer_id", "window_start", "window_end", "n", "asin", "review_time_s", "rating",
-                       "avg", "avg_truncated"]]
-
-    return fn
+
+def _closed_windows(reviews: DataFrame, clock: str, size: str, slide: str, delay: str, every: int,
+                    columns: list[str]) -> DataFrame:
+    """Reviewers' closed windows that fire: their ``records``, sorted by ``columns``, and the number of ``firings``."""
+    timed = reviews.filter(F.col(clock).isNotNull()).withWatermark(clock, delay)
+    records = F.sort_array(F.collect_list(F.struct(*columns))).alias("records")
+    groups = timed.groupBy("reviewer_id", F.window(clock, size, slide).alias("window")).agg(records)
+    return groups.filter(F.size("records") >= every).select(
+        "reviewer_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "records", F.floor(F.size("records") / every).cast("int").alias("firings"))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def running_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        topic: str = LEFT_TOPIC, starting_offsets="earliest", clock: str = "record_time",
                        size: str = "8 seconds", slide: str = "4 seconds", every: int = 100,
-                       max_per_trigger: int | None = None, watermark: str | None = None,
+                       max_per_trigger: int | None = None, delay: str = "5 minutes",
                        trigger: dict | None = None) -> StreamingQuery:
-    """Running mean per reviewer and window of ``clock``, emitted at every ``every``-th accepted review.
-
-    Without ``watermark`` every window's (count, sum) state is kept, so a
-    late record still counts.  With it, a window's state is removed, without
-    emitting, once the watermark on ``clock`` passes the window's end.
-    """
+    """Running mean per reviewer and window of ``clock``, at every ``every``-th accepted review."""
     recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
     acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
     acc = acc.withColumn("review_time", seconds_to_timestamp("review_time_s"))
-    w = F.window(clock, size, slide)
-    acc = acc.filter(F.col(clock).isNotNull())
-    if watermark:
-        acc = acc.withWatermark(clock, watermark)
-    rows = acc.select(
-        "reviewer_id", w.start.alias("window_start"), w.end.alias("window_end"),
-        *dict.fromkeys(["record_time", clock]), "partition", "offset", "asin", "review_time_s", "rating")
-    timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
-    fired = rows.groupBy("reviewer_id", "window_start").applyInPandasWithState(
-        _running_avg_group(every, bool(watermark)), AVG_OUT, AVG_STATE, "append", timeout)
-    out = fired.withColumn("line", format_review_line(F.col("reviewer_id"), F.col("asin"), F.col("review_time_s"),
-                                                      F.col("rating"), F.col("avg_truncated")))
+    closed = _closed_windows(acc, clock, size, slide, delay, every,
+                             ["record_time", "partition", "offset", "asin", "review_time_s", "rating"])
+
+    def step_totals(ratings: Column) -> Column:
+        """The sum of each run of ``every`` ratings, so a firing adds up steps instead of records."""
+        return F.transform(F.sequence(F.lit(1), F.col("firings")),
+                           lambda k: _total(F.slice(ratings, (k - 1) * every + 1, F.lit(every))))
+
+    ratings = F.col("records.rating")
+    steps = closed.withColumns({
+        "exact": step_totals(ratings),
+        "floored": step_totals(F.transform(ratings, lambda r: F.floor(r).cast("double")))})
+    fired = steps.withColumn("firing", F.explode(F.sequence(F.lit(1), F.col("firings"))))
+    n = (F.col("firing") * every).cast("long")
+    last = F.get("records", F.col("firing") * every - 1)
+    out = fired.select(
+        "reviewer_id", "window_start", "window_end", n.alias("n"), last["asin"].alias("asin"),
+        last["review_time_s"].alias("review_time_s"), last["rating"].alias("rating"),
+        *[(_total(F.slice(total, F.lit(1), F.col("firing"))) / n).alias(name)
+          for total, name in (("exact", "avg"), ("floored", "avg_truncated"))])
+    out = out.withColumn("line", format_review_line(F.col("reviewer_id"), F.col("asin"), F.col("review_time_s"),
+                                                    F.col("rating"), F.col("avg_truncated")))
     return _start(out, "running_avg", checkpoint, "append", sink, trigger)
 
 
-PAIR_OUT = ("reviewer_id string, window_start timestamp, window_end timestamp, firing int, "
-            "left_partition int, left_offset long, right_partition int, right_offset long, "
-            "left_asin string, right_asin string, pair_mean double")
-PAIR_STATE = ("n long, sides array<int>, partitions array<int>, offsets array<long>, "
-              "asins array<string>, ratings array<double>")
-
-
-def _pairs_group(every: int, first_only: bool):
-    def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["record_time", "side", "partition", "offset"], kind="stable")
-        if state.exists:
-            n0, sides, parts, offs, asins, ratings = state.get
-            sides, parts, offs, asins, ratings = list(sides), list(parts), list(offs), list(asins), list(ratings)
-        else:
-            n0, sides, parts, offs, asins, ratings = 0, [], [], [], [], []
-        sides += pdf["side"].astype(int).tolist()
-        parts += pdf["partition"].astype(int).tolist()
-        offs += pdf["offset"].astype(int).tolist()
-        asins += pdf["asin"].tolist()
-        ratings += pdf["rating"].astype(float).tolist()
-        n = len(sides)
-        state.update((n, sides, parts, offs, asins, ratings))
-        first_k, last_k = n0 // every + 1, n // every
-        if last_k < first_k:
-            return
-        ws, we = pdf["window_start"].iloc[0], pdf["window_end"].iloc[0]
-        side_arr = np.asarray(sides)
-        out = []
-        for k in range(first_k, last_k + 1):
-            upto = every * k
-            left_idx = np.flatnonzero(side_arr[:upto] == 0)
-            right_idx = np.flatnonzero(side_arr[:upto] == 1)
-            for li in left_idx:
-                for ri in right_idx:
-                    if first_only and -(-(max(li, ri) + 1) // every) != k:
-                        continue
-                    out.append((key[0], ws, we, k, parts[li], offs[li], parts[ri], offs[ri],
-                                asins[li], asins[ri], (ratings[li] + ratings[ri]) / 2))
-        if out:
-            yield pd.DataFrame(out, columns=["reviewer_id", "window_start", "window_end", "firing",
-                                             "left_partition", "left_offset", "right_partition",
-                                             "right_offset", "left_asin", "right_asin", "pair_mean"])
-
-    return fn
-
-
 def review_pairs_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
                         starting_offsets="earliest", size: str = "8 seconds", slide: str = "4 seconds",
                         every: int = 10, first_firing_only: bool = False,
-                        max_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                        max_per_trigger: int | None = None, delay: str = "5 minutes",
+                        trigger: dict | None = None) -> StreamingQuery:
     """Cross-topic pairs per reviewer and record-time window, fired at every ``every``-th record of both sides."""
     recs = _records(spark, source, (left_topic, right_topic), starting_offsets, max_per_trigger=max_per_trigger)
     acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
-    w = F.window("record_time", size, slide)
-    rows = acc.select("reviewer_id", w.start.alias("window_start"), w.end.alias("window_end"),
-                      "record_time", F.when(F.col("topic") == left_topic, 0).otherwise(1).alias("side"),
-                      "partition", "offset", "asin", "rating")
-    fired = rows.groupBy("reviewer_id", "window_start").applyInPandasWithState(
-        _pairs_group(every, first_firing_only), PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = fired.withColumn("line", format_pair_line(F.col("left_asin"), F.col("right_asin"), F.col("pair_mean")))
+    acc = acc.withColumn("side", F.when(F.col("topic") == left_topic, 0).otherwise(1))
+    closed = _closed_windows(acc, "record_time", size, slide, delay, every,
+                             ["record_time", "side", "partition", "offset", "asin", "rating"])
+
+    def side(number: int) -> Column:
+        """One side's records up to the last firing, each with the first firing that holds it."""
+        placed = F.transform(F.slice("records", F.lit(1), F.col("firings") * every), lambda r, i: F.struct(
+            r["side"].alias("side"), r["partition"].alias("partition"), r["offset"].alias("offset"),
+            r["asin"].alias("asin"), r["rating"].alias("rating"), (F.floor(i / every) + 1).cast("int").alias("firing")))
+        return F.filter(placed, lambda r: r["side"] == number)
+
+    group = ["reviewer_id", "window_start", "window_end"]
+    pairs = (closed.select(*group, "firings", side(0).alias("lefts"), side(1).alias("rights"))
+             .select(*group, "firings", "rights", F.explode("lefts").alias("left"))
+             .select(*group, "firings", "left", F.explode("rights").alias("right")))
+    first = F.greatest("left.firing", "right.firing")
+    mean = (F.col("left.rating") + F.col("right.rating")) / 2
+    out = pairs.select(
+        *group, (first if first_firing_only else F.explode(F.sequence(first, F.col("firings")))).alias("firing"),
+        *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("left", "right") for c in ("partition", "offset")],
+        F.col("left.asin").alias("left_asin"), F.col("right.asin").alias("right_asin"), mean.alias("pair_mean"))
+    out = out.withColumn("line", format_pair_line(F.col("left_asin"), F.col("right_asin"), F.col("pair_mean")))
     return _start(out, "review_pairs", checkpoint, "append", sink, trigger)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -71,29 +72,57 @@ def test_ingest_stream_lands_each_record_once(spark, data_dir, arrival_table, tm
     assert same(rejects, review_plans.review_rejects(spark, folder))
 
 
-def test_running_avg_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
+def write_cut_feed(table: pa.Table, folder: str, cut: str, start: int, stop: int) -> None:
+    """Four files that cut the records by time, by partition or at random, then one that closes all windows."""
+    number = np.arange(table.num_rows)
+    file = {"time": number * 4 // table.num_rows, "partition": table["partition"].to_numpy() % 4,
+            "random": np.random.default_rng(1).integers(0, 4, table.num_rows)}[cut]
+    os.makedirs(folder, exist_ok=True)
+    for i in range(start, stop):
+        # The last file's record is made up for the test: a reviewer of its own, long after all others.
+        rows = table.filter(pa.array(file == i)) if i < 4 else pa.Table.from_pylist([{
+            "value": b'{"reviewerID":"later","asin":"p","unixReviewTime":4000000000,"overall":1.0}',
+            "topic": "reviews-in-1", "partition": 0, "offset": 10**12, "timestampType": 0,
+            "timestamp": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)}], schema=ENVELOPE)
+        path = os.path.join(folder, f"part-{i:04d}.parquet")
+        pq.write_table(rows, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+@pytest.mark.parametrize("cut, clock, delay", [
+    ("time", "record_time", "1 minute"), ("partition", "record_time", "3650 days"),
+    ("random", "record_time", "3650 days"), ("random", "review_time", "18250 days")])
+def test_running_avg_stream_equals_batch_however_it_is_cut(spark, data_dir, arrival_table, tmp_path, cut, clock, delay):
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    write_feed(arrival_table, feed, 4)
-    run(count_trigger.running_avg_stream(spark, feed, ckpt, out, every=3, max_per_trigger=1,
-                                         trigger={"availableNow": True}))
+    for start, stop in ((0, 2), (2, 5)):
+        write_cut_feed(arrival_table, feed, cut, start, stop)
+        run(count_trigger.running_avg_stream(spark, feed, ckpt, out, clock=clock, every=3, max_per_trigger=1,
+                                             delay=delay, trigger={"availableNow": True}))
     got = spark.read.parquet(out).drop("batch_id")
     acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"), ("reviews-in-1",)).withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
-    want = triggers.count_fired_avg(acc, "record_time", "8 seconds", "4 seconds", every=3)
+    want = triggers.count_fired_avg(acc, clock, "8 seconds", "4 seconds", every=3)
     assert want.count() > 0
     assert same(got.select(*want.columns), want)
 
 
-def test_review_pairs_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
+@pytest.mark.parametrize("cut, first_only", [("time", True), ("partition", False), ("random", False)])
+def test_review_pairs_stream_equals_batch_however_it_is_cut(spark, data_dir, arrival_table, tmp_path, cut, first_only):
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    write_feed(arrival_table, feed, 3)
-    run(count_trigger.review_pairs_stream(spark, feed, ckpt, out, every=2, max_per_trigger=1,
-                                          trigger={"availableNow": True}))
+    for start, stop in ((0, 2), (2, 5)):
+        write_cut_feed(arrival_table, feed, cut, start, stop)
+        query = count_trigger.review_pairs_stream(
+            spark, feed, ckpt, out, every=2, max_per_trigger=1, first_firing_only=first_only,
+            delay="1 minute" if cut == "time" else "3650 days", trigger={"availableNow": True})
+        run(query)
+    # Only the windows of the record that closed all others are left.
+    windows = next(s for s in query.lastProgress["stateOperators"] if s["operatorName"] == "stateStoreSave")
+    assert windows["numRowsTotal"] <= 2
     got = spark.read.parquet(out).drop("batch_id")
     acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"))
     want = triggers.count_fired_pairs(acc.filter(F.col("topic") == "reviews-in-1"),
                                       acc.filter(F.col("topic") == "reviews-in-2"),
-                                      "record_time", "8 seconds", "4 seconds", every=2)
+                                      "record_time", "8 seconds", "4 seconds", every=2, first_firing_only=first_only)
     assert want.count() > 0
     assert same(got.select(*want.columns), want)
 
@@ -173,10 +202,7 @@ def test_window_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_pat
                                          trigger={"availableNow": True}))
     got = spark.read.parquet(out).drop("batch_id")
     want = join_plans.reviewer_window_join(spark, os.path.join(data_dir, "sf0.01"))
-    # Pairs whose window closes behind the 5-minute watermark are emitted; the
-    # last windows stay open until later records arrive.
-    assert got.exceptAll(want).count() == 0
-    assert got.count() > 0.9 * want.count()
+    assert same(got.select(*want.columns), want)
 
 
 def test_record_time_stream_and_text_sink(spark, data_dir, arrival_table, tmp_path):
@@ -208,18 +234,6 @@ def test_start_at_committed_offsets(spark, data_dir):
     assert same(got, want)
 
 
-def test_running_avg_stream_with_eviction(spark, data_dir, arrival_table, tmp_path):
-    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    write_feed(arrival_table, feed, 4)
-    run(count_trigger.running_avg_stream(spark, feed, ckpt, out, every=3, max_per_trigger=1,
-                                         watermark="1 hour", trigger={"availableNow": True}))
-    got = spark.read.parquet(out).drop("batch_id")
-    acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"), ("reviews-in-1",))
-    want = triggers.count_fired_avg(acc, "record_time", "8 seconds", "4 seconds", every=3)
-    # Records arrive in record-time order, so no window is evicted before its last record.
-    assert same(got.select(*want.columns), want)
-
-
 def test_reviewer_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
     from rillet.plans import joins as join_plans
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
