@@ -16,9 +16,12 @@ import os
 
 from rillet.plans import joins, metrics, publish, reviews, topics
 from rillet.session import build_session, checkpoint_root
-from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, committed_positions
+from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, committed_positions, start_map
 from rillet.streaming import count_trigger, jobs
 
+#: Stream jobs that read ``--right-topic`` as well.
+TWO_TOPIC_JOBS = ("product-avg-join", "reviewer-join", "reviewer-window-join", "ingest", "review-pairs")
+
 
 def named_queries() -> dict:
     """All named queries of ``rillet.plans``: functions taking exactly (spark, folder)."""
@@ -34,15 +37,18 @@ def named_queries() -> dict:
     return found
 
 
-def _start_position(spark, start: str, commits: str | None):
-    if start in ("earliest", "latest"):
-        return start
-    if start.startswith("group:"):
-        if not commits:
-            raise SystemExit("--start group:<id> needs --commits <consumer_commits table>")
-        pos = committed_positions(spark.read.parquet(commits), start[len("group:"):])
-        return pos or "earliest"
-    return json.loads(start)
+def _start_position(spark, args):
+    """Where a job's first start begins: ``--start``, else the group's committed offsets, else the earliest record."""
+    if args.start is None:
+        if bool(args.group) != bool(args.commits):
+            raise SystemExit("--group and --commits go together: a consumer group and the table of its commits")
+        if not args.group:
+            return "earliest"
+        names = (args.topic, args.right_topic) if args.job in TWO_TOPIC_JOBS else (args.topic,)
+        return start_map(committed_positions(spark.read.parquet(args.commits), args.group), names, args.partitions)
+    if args.start in ("earliest", "latest") or args.start.startswith("time:"):
+        return args.start
+    return json.loads(args.start)
 
 
 def _stream(args) -> None:
@@ -50,7 +56,7 @@ def _stream(args) -> None:
     if not args.checkpoint and not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
         raise SystemExit("a stream job needs --checkpoint, or spark.checkpoint.dir, to resume after a restart")
     ckpt = args.checkpoint or os.path.join(checkpoint_root(spark), "streams", args.job)
-    start = _start_position(spark, args.start, args.commits)
+    start = _start_position(spark, args)
     trigger = {"availableNow": True} if args.available_now else (
         {"processingTime": args.interval} if args.interval else None)
     common = dict(starting_offsets=start, trigger=trigger)
@@ -126,8 +132,10 @@ def main(argv=None) -> None:
     s.add_argument("--right-topic", default=RIGHT_TOPIC)
     s.add_argument("--checkpoint")
     s.add_argument("--sink", default="console")
-    s.add_argument("--start", default="earliest")
-    s.add_argument("--commits")
+    s.add_argument("--start", help="earliest, latest, time:<timestamp> or a JSON map of offsets")
+    s.add_argument("--group", help="consumer group whose committed offsets a first start begins at")
+    s.add_argument("--commits", help="table of committed offsets")
+    s.add_argument("--partitions", type=int, default=publish.DEFAULT_PARTITIONS, help="partitions of each topic")
     s.add_argument("--size", default="8 seconds")
     s.add_argument("--slide", default="4 seconds")
     s.add_argument("--clock", choices=["record_time", "review_time"])

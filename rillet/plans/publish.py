@@ -39,6 +39,11 @@ def review_file_publish(spark: SparkSession, folder: str) -> DataFrame:
     return plan_publication(lines)
 
 
+def in_publish_order(records: DataFrame) -> DataFrame:
+    """Each topic partition's records in one task and in offset order, so the broker numbers them as planned."""
+    return records.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+
+
 def publish(records: DataFrame, target: str) -> None:
     """Write planned records to ``kafka:<servers>`` or, as a stand-in, to a Parquet folder.
 
@@ -46,7 +51,7 @@ def publish(records: DataFrame, target: str) -> None:
     partitioned by topic.
     """
     if target.startswith("kafka:"):
-        (records.select("topic", "value", "partition")
+        (in_publish_order(records).select("topic", "value", "partition")
          .write.format("kafka").option("kafka.bootstrap.servers", target[len("kafka:"):]).save())
         return
     env = records.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",

@@ -1,13 +1,14 @@
 """Gzipped JSON-lines review files, read line by line.
 
 Spark's text source decompresses gzip itself.  A gzip file cannot be split,
-so each file is read by one task in order; that order, captured by
-``monotonically_increasing_id`` in the scan's own stage, numbers the lines.
+so each file is read by one task in order.  ``monotonically_increasing_id``
+captures that order in the scan's own stage; a line's number is its distance
+from the file's first line, so lines are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,8 +22,9 @@ def read_review_files(spark: SparkSession, folder: str, pattern: str = "*.json.g
     lines = (spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
              .select(F.col("_metadata.file_name").alias("file_name"), "value",
                      F.monotonically_increasing_id().alias("_pos")))
-    order = Window.partitionBy("file_name").orderBy("_pos")
-    return lines.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "value")
+    first = lines.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    return lines.join(first, "file_name").select(
+        "file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "value")
 
 
 def review_file_stream(spark: SparkSession, folder: str, pattern: str = "*.json.gz",

@@ -8,6 +8,9 @@ Kafka connector is installed; every operator works on either.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ REVIEW_TOPICS = (LEFT_TOPIC, RIGHT_TOPIC)
 
 RECORD_ID = ("topic", "partition", "offset")
 
+#: Start positions that name a time begin with this.
+AT_TIME = "time:"
+#: Kafka's offset for the earliest record of a partition.
+EARLIEST = -2
+
 
 def read_messages(spark: SparkSession, folder: str, topics: tuple[str, ...] | None = None) -> DataFrame:
     """Topic records from the ``review_messages`` table, optionally for some topics."""
@@ -76,8 +84,8 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
     connector on the classpath) or a folder of Parquet files with the
     envelope layout, which stands in for the topics.  ``starting_offsets``
     is the Kafka ``startingOffsets`` value (``earliest``, ``latest`` or a JSON
-    map of partition offsets); for a file source the same map is applied as
-    a filter by ``from_positions``.
+    map of partition offsets), or ``time:<timestamp>`` for the first records
+    published then or later; for a file source both are applied as filters.
     """
     options = dict(options or {})
     if source.startswith("kafka:"):
@@ -97,24 +105,43 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
     df = reader.load(source).filter(F.col("topic").isin(*topics))
     if isinstance(starting_offsets, dict):
         df = from_positions(df, starting_offsets)
+    elif starting_offsets and starting_offsets.startswith(AT_TIME):
+        df = df.filter(F.col("timestamp") >= _start_time(starting_offsets))
     elif starting_offsets == "latest":
         raise ValueError("a file source replays its files; start it at 'earliest' or at offsets")
     return df
 
 
+def _start_time(position: str) -> dt.datetime:
+    """The time of a ``time:<timestamp>`` position; UTC unless it names a zone."""
+    when = dt.datetime.fromisoformat(position[len(AT_TIME):])
+    return when if when.tzinfo else when.replace(tzinfo=dt.timezone.utc)
+
+
+def start_map(positions: dict, topics: tuple[str, ...], partitions: int) -> dict:
+    """Start offsets of exactly the partitions of ``topics``, as Kafka's source requires.
+
+    A partition without a committed offset starts at its earliest record.
+    """
+    return {topic: {str(p): positions.get(topic, {}).get(str(p), EARLIEST) for p in range(partitions)}
+            for topic in topics}
+
+
 def kafka_options(servers: str, topics: tuple[str, ...], starting_offsets: str | dict | None = None,
                   fail_on_data_loss: bool = False, max_per_trigger: int | None = None) -> dict:
     """Options of Spark's Kafka source for the review topics.
 
-    ``starting_offsets`` is ``earliest``, ``latest`` or a ``{topic: {partition:
-    offset}}`` map (for example from ``committed_positions``); it only applies
+    ``starting_offsets`` is ``earliest``, ``latest``, ``time:<timestamp>`` or a
+    ``{topic: {partition: offset}}`` map of all subscribed partitions (for
+    example from ``start_map``); it only applies
     to a query's first start, later starts resume from the checkpoint.
     """
-    import json
-
     opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
             "failOnDataLoss": str(fail_on_data_loss).lower()}
-    if starting_offsets is not None:
+    if isinstance(starting_offsets, str) and starting_offsets.startswith(AT_TIME):
+        opts["startingTimestamp"] = str(round(_start_time(starting_offsets).timestamp() * 1000))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
+    elif starting_offsets is not None:
         opts["startingOffsets"] = (starting_offsets if isinstance(starting_offsets, str)
                                    else json.dumps(starting_offsets, sort_keys=True))
     if max_per_trigger:
