@@ -11,7 +11,10 @@ much as one text.  In each bucket, the candidates form a star: everyone is compa
 with the smallest id only.  A star can miss a link between two of its rays, so what
 a bucket still holds in separate components is compared again: in small buckets all
 with all, in large ones with a random member, again and again, until a turn finds no
-further link.  Work stays in proportion to the buckets' members.
+further link.  That joins large groups of near copies cheaply.  What large buckets
+then still hold apart is searched exactly, by rare shingles: two similar texts share
+one among the first few of each, with the rarest in front.  Texts that have only a
+common passage in common do not meet there, however many they are.
 
 At a similarity of 0.75, two texts share no bucket with a chance of about 1 in
 200,000; at 0.85 it is below 1 in 10 billion.
@@ -26,6 +29,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +45,10 @@ WIDTH, PERCENT = 5, 75
 BINS, ROWS = 128, 4
 #: Up to so many members, all pairs of a bucket are compared.
 SMALL = 16
+#: Shingles are counted by their first bits, in so many slots.
+SLOT_BITS = 20
+#: Lower edges of the classes of set sizes, each a tenth above the one before.
+_EDGES = np.unique(np.ceil(1.1 ** np.arange(300)).astype(np.int64))
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -147,6 +155,72 @@ def _pairs(centres: DataFrame, apart: DataFrame) -> DataFrame:
     return met.select(F.least("a_id", "id").alias("u"), F.greatest("a_id", "id").alias("v")).distinct()
 
 
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _entries(found: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Where a text can meet similar ones: rows of shingle, class of the smaller set, whether this is the larger one, reach.
+
+    ``shared`` counts the shingles of each slot, with 0 for those in one component
+    only.  All texts sort their shingles by it.  If the first shingle that two texts
+    share is at ``i`` of ``n``, they share at most ``n - i``, which bounds the
+    other set's size: the reach.
+    """
+    size, counts = len(found), shared[_slots(found)]
+    least = -(-PERCENT * size // 100)
+    order = np.lexsort((found, counts))[:size - least + 1]
+    reach = (size - np.arange(len(order))) * (100 + PERCENT) // PERCENT - size
+    met = counts[order] > 0
+    shingle, reach = found[order][met].astype(np.int64), reach[met]
+    low, own = np.searchsorted(_EDGES, (least, size), side="right") - 1
+    parts = [(own, 0, reach >= size)] + [(c, 1, reach >= max(least, _EDGES[c])) for c in range(low, own + 1)]
+    return np.concatenate([np.column_stack([shingle[fits], np.full(fits.sum(), c), np.full(fits.sum(), larger), reach[fits]])
+                           for c, larger, fits in parts])
+
+
+def _by_rare_shingles(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs from different components whose texts can be similar, each once."""
+    single = apart.where(f"members > {SMALL}").select("id", "component", "size").distinct()
+    weights = single.groupBy("component").agg(F.count("*").alias("weight"))
+    searched = written(single.join(weights, "component").join(texts, "id"))
+    kinds = {name: searched.schema[name].dataType for name in ("id", "component")}
+
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for component, text in zip(batch["component"], batch["text"]):
+                yield pd.DataFrame({"slot": _slots(shingles(text)), "component": component})
+
+    counted = searched.select("component", "text").mapInPandas(
+        slots, StructType().add("slot", LongType()).add("component", kinds["component"]))
+    mixed = counted.groupBy("slot").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
+    table = mixed.where("a != b").select("slot", "n").toArrow()
+    shared = np.zeros(1 << SLOT_BITS, np.int64)
+    shared[table["slot"].to_numpy()] = table["n"].to_numpy()
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                told = pd.DataFrame(_entries(shingles(row.text), shared), columns=["shingle", "class", "larger", "reach"])
+                yield told.assign(id=row.id, component=row.component, size=row.size, weight=row.weight)
+
+    schema = StructType()
+    for name in ("shingle", "class", "larger", "reach"):
+        schema.add(name, LongType())
+    schema.add("id", kinds["id"]).add("component", kinds["component"]).add("size", LongType()).add("weight", LongType())
+    offered = written(searched.mapInPandas(entries, schema))
+    # One of each pair is outside the place's heaviest component, so a large group is never paired with itself.
+    place = ["shingle", "class"]
+    heaviest = offered.groupBy(place).agg(F.max(F.struct("weight", "component")).alias("most"),
+                                          F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    outside = offered.join(heaviest.select(*place, F.col("most.component").alias("most")), place).where("component != most")
+    a = outside.select(*place, (1 - F.col("larger")).alias("larger"),
+                       *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "reach")])
+    met = a.join(offered, [*place, "larger"]).where(
+        (F.col("a_component") != F.col("component")) & (F.col("a_size") <= F.col("reach")) & (F.col("size") <= F.col("a_reach")))
+    return met.select(F.least("a_id", "id").alias("u"), F.greatest("a_id", "id").alias("v")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: key, n_shingles, component_id (smallest id reachable over links), kept.
 
@@ -166,14 +240,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = written(_confirmed(members.where("id != head").select(
         F.col("head").alias("u"), F.col("id").alias("v")).distinct(), texts))
     found = components(links)
-    turn, searching = 0, True
-    while searching:
+    turn, exact = 0, False
+    while not exact:
         apart = _apart(members, found)
         if apart.isEmpty():
             break
         more = written(_confirmed(_pairs(_centres(apart, turn), apart), texts))
-        searching = not more.isEmpty()
-        if searching:
+        if more.isEmpty():
+            exact = True
+            if not apart.where(f"members > {SMALL}").isEmpty():
+                more = written(_confirmed(_by_rare_shingles(apart, texts), texts))
+        if not more.isEmpty():
             # What is known is a star per component, so only the new links take rounds to settle.
             found = components(found.select(F.col("id").alias("u"), F.col("component").alias("v")).unionByName(more))
         turn += 1

@@ -165,6 +165,15 @@ def test_near_duplicates_against_all_pairs(spark):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_near_duplicates_among_many_texts_with_a_common_passage(spark):
+    passage, texts = prose(1, 744), []
+    for i in range(150):  # 0.74 to the rest, and two by two about 0.77
+        pair = prose(1000 + i, 22)
+        texts += [f"{passage} {prose(2000 + 2 * i + k, 108)} {pair}" for k in range(2)]
+    rows = near_duplicates.near_duplicates(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == [i - i % 2 for i in range(300)]
+
+
 def test_license_scan(spark):
     texts = [None, "Under the MIT License. cc by! MIT\nlicense", "SPDX-License-Identifier: GPL-3.0-or-later", "mitK license"]
     rows = license_scan.scan(docs(spark, texts)).orderBy("doc_id").collect()
