@@ -16,6 +16,7 @@ credential's name.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.tables import with_results
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
 CREDENTIAL = r"(?:token|secret|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth|credential|bearer)"
 _ASSIGNED = re.compile(CREDENTIAL + r"[\w-]*[\"']?\s*(?:=>|[:=]|\s)\s*[\"']?$", re.IGNORECASE)
 #: For Spark's ``rlike``: texts with a credential's name before something long.
@@ -81,7 +82,7 @@ def describe(text: str, start: int, end: int, language: Language) -> list[float]
     return [float(size), sum(map(str.isdigit, found)) / size, sum(map(str.isupper, found)) / size,
             sum(not c.isalnum() for c in found) / size, float(-(counts * np.log2(counts)).sum()),
             language.transitions(lower), language.coverage(lower),
-            float(found.count("/") > 1 or bool(re.search(r"(?:://|[/\\.@])\S*$", before))),
+            float(found.count("/") > 1 or bool(re.search(r"(?:://|[/\\.@])[^\s=]*$", before))),
             float(bool(_ASSIGNED.search(before))), float(before[-1:] in ("'", '"') and after in ("'", '"'))]
 
 
@@ -154,6 +155,26 @@ def labelled_findings(texts: list[str]) -> list[tuple[str, int, int, int]]:
             for text in texts for m in CANDIDATE.finditer(text)]
 
 
+#: How a value is given to a name: in code, shell lines and env files, settings and addresses.
+FORMS = ('{name} = "{value}"', "export {name}={value}", "{name}: {value}", "see https://example.com/a/b?{name}={value}&page=2")
+_NAMES = ("token", "API_KEY", "password", "client_secret", "DB_PASSWD", "access_key", "pwd")
+_HEX, _KEY = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+
+def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
+    """Labelled findings with drawn values in every form, since a corpus may hold secrets in one form only."""
+    rng, found = random.Random(5), []
+
+    def put(form: str, value: str, label: int) -> None:
+        text = form.format(name=rng.choice(_NAMES), value=value)
+        found.append((text, text.rindex(value), text.rindex(value) + len(value), label))
+
+    for _ in range(rows):
+        for form in FORMS:
+            put(form, "".join(rng.choices(rng.choice((_HEX, _KEY)), k=rng.randint(20, 48))), 1)
+    return found
+
+
 def train(docs: DataFrame, findings: list[tuple[str, int, int, int]], language_texts: list[str], trees: int = 24) -> Scanner:
     """Train the forest on labelled findings (text, start, end, 0 or 1)."""
     language = Language.of(language_texts)
@@ -170,7 +191,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 1000) -> Scanner
     """Train on the findings in two bounded samples: any texts, and texts with a credential's assignment."""
     anyhow = bounded_sample(docs, text, sample_rows)
     assigned = bounded_sample(docs.where(F.col(f"`{text}`").rlike(ASSIGNMENT)), text, sample_rows)
-    return train(docs, labelled_findings([*anyhow, *assigned]), anyhow)
+    return train(docs, labelled_findings([*anyhow, *assigned]) + made_findings(), anyhow)
 
 
 def findings(text: Column, scanner: Scanner, least: float = 0.5) -> Column:

@@ -190,3 +190,17 @@ def test_secrets_are_masked_and_other_text_stays(spark):
     rows = secret_scan.mask_secrets(table, secret_scan.fit(table)).orderBy("doc_id").collect()
     assert not any(s in (r["text"] or "") for s in secrets for r in rows)
     assert [r["text"] for r in rows if not r["secrets"]] == texts[:2] + texts[42:]
+
+
+def scanned(spark, texts):
+    """The texts after a scan that learned from others, where secrets are quoted."""
+    seen = [f'{prose(i, 30)} token = "{hashlib.sha1(str(i).encode()).hexdigest()}" {prose(i + 99, 9)}' for i in range(40)]
+    seen += [f"{prose(i, 20)} {'abcdefghij' * 2} of it" for i in range(40)]
+    rows = secret_scan.mask_secrets(docs(spark, texts), secret_scan.fit(docs(spark, seen))).orderBy("doc_id").collect()
+    return [r["text"] for r in rows]
+
+
+def test_secrets_after_an_equals_sign_are_masked(spark):
+    key = hashlib.sha1(b"made up").hexdigest()  # no real key
+    forms = ["TOKEN={}", "export API_KEY={}\n", "GET https://example.com/v1/list?api_key={}&page=2"]
+    assert scanned(spark, [f.format(key) for f in forms]) == [f.format(secret_scan.MASK) for f in forms]
