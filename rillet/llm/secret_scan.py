@@ -1,6 +1,7 @@
 """Secret scan: find credentials in whole texts, with a random forest against false positives.
 
-Candidates are runs of 16 or more key characters.  Each is described by its
+Candidates are runs of 16 or more key characters, and after a credential's name any
+quoted or unbroken value of 6 or more characters.  Each is described by its
 length and character classes, how usual its character transitions are, how much
 of it dictionary words cover, whether it is part of a path or address, and the
 words and signs beside it.  A random forest trained on labelled findings tells
@@ -31,10 +32,14 @@ from pyspark.sql import functions as F
 from rillet.llm.tables import with_results
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
-CREDENTIAL = r"(?:token|secret|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth|credential|bearer)"
+CREDENTIAL = r"(?:token|secret|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth(?!or(?!i[sz])|entic(?!at))|credential|bearer)"
 _ASSIGNED = re.compile(CREDENTIAL + r"[\w-]*[\"']?\s*(?:=>|[:=]|\s)\s*[\"']?$", re.IGNORECASE)
-#: For Spark's ``rlike``: texts with a credential's name before something long.
-ASSIGNMENT = r"(?i)" + CREDENTIAL + r"[\w-]*[\"']?\s*[:=]\s*[\"']?[A-Za-z0-9+/_-]{16,}"
+_NAMED = CREDENTIAL + r"[\w-]*[\"']?\s*(?:=>|[:=])\s*(?:(?:bearer|basic)\s+)?"
+#: A value given to a credential's name: quoted, a parameter of an address, or unbroken.
+VALUE = re.compile(r"(?P<parameter>[?&][\w-]*?)?" + _NAMED + r"""(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n]){6,})(?P=quote)"""
+                   r"""|(?(parameter)(?P<part>[^\s"'&#]{6,})|(?P<plain>[^\s"']{5,}[^\s"'.,;:)\]}>])))""", re.IGNORECASE)
+#: For Spark's ``rlike``: texts with a value given to a credential's name.
+ASSIGNMENT = "(?i)" + _NAMED + r"(?:[\"'][^\"'\n]{6}|[^\s\"']{6})"
 MASK = "[SECRET]"
 
 FEATURES = ("length", "digits", "upper", "signs", "entropy", "transitions", "dictionary", "path", "assigned", "quoted")
@@ -74,6 +79,18 @@ class Language:
         return covered / max(1, len(text))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all that may be a secret, in order and apart from each other."""
+    given = [m.span(next(k for k in ("quoted", "part", "plain") if m[k])) for m in VALUE.finditer(text)]
+    spans, at = [], 0
+    for start, end in (m.span() for m in CANDIDATE.finditer(text)):
+        while at < len(given) and given[at][1] <= start:
+            at += 1
+        if at == len(given) or end <= given[at][0]:
+            spans.append((start, end))
+    return sorted(given + spans)
+
+
 def describe(text: str, start: int, end: int, language: Language) -> list[float]:
     """The features of one candidate."""
     found, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 1]
@@ -132,7 +149,7 @@ class Scanner:
 
     def findings(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and probability of each candidate."""
-        spans = [m.span() for m in CANDIDATE.finditer(text or "")]
+        spans = candidates(text or "")
         if not spans:
             return []
         rows = np.array([describe(text, a, b, self.language) for a, b in spans])
@@ -149,10 +166,9 @@ def bounded_sample(docs: DataFrame, text: str, rows: int) -> list[str]:
 
 
 def labelled_findings(texts: list[str]) -> list[tuple[str, int, int, int]]:
-    """Findings labelled by their context: text, start, end, and 1 for a quoted value assigned to a credential's name."""
-    return [(text, *m.span(), int(bool(_ASSIGNED.search(text[max(0, m.start() - 40):m.start()])
-                                       and re.search(r"\d", m[0]))))
-            for text in texts for m in CANDIDATE.finditer(text)]
+    """Findings labelled by their context: text, start, end, and 1 for an unbroken value with letters and digits assigned to a credential's name."""
+    return [(text, a, b, int(bool(_ASSIGNED.search(text[max(0, a - 40):a]) and re.fullmatch(r"(?=\D*\d)(?=.*[^\W\d_])\S+", text[a:b]))))
+            for text in texts for a, b in candidates(text)]
 
 
 #: How a value is given to a name: in code, shell lines and env files, settings and addresses.
@@ -161,6 +177,19 @@ _NAMES = ("token", "API_KEY", "password", "client_secret", "DB_PASSWD", "access_
 _HEX, _KEY = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 
 
+_WORDS = ("required", "string", "optional", "undefined", "password", "function", "settings", "request", "username", "parameter",
+          "monitor", "teacher", "garden", "dragon", "summer", "charlie")
+_SIGNS = "!@$&#%*?-_"
+
+
+def _password(rng: random.Random) -> str:
+    """A short password: drawn signs, or a word with some letters changed and an end."""
+    if rng.random() < 0.5:
+        return "".join(rng.choices(_KEY + _SIGNS, k=rng.randint(6, 15))) + rng.choice(_SIGNS + _KEY)
+    word = rng.choice(_WORDS).translate(str.maketrans(dict(rng.sample([("o", "0"), ("a", "4"), ("e", "3"), ("i", "1")], 2))))
+    return rng.choice((word, word.capitalize())) + rng.choice(("", *_SIGNS)) + str(rng.randint(1, 2030)) + rng.choice(("", "x", "!"))
+
+
 def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
     """Labelled findings with drawn values in every form, since a corpus may hold secrets in one form only."""
     rng, found = random.Random(5), []
@@ -172,6 +201,8 @@ def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
     for _ in range(rows):
         for form in FORMS:
             put(form, "".join(rng.choices(rng.choice((_HEX, _KEY)), k=rng.randint(20, 48))), 1)
+            put(form, _password(rng), 1)
+            put(form, rng.choice(("{}", "{}_{}", "{}.{}", "{}()")).format(*rng.choices(_WORDS, k=2)), 0)
     return found
 
 

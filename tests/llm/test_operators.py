@@ -204,3 +204,10 @@ def test_secrets_after_an_equals_sign_are_masked(spark):
     key = hashlib.sha1(b"made up").hexdigest()  # no real key
     forms = ["TOKEN={}", "export API_KEY={}\n", "GET https://example.com/v1/list?api_key={}&page=2"]
     assert scanned(spark, [f.format(key) for f in forms]) == [f.format(secret_scan.MASK) for f in forms]
+
+
+def test_short_and_broken_passwords_are_masked(spark):
+    # The passwords are made up.
+    forms = [('password = "{}"', "Tr0ub4dor&3x"), ("DB_PASSWD={}\n", "k!9@Zq$2"), ('{{"pwd": "{}"}}', "Summer2031!")]
+    plain = ["password: required", "Author: Johnson, 2019", "the password is optional"]
+    assert scanned(spark, [f.format(p) for f, p in forms] + plain) == [f.format(secret_scan.MASK) for f, _ in forms] + plain
