@@ -7,6 +7,10 @@ same one everywhere.  It keeps the format: letters stay letters of the same
 script and case, digits stay digits, signs stay; a form of address stays and its
 given name is replaced by one of the same gender and script.
 
+Once a name is found, its other mentions in the same text are replaced too, with
+or without a form of address: Mr John Smith, Mr. Smith, John Smith and Smith are one
+person.  A family name alone stands for the first full name that ends with it.
+
 Two entities may draw the same surrogate, or one that is another person's real
 entity.  The collision check finds these among all distinct entities and draws
 again for all but the first, until every surrogate is unique.
@@ -38,7 +42,8 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ("Антон", "Борис", "Денис", "Иван", "Марк", "Олег", "Павел", "Юрий"),
 }
 
-_NAME = r"\p{Lu}[\p{L}'-]+"
+#: A name ends with a letter, before a genitive's 's.
+_NAME = r"\p{Lu}(?:(?!'s(?!\p{L}))[\p{L}'-])*+(?<=[\p{L}'-]{2})(?<!['-])"
 _ADDRESS = "|".join(title for titles in TITLES.values() for title in titles)
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -53,15 +58,24 @@ ENTITY = "|".join(KINDS.values())
 
 
 def _kind(entity: Column) -> Column:
-    return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(rf"^(?:{_ADDRESS})\.? "), "name")
+    return (F.when(F.contains(entity, F.lit("@")), "email").when(~entity.rlike("[0-9]"), "name")
             .when(entity.rlike(f"^{KINDS['ip']}$"), "ip").when(entity.rlike(f"^(?:{KINDS['account']})$"), "account")
             .otherwise("phone"))
 
 
+def _plain(name: Column) -> Column:
+    """A name without its form of address."""
+    return F.regexp_replace(name, rf"^(?:{_ADDRESS})\.? ", "")
+
+
+def _family(name: Column) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
 def identity(entity: Column) -> Column:
-    """What two mentions of the same entity share: letters without case, digits without signs."""
+    """What two mentions of the same entity share: letters without case, digits without signs, names without address."""
     kind = _kind(entity)
-    plain = F.when(kind.isin("email", "name", "ip"), F.lower(entity)).otherwise(
+    plain = F.when(kind == "name", F.lower(_plain(entity))).when(kind.isin("email", "ip"), F.lower(entity)).otherwise(
         F.lower(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")))
     return F.concat_ws(":", kind, plain)
 
@@ -119,8 +133,34 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
                .when(kind == "phone", phone(s)).otherwise(_same_shape(entity, s)))
 
 
+def _names(text: Column) -> Column:
+    """The names after a form of address."""
+    return F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0))
+
+
+def _pattern(names: Column) -> Column:
+    """What to replace in a text with these names: all entities, and the names wherever they stand."""
+    plain = F.transform(names, _plain)
+    again = F.array_distinct(F.concat(F.filter(plain, lambda name: name.contains(" ")), F.transform(plain, _family)))
+    return F.when(F.size(names) == 0, F.lit(ENTITY)).otherwise(F.concat(
+        F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(again, "|"), F.lit(r")(?![\p{L}\p{N}])")))
+
+
+def _whole(entity: Column, names: Column) -> Column:
+    """The mention that tells most about an entity: for a name, the first full one with a form of address."""
+    def first(fits) -> Column:
+        return F.get(F.filter(names, fits), F.lit(0))
+
+    same = first(lambda name: _plain(name) == _plain(entity))
+    full = first(lambda name: _plain(name).contains(" ") & (_family(name) == _plain(entity)))
+    return F.when(_kind(entity) == "name", F.coalesce(full, same, entity)).otherwise(entity)
+
+
 def found(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    """array<struct<entity, whole>>: the mentions in a text, each with the one that its surrogate is drawn for."""
+    return let(_names(text), lambda names: F.transform(
+        F.regexp_extract_all(text, _pattern(names), F.lit(0)),
+        lambda entity: F.struct(entity.alias("entity"), _whole(entity, names).alias("whole"))))
 
 
 def colliding(entities: DataFrame, key: str) -> DataFrame:
@@ -151,7 +191,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", broadcast_ro
     ``broadcast_rows`` rows and joined by shuffle beyond.
     """
     column = F.col(f"`{text}`")
-    mentions = docs.where(column.rlike(ENTITY)).select(F.explode(found(column)).alias("entity"))
+    mentions = docs.where(column.rlike(ENTITY)).select(F.explode(found(column)).alias("mention")).select(F.col("mention.whole").alias("entity"))
     entities = mentions.groupBy(identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
     taken = colliding(entities, key)
     rows = taken.count()
@@ -159,7 +199,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", broadcast_ro
     if rows:
         hint = F.broadcast if rows <= broadcast_rows else (lambda df: df)
         digest = F.sha2(column, 256)
-        wanted = docs.where(column.rlike(ENTITY)).select(digest.alias("_text_digest"), F.explode(found(column)).alias("entity"))
+        wanted = docs.where(column.rlike(ENTITY)).select(digest.alias("_text_digest"), F.explode(found(column)).alias("mention")).select(
+            "_text_digest", F.col("mention.whole").alias("entity"))
         lookup = (wanted.select("_text_digest", identity(F.col("entity")).alias("identity")).distinct()
                   .join(hint(taken), "identity").groupBy("_text_digest")
                   .agg(F.map_from_entries(F.collect_list(F.struct("identity", "attempt"))).alias("_attempts")))
@@ -171,9 +212,16 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", broadcast_ro
     def attempt(entity: Column) -> Column:
         return F.coalesce(F.try_element_at(attempts, identity(entity)), F.lit(0)) if rows else F.lit(0)
 
+    def put(mention: Column) -> Column:
+        """A name's mention keeps its own form of address, and has a given name only if it had one."""
+        entity, whole = mention["entity"], mention["whole"]
+        address = F.regexp_extract(entity, rf"^(?:{_ADDRESS})\.? ", 0)
+        return let(surrogate(whole, key, attempt(whole)), lambda drawn: F.when(_kind(entity) == "name", F.concat(
+            address, F.when(_plain(entity).contains(" "), _plain(drawn)).otherwise(_family(drawn)))).otherwise(drawn))
+
     def rebuilt(entities: Column) -> Column:
-        new = F.transform(entities, lambda entity: surrogate(entity, key, attempt(entity)))
-        return F.array_join(F.zip_with(F.split(column, ENTITY, -1), new, lambda kept, put: F.concat(
+        new = F.transform(entities, put)
+        return F.array_join(F.zip_with(F.split(column, _pattern(_names(column)), -1), new, lambda kept, put: F.concat(
             kept, F.coalesce(put, F.lit("")))), "")
 
     result = F.when(column.rlike(ENTITY), let(found(column), lambda entities: F.struct(

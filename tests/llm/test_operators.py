@@ -84,6 +84,15 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert re.fullmatch(r"Frau \w+ und Mr\. \w+ \w+", rows[4]) and "Smith" not in rows[4]
 
 
+def test_all_mentions_of_a_name_get_one_surrogate(spark):
+    # The people are made up.
+    texts = ["Mr John Smith came. Mr. Smith's dog, Mr Smith and John Smith left; Smith, not Smithson, paid.", "Smith and Sons"]
+    rows = [r["text"] for r in surrogates.replace_entities(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    given, family = re.match(r"Mr (\w+) (\w+) came", rows[0]).groups()
+    assert "Smith" != family and rows == [texts[0].replace("John", given).replace("Smithson", "-").replace("Smith", family).replace(
+        "-", "Smithson"), texts[1]]
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate", lambda entity, key, attempt: F.concat(
         F.lit("10.0.0."), (F.pmod(F.xxhash64(entity, attempt), F.lit(40))).cast("string")))
