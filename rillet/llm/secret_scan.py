@@ -20,6 +20,7 @@ import math
 import random
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import with_results
+from rillet.llm.tables import with_results, written
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
 CREDENTIAL = r"(?:token|secret|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth(?!or(?!i[sz])|entic(?!at))|credential|bearer)"
@@ -45,25 +46,43 @@ MASK = "[SECRET]"
 FEATURES = ("length", "digits", "upper", "signs", "entropy", "transitions", "dictionary", "path", "assigned", "quoted")
 
 
+def word_counts(docs: DataFrame, text: str) -> DataFrame:
+    """How often each word of two or more letters stands in all texts: word, n."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for value in batch["text"]:
+                counts.update(re.findall(r"[^\W\d_]{2,}", value.lower()))
+                if len(counts) > 200_000:
+                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                    counts.clear()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    column = F.col(f"`{text}`")
+    return docs.where(column.isNotNull()).select(column.alias("text")).mapInPandas(count, "word string, n long").groupBy(
+        "word").agg(F.sum("n").alias("n"))
+
+
 @dataclass(frozen=True)
 class Language:
-    """What ordinary words look like: character pairs and common words of the sample."""
+    """What ordinary words look like: character pairs and common words of the corpus."""
 
     pairs: dict[str, float]
     unseen: float
     words: frozenset[str]
 
     @classmethod
-    def of(cls, texts: list[str], common: int = 3000) -> Language:
-        words = Counter(word for text in texts for word in re.findall(r"[^\W\d_]{2,}", text.lower()))
-        pairs, firsts = Counter(), Counter()
-        for word, n in words.items():
-            for pair in map("".join, zip(word, word[1:])):
-                pairs[pair] += n
-                firsts[pair[0]] += n
-        chance = {pair: math.log((n + 1) / (firsts[pair[0]] + 100)) for pair, n in pairs.items()}
-        listed = sorted((w for w in words if len(w) > 2), key=lambda w: (-words[w], w))[:common]
-        return cls(chance, math.log(1e-4), frozenset(listed))
+    def of(cls, docs: DataFrame, text: str = "text", common: int = 20_000, most_pairs: int = 50_000) -> Language:
+        """Counted over all texts; only the most frequent words and pairs are collected."""
+        words = written(word_counts(docs, text))
+        listed = words.where("length(word) > 2").orderBy(F.desc("n"), "word").limit(common).collect()
+        pairs = written(words.select(F.explode(F.expr(
+            "transform(sequence(1, length(word) - 1), i -> substr(word, i, 2))")).alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")))
+        first = F.substr("pair", F.lit(1), F.lit(1)).alias("first")
+        firsts = pairs.groupBy(first).agg(F.sum("n").alias("all"))
+        top = pairs.orderBy(F.desc("n"), "pair").limit(most_pairs).select("pair", "n", first).join(firsts, "first").collect()
+        return cls({r["pair"]: math.log((r["n"] + 1) / (r["all"] + 100)) for r in top}, math.log(1e-4),
+                   frozenset(r["word"] for r in listed))
 
     def transitions(self, text: str) -> float:
         pairs = [self.pairs.get(a + b, self.unseen) for a, b in zip(text, text[1:])]
@@ -158,11 +177,11 @@ class Scanner:
 
 
 def bounded_sample(docs: DataFrame, text: str, rows: int) -> list[str]:
-    """At most ``rows`` texts, those with the smallest hashes: the same ones in every run."""
+    """At most ``rows`` distinct texts, those with the smallest hashes: the same ones in every run."""
     column = F.col(f"`{text}`")
     hashed = docs.where(column.isNotNull()).select(column.alias("text"), F.xxhash64(column).alias("hash"))
-    edge = hashed.select("hash").orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
-    return sorted(r["text"] for r in hashed.where(F.col("hash") <= edge).limit(rows).collect()) if edge is not None else []
+    edge = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    return sorted(r["text"] for r in hashed.where(F.col("hash") <= edge).dropDuplicates(["hash"]).collect()) if edge is not None else []
 
 
 def labelled_findings(texts: list[str]) -> list[tuple[str, int, int, int]]:
@@ -206,9 +225,8 @@ def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
     return found
 
 
-def train(docs: DataFrame, findings: list[tuple[str, int, int, int]], language_texts: list[str], trees: int = 24) -> Scanner:
+def train(docs: DataFrame, findings: list[tuple[str, int, int, int]], language: Language, trees: int = 24) -> Scanner:
     """Train the forest on labelled findings (text, start, end, 0 or 1)."""
-    language = Language.of(language_texts)
     rows = [(float(label), describe(text, a, b, language)) for text, a, b, label in findings]
     if len({label for label, _ in rows}) < 2:
         return Scanner(language, ())
@@ -219,10 +237,10 @@ def train(docs: DataFrame, findings: list[tuple[str, int, int, int]], language_t
 
 
 def fit(docs: DataFrame, text: str = "text", sample_rows: int = 1000) -> Scanner:
-    """Train on the findings in two bounded samples: any texts, and texts with a credential's assignment."""
+    """Learn words from all texts, and train on the findings in two bounded samples: any texts, and texts with a credential's assignment."""
     anyhow = bounded_sample(docs, text, sample_rows)
     assigned = bounded_sample(docs.where(F.col(f"`{text}`").rlike(ASSIGNMENT)), text, sample_rows)
-    return train(docs, labelled_findings([*anyhow, *assigned]) + made_findings(), anyhow)
+    return train(docs, labelled_findings([*anyhow, *assigned]) + made_findings(), Language.of(docs, text))
 
 
 def findings(text: Column, scanner: Scanner, least: float = 0.5) -> Column:

@@ -220,3 +220,10 @@ def test_short_and_broken_passwords_are_masked(spark):
     forms = [('password = "{}"', "Tr0ub4dor&3x"), ("DB_PASSWD={}\n", "k!9@Zq$2"), ('{{"pwd": "{}"}}', "Summer2031!")]
     plain = ["password: required", "Author: Johnson, 2019", "the password is optional"]
     assert scanned(spark, [f.format(p) for f, p in forms] + plain) == [f.format(secret_scan.MASK) for f, _ in forms] + plain
+
+
+def test_words_are_counted_over_all_texts_and_copies_sampled_once(spark):
+    table = docs(spark, ["the same text"] * 50 + [f"rare{chr(97 + i)}word" for i in range(20)] + [None])
+    language = secret_scan.Language.of(table)
+    assert {"same", "text", "rareaword", "raretword"} <= language.words and "th" in language.pairs
+    assert len(secret_scan.bounded_sample(table, "text", 21)) == 21
