@@ -184,9 +184,26 @@ def bounded_sample(docs: DataFrame, text: str, rows: int) -> list[str]:
     return sorted(r["text"] for r in hashed.where(F.col("hash") <= edge).dropDuplicates(["hash"]).collect()) if edge is not None else []
 
 
+#: How keys of well-known services start.
+_ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_\w{36,}|github_pat_\w{40,}|glpat-[\w-]{20,}|xox[abeprs]-[\w-]{20,}"
+                     r"|sk[-_][\w-]{20,}|AIza[\w-]{35}|eyJ[\w-]{17,}")
+
+
+def is_key(text: str, start: int, end: int) -> bool:
+    """Whether a value is a key by itself: in a known format, or one that keeps changing between capitals, small letters and digits."""
+    value = text[start:end]
+    if _ISSUED.fullmatch(value):
+        return True
+    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in value]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    return (20 <= len(value) <= 200 and {"0", "A", "a"} <= set(kinds) and changes >= 0.45 * len(value)
+            and not re.search(r"://\S*$", text[max(0, start - 200):start]))
+
+
 def labelled_findings(texts: list[str]) -> list[tuple[str, int, int, int]]:
-    """Findings labelled by their context: text, start, end, and 1 for an unbroken value with letters and digits assigned to a credential's name."""
-    return [(text, a, b, int(bool(_ASSIGNED.search(text[max(0, a - 40):a]) and re.fullmatch(r"(?=\D*\d)(?=.*[^\W\d_])\S+", text[a:b]))))
+    """Findings as text, start, end, and 1 for keys and for unbroken values with letters and digits given to a credential's name."""
+    return [(text, a, b, int(is_key(text, a, b) or bool(
+        _ASSIGNED.search(text[max(0, a - 40):a]) and re.fullmatch(r"(?=\D*\d)(?=.*[^\W\d_])\S+", text[a:b]))))
             for text in texts for a, b in candidates(text)]
 
 
@@ -222,6 +239,9 @@ def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
             put(form, "".join(rng.choices(rng.choice((_HEX, _KEY)), k=rng.randint(20, 48))), 1)
             put(form, _password(rng), 1)
             put(form, rng.choice(("{}", "{}_{}", "{}.{}", "{}()")).format(*rng.choices(_WORDS, k=2)), 0)
+        for value in ("".join(rng.choices(_KEY, k=rng.randint(24, 48))), "AKIA" + "".join(rng.choices(_KEY[:26] + _KEY[-10:], k=16)),
+                      "ghp_" + "".join(rng.choices(_KEY, k=36))):
+            put("we use {value} for it", value, 1)
     return found
 
 

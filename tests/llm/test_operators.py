@@ -227,3 +227,12 @@ def test_words_are_counted_over_all_texts_and_copies_sampled_once(spark):
     language = secret_scan.Language.of(table)
     assert {"same", "text", "rareaword", "raretword"} <= language.words and "th" in language.pairs
     assert len(secret_scan.bounded_sample(table, "text", 21)) == 21
+
+
+def test_keys_without_a_name_are_masked(spark):
+    # Drawn for the test, no real keys.
+    rng = np.random.default_rng(8)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(rng.choice(letters, 40)), "ghp_" + "".join(rng.choice(letters, 36))]
+    plain = ["an internationalisationally long word", "see src/main/resources/configuration for it"]
+    assert scanned(spark, [f"then send {key} to them" for key in keys] + plain) == [f"then send {secret_scan.MASK} to them"] * 2 + plain
