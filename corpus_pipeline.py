@@ -27,7 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, and one row of each document."""
+    repeated = written(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        repeated = bounded(repeated, 2_000_000)
+        docs = written(docs.join(repeated, "doc_id", "left_anti").unionByName(
+            docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns))
     dropped = written(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id"))
     return docs.join(bounded(dropped, 2_000_000), "doc_id", "left_anti").select(*docs.columns)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rillet.llm import chat_examples, language_profiles, license_scan, mixing, near_duplicates, prefix_forest
 from rillet.llm import quality_rules, secret_scan, surrogates
 from rillet.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Codec
@@ -236,3 +237,8 @@ def test_keys_without_a_name_are_masked(spark):
     keys = ["".join(rng.choice(letters, 40)), "ghp_" + "".join(rng.choice(letters, 36))]
     plain = ["an internationalisationally long word", "see src/main/resources/configuration for it"]
     assert scanned(spark, [f"then send {key} to them" for key in keys] + plain) == [f"then send {secret_scan.MASK} to them"] * 2 + plain
+
+
+def test_a_row_loaded_twice_is_kept_once(spark):
+    table = docs(spark, [prose(1, 40), prose(2, 40)])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, table.union(table), "").collect()) == [0, 1]
