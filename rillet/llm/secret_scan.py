@@ -56,7 +56,8 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
                 if len(counts) > 200_000:
                     yield pd.DataFrame(counts.items(), columns=["word", "n"])
                     counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
     column = F.col(f"`{text}`")
     return docs.where(column.isNotNull()).select(column.alias("text")).mapInPandas(count, "word string, n long").groupBy(
