@@ -59,6 +59,11 @@ def targets(sizes: list[float], weights: list[float], total: float, most: float
     return out
 
 
+def shards_for(words: float) -> int:
+    """Shards of at least 4 million words, which grow with the root of the mix: so do the shards' number and size."""
+    return max(1, math.ceil(words / max(4e6, 40 * math.sqrt(words))))
+
+
 def split_quotas(quotas: list[int], shards: int, seed: int) -> np.ndarray:
     """Split block quotas exactly over shards: an array of shards by sources."""
     rng = np.random.default_rng(seed)
@@ -96,18 +101,21 @@ def _first_fit(rows: pd.DataFrame) -> pd.DataFrame:
             best, chosen = room, taken
         if best <= rest // 1000:
             break
-    return pd.DataFrame({"key": [None if pd.isna(keys[at]) else keys[at] for at in chosen], "fits": [True] * len(chosen)})
+    if not chosen:
+        return pd.DataFrame()
+    return pd.DataFrame({"key": [None if pd.isna(keys[at]) else keys[at] for at in chosen], "_fits": [True] * len(chosen)})
 
 
 class Mix:
     """A mix of the documents' sources: which blocks and documents it takes, and where they go.
 
     Sources in code-point order take ``weights`` in turn and share ``share``
-    times all words; no target exceeds ``most`` times its source.
+    times all words; no target exceeds ``most`` times its source.  Without a
+    number of ``shards``, it follows from the words taken.
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
-                 most: float = 2.0, shards: int = 64, seed: int = 17, text: str = "text", source: str = "source",
+                 most: float = 2.0, shards: int | None = None, seed: int = 17, text: str = "text", source: str = "source",
                  key: str = "doc_id"):
         self.seed, self.source, self.key = seed, f"`{source}`", f"`{key}`"
         spark = docs.sparkSession
@@ -120,7 +128,7 @@ class Mix:
         self.recipe = spark.createDataFrame(
             [(r["source"], r["words"], float(t), math.ceil(r["n"] / max(LEAST_BLOCK, math.isqrt(r["n"]))))
              for r, t in zip(totals, wanted)], "_source string, source_size long, target double, _blocks long")
-        self._choose_blocks(shards)
+        self._choose_blocks(shards or shards_for(sum(wanted)))
 
     def _order(self, *columns: str) -> Column:
         return F.xxhash64(F.lit(self.seed), *columns)
@@ -139,17 +147,17 @@ class Mix:
         blocks = written(
             dealt.groupBy("_source", "_block", "source_size", "target").agg(F.sum("size").alias("words"))
             .withColumn("end", F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .select("_source", "_block", passes.cast("int").alias("passes"), rest.alias("rest"),
-                    ((rest > 0) & (rest >= F.col("words"))).alias("whole"),
-                    ((rest > 0) & (rest < F.col("words"))).alias("part")))
+            .select("_source", "_block", passes.cast("int").alias("_passes"), rest.alias("rest"),
+                    ((rest > 0) & (rest >= F.col("words"))).alias("_whole"),
+                    ((rest > 0) & (rest < F.col("words"))).alias("_part")))
 
-        crossing = dealt.join(F.broadcast(blocks.where("part").select("_source", "_block", "rest")),
+        crossing = dealt.join(F.broadcast(blocks.where("_part").select("_source", "_block", "rest")),
                               dealt["_source"].eqNullSafe(blocks["_source"]) & (dealt["_block"] == blocks["_block"]))
         self.fitting = written(
             crossing.select(dealt["_source"].alias("source"), "key", "size", "rest", self._order("key").alias("order"))
-            .groupBy("source").applyInPandas(_first_fit, f"key {dict(self.sized.dtypes)['key']}, fits boolean"))
+            .groupBy("source").applyInPandas(_first_fit, f"key {dict(self.sized.dtypes)['key']}, _fits boolean"))
 
-        copies = F.col("passes") + (F.col("whole") | F.col("part")).cast("int")
+        copies = F.col("_passes") + (F.col("_whole") | F.col("_part")).cast("int")
         drawn = blocks.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         counted = drawn.groupBy("_source").count().collect()
         counted.sort(key=lambda r: (r[0] is None, r[0] or ""))
@@ -161,18 +169,18 @@ class Mix:
             drawn.withColumn("at", F.row_number().over(permuted))
             .join(F.broadcast(runs), F.col("_source").eqNullSafe(F.col("_name")))
             .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("at"))))
-            .groupBy("_source", "_block", "passes", "whole", "part")
+            .groupBy("_source", "_block", "_passes", "_whole", "_part")
             .agg(F.sort_array(F.collect_list(F.struct("copy", "shard")))["shard"].alias("_shards"))
             .withColumnsRenamed({"_source": "_s", "_block": "_b"}))
 
     def _taken(self, df: DataFrame, source: str, key: str) -> DataFrame:
         """Add ``_shards``: the shard of each copy that the mix takes of a document."""
-        blocks, fitting = bounded(self.blocks), bounded(self.fitting.select(F.col("key").alias("_key"), "fits").distinct())
+        blocks, fitting = bounded(self.blocks), bounded(self.fitting.select(F.col("key").alias("_key"), "_fits").distinct())
         return (self._deal(df, source, key)
                 .join(blocks, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_b")), "left")
                 .join(fitting, F.col(key).eqNullSafe(F.col("_key")), "left")
-                .withColumn("_shards", F.coalesce(F.slice("_shards", F.lit(1), F.col("passes") + (
-                    F.col("whole") | (F.col("part") & F.col("fits").isNotNull())).cast("int")),
+                .withColumn("_shards", F.coalesce(F.slice("_shards", F.lit(1), F.col("_passes") + (
+                    F.col("_whole") | (F.col("_part") & F.col("_fits").isNotNull())).cast("int")),
                     F.array().cast("array<int>"))))
 
     def quotas(self) -> DataFrame:
