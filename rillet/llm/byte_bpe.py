@@ -4,17 +4,22 @@ Runs the ``tokenizers`` library over Arrow batches.  A rank file (one line per
 token: base64 bytes, rank) is turned into that library's model: every byte has a
 printable stand-in character, and every split of a token into two known tokens
 is a merge.  The split pattern cuts a text into pieces that no token crosses, so
-pieces recur and each worker encodes a piece once while it is in its cache.
+pieces recur and each worker encodes a piece once while it is in its cache.  Ids
+are kept as packed integers, never as lists of Python numbers.
 
 Special tokens have no meaning here; their strings are ordinary text.
+
+Defined results for odd input: a null or empty text has no tokens, and no ids decode
+to no bytes; texts of any length are encoded whole; repeated rows are encoded alike;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,13 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces a worker keeps encoded. Only speed depends on it.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+
+#: A character outside printable ASCII, its white space and the accented Latin letters up to U+024F.
+_OTHER = re.compile("[^\\t-\\r -~\u00c0-\u024f]")
+_LETTERS, _SPACE = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r" \t-\r"
+#: ``SPLIT_PATTERN`` for texts without other characters, for which the standard library's faster matcher does.
+_LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^{_SPACE}{_LETTERS}0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def byte_characters() -> list[str]:
@@ -40,14 +51,14 @@ def byte_characters() -> list[str]:
 
 
 class _Pieces(dict):
-    """Ids of pieces, encoded when first asked for; full, it keeps what it has, which the common pieces are in."""
+    """Packed ids of pieces, encoded when first asked for; full, it keeps what it has, which the common pieces are in."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.encode(piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece), np.int32).tobytes()
         if len(self) < CACHED_PIECES:
             self[piece] = ids
         return ids
@@ -63,7 +74,8 @@ class Codec:
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, rank_lines.splitlines()) if token}
         self.shown = dict(enumerate(byte_characters()))
-        self.split = regex.compile(pattern).findall
+        self.any_split = regex.compile(pattern).findall
+        self.latin_split = _LATIN_SPLIT.findall if pattern == SPLIT_PATTERN else self.any_split
         self.tokens = [b""] * (max(ranks.values()) + 1)
         merges = []
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
@@ -78,10 +90,15 @@ class Codec:
     def show(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self.shown)
 
+    def packed(self, text: str) -> bytes:
+        """The ids as 32-bit integers, one after the other."""
+        split = self.any_split if _OTHER.search(text) else self.latin_split
+        return b"".join(map(self.pieces.__getitem__, split(text)))
+
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
-    def decode(self, ids) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
     def character_spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +144,9 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
             codec = _codec(shared, pattern)
-            rows = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows or [np.empty(0, np.int32)])))
+            rows = [codec.packed(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
         return ids(text)
 
@@ -161,6 +178,6 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def data(rows: pa.Array) -> pa.Array:
             codec = _codec(shared, pattern)
-            return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else ()) for row in rows], pa.binary())
+            return pa.array([codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.binary())
 
         return data(ids)
