@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import language_profiles, license_scan, mixing, near_duplicates, prefix_forest, quality_rules
-from rillet.llm import secret_scan, surrogates
+from rillet.llm import decontamination, language_profiles, license_scan, mixing, near_duplicates, prefix_forest
+from rillet.llm import quality_rules, secret_scan, surrogates
 from rillet.llm.byte_bpe import ByteBpe
 from rillet.llm.tables import read
 
@@ -77,3 +77,11 @@ def secrets_masked(spark: SparkSession, folder: str) -> DataFrame:
     """Texts with their secrets masked, and where these stood."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return secret_scan.mask_secrets(docs, secret_scan.fit(docs))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text stands in benchmark items, and in which."""
+    index = decontamination.benchmark_index(read(spark, folder, "benchmark"))
+    found = decontamination.find_passages(read(spark, folder, "documents"), index)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
