@@ -50,6 +50,14 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+_SHOWN = dict(enumerate(byte_characters()))
+
+
+def _show(data: bytes) -> str:
+    """Bytes as their stand-in characters."""
+    return data.decode("latin-1").translate(_SHOWN)
+
+
 class _Pieces(dict):
     """Packed ids of pieces, encoded when first asked for; full, it keeps what it has, which the common pieces are in."""
 
@@ -65,30 +73,45 @@ class _Pieces(dict):
 
 
 class Codec:
-    """One vocabulary: pieces to ids with the library's model, ids to bytes with a table."""
+    """One vocabulary: pieces to ids with the library's model, ids to bytes with a table.
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
+    ``ranks`` gives each token's id by its bytes, ``tokenize`` the ids of a piece
+    written in stand-in characters.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], tokenize: Callable[[str], list], pattern: str = SPLIT_PATTERN):
         import regex
-        from tokenizers import models
 
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(bytes.split, rank_lines.splitlines()) if token}
-        self.shown = dict(enumerate(byte_characters()))
         self.any_split = regex.compile(pattern).findall
         self.latin_split = _LATIN_SPLIT.findall if pattern == SPLIT_PATTERN else self.any_split
         self.tokens = [b""] * (max(ranks.values()) + 1)
-        merges = []
-        for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
+        for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.pieces = _Pieces(lambda piece: [t.id for t in tokenize(_show(piece.encode()))])
+
+    @classmethod
+    def of_ranks(cls, lines: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
+        """From a rank file."""
+        from tokenizers import models
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
+        merges = []
+        for token, _ in sorted(ranks.items(), key=lambda item: item[1]):
             halves = [(token[:i], token[i:]) for i in range(1, len(token))]
             known = [(ranks[a], ranks[b], a, b) for a, b in halves if a in ranks and b in ranks]
-            merges += [(self.show(a), self.show(b)) for _, _, a, b in sorted(known)]
-        vocabulary = {self.show(token): rank for token, rank in ranks.items()}
-        model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=0)
-        self.pieces = _Pieces(lambda piece: [t.id for t in model.tokenize(self.show(piece.encode()))])
+            merges += [(_show(a), _show(b)) for _, _, a, b in sorted(known)]
+        vocabulary = {_show(token): rank for token, rank in ranks.items()}
+        return cls(ranks, models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=0).tokenize, pattern)
+
+    @classmethod
+    def of_description(cls, description: str) -> Codec:
+        """From the library's own JSON description of a byte-level vocabulary with the usual split pattern."""
+        from tokenizers import Tokenizer
 
-    def show(self, data: bytes) -> str:
-        return data.decode("latin-1").translate(self.shown)
+        tokenizer = Tokenizer.from_str(description)
+        byte = {character: value for value, character in enumerate(byte_characters())}
+        ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in tokenizer.get_vocab(with_added_tokens=False).items()}
+        return cls(ranks, tokenizer.model.tokenize)
 
     def packed(self, text: str) -> bytes:
         """The ids as 32-bit integers, one after the other."""
@@ -121,7 +144,7 @@ def _codec(shared, pattern: str) -> Codec:
     lines = shared.value
     key = hashlib.sha1(lines + pattern.encode()).hexdigest()
     if key not in _CODECS:
-        _CODECS[key] = Codec(lines, pattern)
+        _CODECS[key] = Codec.of_ranks(lines, pattern)
     return _CODECS[key]
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import decontamination, language_profiles, license_scan, mixing, near_duplicates, prefix_forest
-from rillet.llm import quality_rules, secret_scan, surrogates
+from rillet.llm import quality_rules, secret_scan, surrogates, token_alignment
 from rillet.llm.byte_bpe import ByteBpe
 from rillet.llm.tables import read
 
 #: Rank file of the multilingual vocabulary, inside the folder TOKENIZER_DIR.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Two English vocabularies there, which are compared with each other.
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _bpe(spark: SparkSession, tokenizers: str | None) -> ByteBpe:
@@ -85,3 +87,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_passages(read(spark, folder, "documents"), index)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each text."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
+    return token_alignment.token_links(read(spark, folder, "documents"), *files)

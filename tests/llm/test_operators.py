@@ -53,7 +53,7 @@ def test_encoding_equals_another_library_and_decodes(spark, rank_file):
 
 def test_split_characters_belong_to_each_of_their_tokens(rank_file):
     with open(rank_file, "rb") as lines:
-        codec = Codec(lines.read())
+        codec = Codec.of_ranks(lines.read())
     text = "é😀 aß"
     starts, ends = codec.character_spans(text, codec.encode(text))
     assert starts[0] == 0 and ends[-1] == len(text)
