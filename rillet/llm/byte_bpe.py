@@ -58,7 +58,7 @@ def _show(data: bytes) -> str:
     return data.decode("latin-1").translate(_SHOWN)
 
 
-class _Pieces(dict):
+class PieceCache(dict):
     """Packed ids of pieces, encoded when first asked for; full, it keeps what it has, which the common pieces are in."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
@@ -87,7 +87,7 @@ class Codec:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.pieces = _Pieces(lambda piece: [t.id for t in tokenize(_show(piece.encode()))])
+        self.pieces = PieceCache(lambda piece: [t.id for t in tokenize(_show(piece.encode()))])
 
     @classmethod
     def of_ranks(cls, lines: bytes, pattern: str = SPLIT_PATTERN) -> Codec:

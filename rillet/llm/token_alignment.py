@@ -19,8 +19,8 @@ repeated rows are documents of their own; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.byte_bpe import Codec
+from rillet.llm.byte_bpe import Codec, PieceCache
 from rillet.llm.tables import bounded, written
 
 #: Bytes of text aligned at a time, and id pairs counted before a task hands them on.
@@ -39,23 +39,51 @@ MOST_PAIRS = 4_000_000
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, links array<long>"
 
 
+class Pieces:
+    """A SentencePiece vocabulary that encodes a recurring word once.
+
+    Where no token goes on past a space or holds a line end, texts are cut before
+    these and the words encoded apart; other vocabularies encode texts whole.
+    """
+
+    _WORDS = re.compile(r" +[^ \n]*|\n[^ \n]*").findall
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_proto=model)
+        names = list(map(self.model.id_to_piece, range(self.model.get_piece_size())))
+        self.tokens = [bytes([int(name[1:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+                       for i, name in enumerate(names)]
+        self.apart = not any("▁" in name.lstrip("▁") or "\n" in name for name in names)
+        self.space = names.index("▁") if "▁" in names else self.model.unk_id()
+        self.words = PieceCache(self._encode_word)
+
+    def _encode_word(self, word: str) -> list[int]:
+        # The model puts a space in front of whatever it encodes.
+        if word[0] == "\n":
+            return self.model.encode(word)[1:]
+        return self.model.encode(word[1:]) if word != " " else [self.space]
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a text, led by a space, as 32-bit integers."""
+        if not self.apart:
+            return np.array(self.model.encode(text), np.int32).tobytes()
+        return b"".join(map(self.words.__getitem__, self._WORDS(" " + text)))
+
+
 class Vocabularies:
     """Both tokenizers of a worker, and the bytes of their tokens."""
 
     def __init__(self, description: bytes, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.a, self.b = Codec.of_description(description.decode()), SentencePieceProcessor(model_proto=model)
-        self.a_bytes = pa.array(self.a.tokens, pa.binary())
-        self.b_bytes = pa.array([bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                                 for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))], pa.binary())
+        self.a, self.b = Codec.of_description(description.decode()), Pieces(model)
+        self.a_bytes, self.b_bytes = pa.array(self.a.tokens, pa.binary()), pa.array(self.b.tokens, pa.binary())
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Token ids of each text, led by a space, in both vocabularies."""
-        a = [self.a.packed(" " + text) for text in texts]
-        b = self.b.encode(texts, num_threads=1)
-        return (_lists(np.frombuffer(b"".join(a), np.int32), [len(ids) // 4 for ids in a]),
-                _lists(np.fromiter(chain.from_iterable(b), np.int32), list(map(len, b))))
+        packed = [self.a.packed(" " + text) for text in texts], [self.b.packed(text) for text in texts]
+        a, b = (_lists(np.frombuffer(b"".join(ids), np.int32), [len(one) // 4 for one in ids]) for ids in packed)
+        return a, b
 
 
 _WORKER: dict[str, Vocabularies] = {}
@@ -70,7 +98,9 @@ def _vocabularies(shared) -> Vocabularies:
 
 
 def _lists(values, sizes) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
+    ends = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, out=ends[1:])
+    return pa.ListArray.from_arrays(pa.array(ends), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def _spelt(ids: pa.ListArray, tokens: pa.Array, texts: list[bytes]) -> np.ndarray:
