@@ -40,6 +40,9 @@ _JSON_SPACE = " \t\n\r"
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMBER_KINDS = ("BIGINT", "DOUBLE")
+#: The strings and brackets of a JSON text, in order; a key comes with its value if that is a number.
+_JSON_MARKS = r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*:\s*-?[0-9][0-9.eE+-]*)?|[{}\[\]]'''
+_KEY_AND_NUMBER = r'''^(".*")\s*:\s*(-?[0-9][0-9.eE+-]*)$'''
 
 
 def decode_payload(col: str | Column = "value") -> Column:
@@ -54,24 +57,48 @@ def looks_like_object(text: Column) -> Column:
     return core.startswith("{") & core.endswith("}")
 
 
-def is_one_object(text: Column) -> Column:
-    """True when the whole text is one standard JSON object.
+def with_parsed_object(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_json``: a variant whose first element is the text, if all of that is one standard JSON object; else null.
 
-    Spark's parsers stop after the first value and ignore what follows, so the
-    text must also parse as the only element of an array and as a key's value.
-    An object that repeats a key is not valid here.
+    Spark's parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first of two elements, and it counts only if the second,
+    its own hash, is found right behind it.  An object that repeats a key is not
+    valid here.  The parse runs inside a generator, so later filters on its fields
+    are not pushed below it as further parses.
     """
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    value = F.try_parse_json(F.concat(F.lit('{"w":'), text, F.lit("}")))
-    return (looks_like_object(text) & element.isNotNull() & value.isNotNull()
-            & F.try_variant_get(element, "$[1]", "variant").isNull())
+    text = F.col(text_col)
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    out = df.select(*df.columns, F.inline(F.array(F.struct(F.when(looks_like_object(text), both)))).alias("_json"))
+    whole = F.try_variant_get(F.col("_json"), "$[1]", "bigint") == mark
+    return out.select(*df.columns, F.when(whole, F.col("_json")).alias("_json"))
+
+
+def json_field(key: str) -> Column:
+    """A key's value in the ``_json`` of ``with_parsed_object``, as a variant."""
+    return F.try_variant_get(F.col("_json"), f"$[0].{key}", "variant")
 
 
-def with_literal(text: Column, key: str, value: Column) -> Column:
-    """An id as written: for a number, its digits in the payload (``1.50``), not the parser's form (``1.5``)."""
-    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9]"), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+def is_number(kind: Column) -> Column:
+    """Whether a variant's schema is that of a JSON number."""
+    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+
+
+def number_as_written(text: Column, key: str) -> Column:
+    """The digits of a JSON object's number (``1.50``, where the parser gives ``1.5``); null if the key holds no number.
+
+    Only the object's own keys count, not those of nested objects or what
+    looks like a key inside a string; a key may be written with escapes.
+    """
+    def step(seen: Column, mark: Column) -> Column:
+        name = F.try_variant_get(F.try_parse_json(F.regexp_extract(mark, _KEY_AND_NUMBER, 1)), "$", "string")
+        own = (seen["depth"] == 1) & ~mark.endswith('"') & (name == key)
+        change = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        return F.struct((seen["depth"] + change).alias("depth"),
+                        F.when(own, F.regexp_extract(mark, _KEY_AND_NUMBER, 2)).otherwise(seen["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_MARKS), F.lit(0)), start, step)["found"]
 
 
 # Variant used by the join job: the review time is read as JSON text and
@@ -98,10 +125,11 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
     nulls = F.struct(F.lit(None).cast("string").alias("reviewerID"), F.lit(None).cast("string").alias("asin"),
                      F.lit(None).cast(time_type).alias("unixReviewTime"),
                      F.lit(None).cast("double").alias("overall"))
-    parsed = F.coalesce(F.when(is_one_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
-    # The parse runs inside a generator, so later filters on its fields are
-    # not pushed below it as copies of the parse: each payload is parsed once.
-    out = df.select(*df.columns, F.inline(F.array(parsed)).alias("reviewerID", "_asin", "unixReviewTime", "overall"))
+    tmp = with_parsed_object(df, text_col)
+    fields = F.coalesce(F.when(F.col("_json").isNotNull(), F.from_json(text, schema, STRICT_JSON_OPTIONS)), nulls)
+    numeric = [F.coalesce(is_number(F.schema_of_variant(json_field(key))), F.lit(False)) for key in ("reviewerID", "asin")]
+    out = tmp.select(*df.columns, *[n.alias(f"_n{i}") for i, n in enumerate(numeric)],
+                     F.inline(F.array(fields)).alias("reviewerID", "_asin", "unixReviewTime", "overall"))
     if time_as_text:
         raw = F.col("unixReviewTime")
         seconds = F.when(raw.rlike(_SIGNED_INT), raw.try_cast("bigint"))
@@ -109,8 +137,8 @@ def with_permissive_review(df: DataFrame, text_col: str = "text",
         seconds = F.col("unixReviewTime").cast("bigint")
     out = out.select(
         *df.columns,
-        with_literal(text, "reviewerID", F.col("reviewerID")).alias("reviewer_id"),
-        with_literal(text, "asin", F.col("_asin")).alias("asin"),
+        F.when(F.col("_n0"), number_as_written(text, "reviewerID")).otherwise(F.col("reviewerID")).alias("reviewer_id"),
+        F.when(F.col("_n1"), number_as_written(text, "asin")).otherwise(F.col("_asin")).alias("asin"),
         seconds.alias("review_time_s"),
         F.col("overall").alias("rating"),
     )
@@ -130,18 +158,14 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
     values; rejected rows get null values and the first failing test.
     """
     text = F.col(text_col)
-    tmp = df.withColumn("_v", F.when(is_one_object(text), F.try_parse_json(text)))
-    for key in REVIEW_KEYS:
-        tmp = tmp.withColumn(f"_x_{key}", F.try_variant_get(F.col("_v"), f"$.{key}", "variant"))
+    tmp = with_parsed_object(df, text_col)
+    tmp = tmp.select("*", *[json_field(key).alias(f"_x_{key}") for key in REVIEW_KEYS])
     tmp = tmp.select("*", *[F.schema_of_variant(F.col(f"_x_{k}")).alias(f"_k_{k}") for k in REVIEW_KEYS])
 
-    def is_number(kind: Column) -> Column:
-        return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-
     def id_value(key: str) -> Column:
         kind = F.col(f"_k_{key}")
         value = F.try_variant_get(F.col(f"_x_{key}"), "$", "string")
-        return F.when(kind == "STRING", value).when(is_number(kind), with_literal(text, key, value))
+        return F.when(kind == "STRING", value).when(is_number(kind), number_as_written(text, key))
 
     t_kind = F.col("_k_unixReviewTime")
     t_x = F.col("_x_unixReviewTime")
@@ -166,7 +190,7 @@ def with_strict_review(df: DataFrame, text_col: str = "text") -> DataFrame:
                  & F.col("_time").isNotNull() & F.col("_rating").isNotNull())
     too_short = F.coalesce(F.char_length(text), F.lit(0)) <= MIN_PAYLOAD_CHARS
     reason = (F.when(too_short, F.lit("too_short"))
-              .when(F.col("_v").isNull(), F.lit("malformed"))
+              .when(F.col("_json").isNull(), F.lit("malformed"))
               .when(~all_present, F.lit("missing_field"))
               .when(~all_valid, F.lit("bad_value")))
     ok = ~too_short & all_valid
