@@ -16,7 +16,7 @@ import os
 
 from rillet.plans import joins, metrics, publish, reviews, topics
 from rillet.session import build_session, checkpoint_root
-from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, committed_positions, start_map
+from rillet.sources.topics import DEFAULT_PARTITIONS, LEFT_TOPIC, RIGHT_TOPIC, committed_positions, start_map
 from rillet.streaming import count_trigger, jobs
 
 #: Stream jobs that read ``--right-topic`` as well.
@@ -89,12 +89,12 @@ def _stream(args) -> None:
         q = count_trigger.running_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                              clock=args.clock or "record_time", size=args.size, slide=args.slide,
                                              every=args.every or 100, max_per_trigger=args.max_per_trigger,
-                                             delay=args.watermark or "5 minutes", **common)
+                                             delay=args.watermark or "5 minutes", partitions=args.partitions, **common)
     elif args.job == "review-pairs":
         q = count_trigger.review_pairs_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
                                               size=args.size, slide=args.slide, every=args.every or 10,
                                               first_firing_only=args.first_firing_only,
-                                              delay=args.watermark or "5 minutes",
+                                              delay=args.watermark or "5 minutes", partitions=args.partitions,
                                               max_per_trigger=args.max_per_trigger, **common)
     else:
         raise SystemExit(f"unknown job {args.job}")
@@ -135,7 +135,7 @@ def main(argv=None) -> None:
     s.add_argument("--start", help="earliest, latest, time:<timestamp> or a JSON map of offsets")
     s.add_argument("--group", help="consumer group whose committed offsets a first start begins at")
     s.add_argument("--commits", help="table of committed offsets")
-    s.add_argument("--partitions", type=int, default=publish.DEFAULT_PARTITIONS, help="partitions of each topic")
+    s.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions of each topic")
     s.add_argument("--size", default="8 seconds")
     s.add_argument("--slide", default="4 seconds")
     s.add_argument("--clock", choices=["record_time", "review_time"])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Export file names: <engine>-exp<NNN>_<W>TM_<family>.csv
 RUN_FILE_PATTERN = r"^([^/]+)-exp([0-9]+)_([0-9]+)TM_(.+)\.csv$"
+# Progress logs of a run's stream jobs: <engine>-exp<NNN>_<W>TM_progress.json
+PROGRESS_FILE_PATTERN = r"^([^/]+)-exp([0-9]+)_([0-9]+)TM_(progress)\.json$"
 RUN_COLUMNS = ("engine", "experiment", "workers")
 
 MEMORY_FAMILY = "Memory_used_cached"
@@ -58,14 +60,14 @@ DEFAULT_CAPACITY_KB = 10_500_000.0
 SMALL_MACHINE_CAPACITY_KB = {"spark": 1_024_000.0, "flink": 512_000.0}
 
 
-def run_columns(file_col: str = "file_name") -> list[Column]:
+def run_columns(file_col: str = "file_name", pattern: str = RUN_FILE_PATTERN) -> list[Column]:
     """engine, experiment, workers and family taken from an export file name."""
     f = F.col(file_col)
     return [
-        F.regexp_extract(f, RUN_FILE_PATTERN, 1).alias("engine"),
-        F.regexp_extract(f, RUN_FILE_PATTERN, 2).try_cast("int").alias("experiment"),
-        F.regexp_extract(f, RUN_FILE_PATTERN, 3).try_cast("int").alias("workers"),
-        F.regexp_extract(f, RUN_FILE_PATTERN, 4).alias("family"),
+        F.regexp_extract(f, pattern, 1).alias("engine"),
+        F.regexp_extract(f, pattern, 2).try_cast("int").alias("experiment"),
+        F.regexp_extract(f, pattern, 3).try_cast("int").alias("workers"),
+        F.regexp_extract(f, pattern, 4).alias("family"),
     ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.metrics import (
-    DEFAULT_CAPACITY_KB, JVM_FAMILY, MEMORY_FAMILY, METRICS, RUN_COLUMNS,
+    DEFAULT_CAPACITY_KB, JVM_FAMILY, MEMORY_FAMILY, METRICS, PROGRESS_FILE_PATTERN, RUN_COLUMNS,
     SMALL_MACHINE_CAPACITY_KB, metric_of_series, parse_metric_time, published_metrics,
     percent_of_capacity, run_columns, time_format_name, usable_value,
 )
@@ -129,8 +129,8 @@ def metric_rollup(samples: DataFrame, step: str = "1 minute") -> DataFrame:
                       "samples", "mean_kb")
 
 
-def memory_profile_aligned(samples: DataFrame, minutes: int = 31) -> DataFrame:
-    """Curves of runs with different sample steps, lined up by elapsed minute.
+def minute_curves(samples: DataFrame) -> DataFrame:
+    """One value per run, metric and elapsed minute, so that runs with different sample steps compare.
 
     Each series is first rolled up to minutes, then averaged over series per
     run, metric and minute; minute 0 is the run's earliest minute over all
@@ -142,15 +142,59 @@ def memory_profile_aligned(samples: DataFrame, minutes: int = 31) -> DataFrame:
                   .agg(F.avg("value").alias("v")))
     per_metric = per_series.groupBy(*RUN, "metric", "minute_start").agg(F.avg("v").alias("v"))
     run_start = Window.partitionBy(*RUN)
-    df = per_metric.withColumn(
+    return per_metric.withColumn(
         "minute",
         ((F.unix_seconds("minute_start") - F.min(F.unix_seconds("minute_start")).over(run_start))
          / 60).cast("int"))
-    df = df.filter(F.col("minute") < minutes)
+
+
+def memory_profile_aligned(samples: DataFrame, minutes: int = 31) -> DataFrame:
+    """The four curves of each run side by side for its first minutes."""
+    df = minute_curves(samples).filter(F.col("minute") < minutes)
     return df.groupBy(*RUN, "minute").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("v"))).alias(m) for m in METRICS])
 
 
+def engine_comparison(samples: DataFrame, engines: tuple[str, str] = ("spark", "flink")) -> DataFrame:
+    """Two engines' memory for equal experiments and worker counts, over the minutes for which both have a value."""
+    one, other = engines
+    both = minute_curves(samples).filter(F.col("engine").isin(one, other)).groupBy("experiment", "workers", "metric", "minute").agg(
+        *[F.max(F.when(F.col("engine") == e, F.col("v"))).alias(e) for e in engines])
+    out = both.filter(F.col(one).isNotNull() & F.col(other).isNotNull()).groupBy("experiment", "workers", "metric").agg(
+        F.count(F.lit(1)).alias("minutes"), *[F.avg(e).alias(f"{e}_avg_kb") for e in engines],
+        *[F.max(e).alias(f"{e}_peak_kb") for e in engines])
+    return out.withColumn(f"{other}_to_{one}", F.try_divide(f"{other}_avg_kb", f"{one}_avg_kb"))
+
+
+def batch_events(progress: DataFrame) -> DataFrame:
+    """One event per run, query and micro-batch: the latest, since idle triggers, reruns and shipped copies repeat batches."""
+    events = progress.select(*run_columns("file_name", PROGRESS_FILE_PATTERN)[:3], "query_id", "batch_id",
+                             "event_time", "query_name", "num_input_rows", "state_operators")
+    return events.groupBy(*RUN, "query_id", "batch_id").agg(F.max_by(
+        F.struct("query_name", "event_time", "num_input_rows", "state_operators"), "event_time").alias("e")).select(
+        *RUN, "query_id", "batch_id", "e.*")
+
+
+def _state_total(name: str) -> F.Column:
+    """The sum of a figure over all stateful operators: 0 without any, null if one lacks it."""
+    return F.aggregate(F.coalesce(F.col("state_operators"), F.array()), F.lit(0).cast("bigint"), lambda total, op: total + op[name])
+
+
+def state_sizes(progress: DataFrame, means: DataFrame) -> DataFrame:
+    """State rows and bytes of each stream job and batch, beside the cluster's latest used memory at that time.
+
+    The latest reading is carried forward along each run's own time line, which
+    holds one run's readings and batches.
+    """
+    events = batch_events(progress).select(
+        *RUN, "query_id", "batch_id", "query_name", "event_time", "num_input_rows",
+        _state_total("num_rows_total").alias("state_rows"), _state_total("memory_used_bytes").alias("state_bytes"))
+    used = means.filter(F.col("metric") == "used").select(*RUN, F.col("ts").alias("event_time"), F.col("mean_kb").alias("_kb"))
+    line = events.withColumn("_event", F.lit(1)).unionByName(used.withColumn("_event", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*RUN).orderBy("event_time", "_event").rowsBetween(Window.unboundedPreceding, 0)
+    return line.withColumn("used_kb", F.last("_kb", ignorenulls=True).over(so_far)).filter(F.col("_event") == 1).drop("_event", "_kb")
+
+
 def run_catalog(samples: DataFrame) -> DataFrame:
     """One row per run: files present, host count, time range and sample step."""
     df = with_run(samples).withColumn("t", parse_metric_time("ts"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.running import DEFAULT_LEVELS, prior_max
+from rillet.sources.topics import offsets_at
 
 RECORD_ORDER = ["record_time", "partition", "offset"]
 
@@ -217,3 +218,32 @@ def late_rows(reviews: DataFrame, delay_seconds: int = 300, levels: tuple[int, .
         F.count(F.lit(1)).alias("timed_rows"),
         F.count_if(is_late).alias("late_rows"),
         F.max(F.when(is_late, lateness)).cast("bigint").alias("max_lateness_s"))
+
+
+def one_sided(messages: DataFrame, topics: tuple[str, str]) -> DataFrame:
+    """Payloads held by exactly one of two topics: its first record there, the number of copies and the payload.
+
+    Payloads are compared by SHA-256 digest, so only digests are shuffled; the few
+    payloads that are reported are looked up by record afterwards.
+    """
+    msgs = messages.filter(F.col("topic").isin(*topics) & (F.octet_length("value") > 0))
+    records = msgs.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
+                          F.unhex(F.sha2("value", 256)).alias("digest")).distinct()
+    first = F.min(F.struct(*RECORD_ORDER)).alias("f")
+    alone = (records.groupBy("digest").agg(F.min("topic").alias("topic"), F.max("topic").alias("_other"),
+                                           F.count(F.lit(1)).alias("copies"), first)
+             .filter(F.col("topic") == F.col("_other")).select("topic", "f.*", "copies"))
+    values = msgs.select("topic", "partition", "offset", "value").join(alone, ["topic", "partition", "offset"])
+    return values.distinct().select("topic", "partition", "offset", "record_time", "copies", "value")
+
+
+def records_from(messages: DataFrame, start: F.Column) -> DataFrame:
+    """Records at or after the first offset of their partition published at ``start`` or later.
+
+    Record times do not strictly rise with offsets: records behind that offset
+    count whatever their own time.  The positions, one row per topic partition,
+    are broadcast.
+    """
+    first = offsets_at(messages.select("topic", "partition", "offset", "timestamp"), start).filter(F.col("start_offset").isNotNull())
+    df = messages.join(F.broadcast(first.drop("end_offset")), ["topic", "partition"]).filter(F.col("offset") >= F.col("start_offset"))
+    return df.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value").distinct()

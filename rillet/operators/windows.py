@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.running import DEFAULT_LEVELS, prior_max
@@ -83,3 +83,46 @@ def merge_avgs(partials: DataFrame, keys: list[str]) -> DataFrame:
 def truncated_avg(col: str) -> F.Column:
     """Mean of the values each rounded down to a whole number (an integer running sum's mean)."""
     return F.avg(F.floor(F.col(col)))
+
+
+def avg_changes(df: DataFrame, key: str, time_col: str, size: str, slide: str, arrival: str, batch: str,
+                value: str = "rating", out: str = "avg_rating") -> DataFrame:
+    """What an update-mode run of ``sliding_avg`` emits when it reads one batch per ``batch`` of arrival time.
+
+    Each batch is reduced to counts and sums per group before they are added up
+    over the batches, so no group is sorted row by row.
+    """
+    w = F.window(F.col(time_col), size, slide)
+    partial = (df.filter(F.col(time_col).isNotNull())
+               .withColumn("batch_start", F.window(arrival, batch).start)
+               .groupBy("batch_start", w.alias("window"), F.col(key))
+               .agg(F.count(value).alias("_n"), F.sum(value).alias("_sum")))
+    so_far = Window.partitionBy("window", key).orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
+    return partial.select("batch_start", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key,
+                          F.try_divide(F.sum("_sum").over(so_far), F.sum("_n").over(so_far)).alias(out))
+
+
+def bursts(df: DataFrame, key: str, seconds: str, gap: int, products: str = "asin", value: str = "rating") -> DataFrame:
+    """Split each key's rows into bursts: a row at most ``gap`` seconds after the one before it continues its burst.
+
+    Rows are first joined up within each hour, then one row per hour and burst
+    over the hours, so a key with a large share of all rows is spread over tasks.
+    """
+    def starts(over: Window, begin: str, end: str) -> F.Column:
+        """The start of the burst that a row belongs to."""
+        before = F.lag(end).over(over)
+        joined = F.coalesce(F.try_subtract(F.col(begin), before) <= gap, F.lit(False))
+        return F.when(~joined, F.col(begin))
+
+    hour = F.floor(F.col(seconds) / 3600).alias("_hour")
+    rows = df.select(key, F.col(seconds).alias("_t"), hour, products, value)
+    inside = Window.partitionBy(key, "_hour").orderBy("_t")
+    rows = rows.withColumn("_new", starts(inside, "_t", "_t"))
+    rows = rows.withColumn("_part", F.max("_new").over(inside)).drop("_new")
+    parts = rows.groupBy(key, "_hour", "_part").agg(F.max("_t").alias("_end"))
+    across = Window.partitionBy(key).orderBy("_part")
+    parts = parts.withColumn("_new", starts(across, "_part", "_end"))
+    parts = parts.select(key, "_hour", "_part", F.max("_new").over(across).alias("first_time_s"))
+    return rows.join(parts, [key, "_hour", "_part"]).groupBy(key, "first_time_s").agg(
+        F.max("_t").alias("last_time_s"), F.count(F.lit(1)).alias("reviews"), F.count_distinct(products).alias("products"),
+        F.avg(value).alias("avg_rating"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import metrics as M
 from rillet.sources.metric_files import read_metric_csvs, read_metric_samples
+from rillet.sources.tables import read_table
 from rillet.sinks.files import write_mean_csvs
 
 
@@ -89,6 +90,16 @@ def small_machine_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return M.small_machine_profile(M.memory_means(_samples(spark, folder)))
 
 
+def engine_memory_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Memory of Spark and Flink for the same experiment and worker count, over the minutes both ran."""
+    return M.engine_comparison(_samples(spark, folder))
+
+
+def stream_state_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator state per stream job and micro-batch, beside the cluster's used memory at that time."""
+    return M.state_sizes(read_table(spark, folder, "stream_progress"), M.memory_means(_samples(spark, folder)))
+
+
 def memory_means_from_csv(spark: SparkSession, csv_folder: str, out_dir: str) -> DataFrame:
     """Batch job: read a folder of headerless CSV exports and write one mean CSV per run and metric.
 

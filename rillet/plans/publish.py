@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.sources.tables import read_table
-from rillet.sources.topics import REVIEW_TOPICS
-
-DEFAULT_PARTITIONS = 24
+from rillet.sources.topics import DEFAULT_PARTITIONS, REVIEW_TOPICS
 
 
 def plan_publication(lines: DataFrame, topics=REVIEW_TOPICS, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:

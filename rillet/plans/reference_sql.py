@@ -2,7 +2,7 @@
 
 Each constant is a standalone query over views named after the tables
 (``metric_samples``, ``review_messages``, ``consumer_commits``,
-``review_lines``).  The test suite runs them in DuckDB and compares the
+``review_lines``, ``stream_progress``).  The test suite runs them in DuckDB and compares the
 results with the Spark queries of the same name.  Record times are taken in
 UTC explicitly, so the DuckDB session's zone does not matter.
 """
@@ -585,6 +585,90 @@ m AS (SELECT date_trunc('minute', first_seen) AS minute_start, count(*) AS new_g
 SELECT minute_start, new_groups, sum(new_groups) OVER (ORDER BY minute_start)::BIGINT AS state_rows FROM m"""
 
 # Query name -> reference SQL.
+_CURRENT = f"""{_ACCEPTED},
+cur AS (
+  SELECT * FROM acc WHERE topic = 'reviews-in-1'
+  QUALIFY row_number() OVER (PARTITION BY reviewer_id, asin
+            ORDER BY review_time_s DESC, record_time DESC, "partition" DESC, "offset" DESC) = 1)"""
+
+CURRENT_REVIEWS = f"""WITH {_CURRENT}
+SELECT reviewer_id, asin, review_time_s, rating, record_time, "partition", "offset" FROM cur"""
+
+REVIEWER_BURSTS = f"""WITH {_ACCEPTED},
+marked AS (
+  SELECT *, coalesce(review_time_s - lag(review_time_s) OVER o > 300, TRUE)::INTEGER AS new
+  FROM acc WHERE topic = 'reviews-in-1'
+  WINDOW o AS (PARTITION BY reviewer_id ORDER BY review_time_s, "partition", "offset")),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY reviewer_id ORDER BY review_time_s, "partition", "offset"
+                           ROWS UNBOUNDED PRECEDING) AS burst
+  FROM marked)
+SELECT reviewer_id, min(review_time_s) AS first_time_s, max(review_time_s) AS last_time_s, count(*) AS reviews,
+       count(DISTINCT asin) AS products, avg(rating) AS avg_rating
+FROM numbered GROUP BY reviewer_id, burst"""
+
+REVIEWER_AVG_UPDATE_CHANGES = f"""WITH {_RECORDS},
+w AS (
+  SELECT reviewer_id, rating, time_bucket(INTERVAL 1 DAY, record_time) AS b,
+         make_timestamp(((floor(review_time_s / 4) - i) * 4 * 1000000)::BIGINT) AS ws
+  FROM perm, unnest(range(2)) AS u(i) WHERE topic = 'reviews-in-1' AND review_time_s IS NOT NULL),
+touched AS (SELECT DISTINCT b, ws, reviewer_id FROM w)
+SELECT t.b AS batch_start, t.ws AS window_start, t.ws + INTERVAL 8 SECOND AS window_end, t.reviewer_id,
+       avg(w.rating) AS avg_rating
+FROM touched t JOIN w ON w.ws = t.ws AND w.reviewer_id IS NOT DISTINCT FROM t.reviewer_id AND w.b <= t.b
+GROUP BY ALL"""
+
+TOPIC_RECONCILIATION = f"""WITH {_RECORDS},
+full_ AS (SELECT * FROM rec WHERE octet_length(value) > 0 AND topic IN ('reviews-in-1', 'reviews-in-2'))
+SELECT topic, "partition", "offset", record_time,
+       (SELECT count(*) FROM full_ c WHERE c.value = f.value) AS copies, value
+FROM full_ f
+WHERE NOT EXISTS (SELECT 1 FROM full_ o WHERE o.value = f.value AND o.topic <> f.topic)
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY record_time, "partition", "offset") = 1"""
+
+TOPIC_FROM_TIME = f"""WITH {_RECORDS},
+s AS (
+  SELECT topic, "partition", min("offset") AS first_offset
+  FROM rec WHERE record_time >= TIMESTAMP '2026-02-15 00:00:00' GROUP BY ALL)
+SELECT topic, "partition", "offset", record_time, value
+FROM rec JOIN s USING (topic, "partition") WHERE "offset" >= first_offset"""
+
+ENGINE_MEMORY_COMPARISON = f"""WITH {_METRIC_ROWS},
+per_series AS (
+  SELECT engine, experiment, workers, metric, file_name, series, time_bucket(INTERVAL 1 MINUTE, ts) AS m, avg(value) AS v
+  FROM kept GROUP BY ALL),
+curves AS (
+  SELECT engine, experiment, workers, metric, v,
+         epoch(m) - min(epoch(m)) OVER (PARTITION BY engine, experiment, workers) AS second
+  FROM (SELECT engine, experiment, workers, metric, m, avg(v) AS v FROM per_series GROUP BY ALL))
+SELECT experiment, workers, metric, count(*) AS minutes, avg(s.v) AS spark_avg_kb, avg(f.v) AS flink_avg_kb,
+       max(s.v) AS spark_peak_kb, max(f.v) AS flink_peak_kb,
+       CASE WHEN avg(s.v) <> 0 THEN avg(f.v) / avg(s.v) END AS flink_to_spark
+FROM (FROM curves WHERE engine = 'spark') s JOIN (FROM curves WHERE engine = 'flink') f
+  USING (experiment, workers, metric, second)
+GROUP BY experiment, workers, metric"""
+
+_PROGRESS_RE = r"^([^/]+)-exp([0-9]+)_([0-9]+)TM_progress\.json$"
+
+STREAM_STATE_SIZE = f"""WITH {_METRIC_ROWS},
+e AS (
+  SELECT DISTINCT ON (file_name, query_id, batch_id)
+         regexp_extract(file_name, '{_PROGRESS_RE}', 1) AS engine,
+         regexp_extract(file_name, '{_PROGRESS_RE}', 2)::INTEGER AS experiment,
+         regexp_extract(file_name, '{_PROGRESS_RE}', 3)::INTEGER AS workers,
+         query_id, batch_id, query_name, timezone('UTC', event_time) AS event_time, num_input_rows,
+         coalesce(state_operators, []) AS ops
+  FROM stream_progress ORDER BY file_name, query_id, batch_id, event_time DESC)
+SELECT engine, experiment, workers, query_id, batch_id, query_name, event_time, num_input_rows,
+       CASE WHEN len(ops) = 0 THEN 0 WHEN len(list_filter(ops, lambda o: o.num_rows_total IS NULL)) = 0
+         THEN list_sum(list_transform(ops, lambda o: o.num_rows_total)) END::BIGINT AS state_rows,
+       CASE WHEN len(ops) = 0 THEN 0 WHEN len(list_filter(ops, lambda o: o.memory_used_bytes IS NULL)) = 0
+         THEN list_sum(list_transform(ops, lambda o: o.memory_used_bytes)) END::BIGINT AS state_bytes,
+       (SELECT max_by(mean_kb, m.ts) FROM means m WHERE m.engine = e.engine AND m.experiment = e.experiment
+          AND m.workers = e.workers AND m.metric = 'used' AND m.ts <= e.event_time) AS used_kb
+FROM e"""
+
+
 REFERENCE_SQL = {
     "memory_means": MEMORY_MEANS,
     "memory_profile": MEMORY_PROFILE,
@@ -633,4 +717,11 @@ REFERENCE_SQL = {
     "product_avg_after_join": PRODUCT_AVG_AFTER_JOIN,
     "small_machine_rerun": SMALL_MACHINE_RERUN,
     "keyed_state_growth": KEYED_STATE_GROWTH,
+    "current_reviews": CURRENT_REVIEWS,
+    "reviewer_bursts": REVIEWER_BURSTS,
+    "reviewer_avg_update_changes": REVIEWER_AVG_UPDATE_CHANGES,
+    "topic_reconciliation": TOPIC_RECONCILIATION,
+    "topic_from_time": TOPIC_FROM_TIME,
+    "engine_memory_comparison": ENGINE_MEMORY_COMPARISON,
+    "stream_state_size": STREAM_STATE_SIZE,
 }

@@ -190,3 +190,30 @@ def keyed_state_growth(spark: SparkSession, folder: str) -> DataFrame:
     running = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
     return per_minute.select("minute_start", "new_groups",
                              F.sum("new_groups").over(running).alias("state_rows"))
+
+
+#: A review's versions in ascending order: the last one is current.
+VERSION = ["review_time_s", "record_time", "partition", "offset"]
+
+
+def newest_versions(reviews: DataFrame) -> DataFrame:
+    """The current version of each reviewer's review of a product: the latest review time, then the latest arrival."""
+    return reviews.groupBy("reviewer_id", "asin").agg(
+        F.max(F.struct(*VERSION, "rating")).alias("v")).select(
+        "reviewer_id", "asin", "v.review_time_s", "v.rating", "v.record_time", "v.partition", "v.offset")
+
+
+def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer and product, only the latest review; late arrivals never replace a newer one."""
+    return newest_versions(accepted_reviews(spark, folder, (LEFT_TOPIC,)))
+
+
+def reviewer_bursts(spark: SparkSession, folder: str, gap: int = 300) -> DataFrame:
+    """Each reviewer's bursts of reviews, at most ``gap`` seconds apart: to find bots and the load of one key."""
+    return windows.bursts(accepted_reviews(spark, folder, (LEFT_TOPIC,)), "reviewer_id", "review_time_s", gap)
+
+
+def reviewer_avg_update_changes(spark: SparkSession, folder: str, batch: str = "1 day") -> DataFrame:
+    """The rows that an update-mode run of ``reviewer_avg_short`` emits after each batch of record time."""
+    return windows.avg_changes(_review_time_rows(spark, folder), "reviewer_id", "review_time",
+                               "8 seconds", "4 seconds", "record_time", batch)

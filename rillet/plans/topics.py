@@ -9,7 +9,7 @@ from rillet.functions.reviews import seconds_to_timestamp
 from rillet.operators import topics as T
 from rillet.plans.reviews import permissive_reviews
 from rillet.sources.tables import read_table
-from rillet.sources.topics import read_messages
+from rillet.sources.topics import REVIEW_TOPICS, read_messages
 
 DEFAULT_GROUP = "reviewer-avg-short"
 
@@ -85,3 +85,13 @@ def hourly_distinct_reviewers_approx(spark: SparkSession, folder: str) -> DataFr
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic, rows a 5-minute watermark on review time would call late, and by how much."""
     return T.late_rows(permissive_reviews(spark, folder))
+
+
+def topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payload that reached only one of the two review topics, and where it landed."""
+    return T.one_sided(read_messages(spark, folder), REVIEW_TOPICS)
+
+
+def topic_from_time(spark: SparkSession, folder: str, start_ms: int = 1_771_113_600_000) -> DataFrame:
+    """The records read when both topics are started at a moment (by default 2026-02-15 00:00 UTC)."""
+    return T.records_from(read_messages(spark, folder, REVIEW_TOPICS), F.timestamp_millis(F.lit(start_ms)))

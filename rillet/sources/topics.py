@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.sources.tables import read_table
@@ -24,6 +24,9 @@ LEFT_TOPIC = "reviews-in-1"
 RIGHT_TOPIC = "reviews-in-2"
 REVIEW_TOPICS = (LEFT_TOPIC, RIGHT_TOPIC)
 
+#: Partitions of each topic.
+DEFAULT_PARTITIONS = 24
+
 RECORD_ID = ("topic", "partition", "offset")
 
 #: Start positions that name a time begin with this.
@@ -84,8 +87,9 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
     connector on the classpath) or a folder of Parquet files with the
     envelope layout, which stands in for the topics.  ``starting_offsets``
     is the Kafka ``startingOffsets`` value (``earliest``, ``latest`` or a JSON
-    map of partition offsets), or ``time:<timestamp>`` for the first records
-    published then or later; for a file source both are applied as filters.
+    map of partition offsets), or ``time:<timestamp>`` to start each partition at
+    its first record published then or later; a file source looks that up first
+    and then drops the records before it.
     """
     options = dict(options or {})
     if source.startswith("kafka:"):
@@ -95,23 +99,48 @@ def message_stream(spark: SparkSession, source: str, topics: tuple[str, ...],
         for k, v in {**kafka, **options}.items():
             reader = reader.option(k, v)
         return reader.load()
-    # The stand-in has no data-loss check: Spark's file stream source reads a
-    # listed file that was deleted before it was read as empty.
+    # Spark's file source reads a listed file that was deleted before it was read
+    # as empty; ``rillet.streaming.data_loss`` checks for that.
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
     df = reader.load(source).filter(F.col("topic").isin(*topics))
+    if starts_at_time(starting_offsets):
+        starting_offsets = positions_at(spark, source, topics, starting_offsets)
     if isinstance(starting_offsets, dict):
         df = from_positions(df, starting_offsets)
-    elif starting_offsets and starting_offsets.startswith(AT_TIME):
-        df = df.filter(F.col("timestamp") >= _start_time(starting_offsets))
     elif starting_offsets == "latest":
         raise ValueError("a file source replays its files; start it at 'earliest' or at offsets")
     return df
 
 
+def offsets_at(messages: DataFrame, start: Column) -> DataFrame:
+    """Per topic partition, the smallest offset whose record time is at or after ``start``; null if there is none."""
+    return messages.groupBy("topic", "partition").agg(
+        F.min(F.when(F.col("timestamp") >= start, F.col("offset"))).alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
+
+
+def starts_at_time(position: str | dict | None) -> bool:
+    """Whether a start position names a time."""
+    return isinstance(position, str) and position.startswith(AT_TIME)
+
+
+def positions_at(spark: SparkSession, folder: str, topics: tuple[str, ...], position: str) -> dict:
+    """Where each partition of a file source starts for a ``time:<timestamp>`` position.
+
+    A partition with no record since then starts at its end, as with Kafka.  The
+    map has one entry per topic partition.
+    """
+    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(folder).filter(F.col("topic").isin(*topics))
+    out: dict = {}
+    for row in offsets_at(records, F.lit(_start_time(position))).collect():
+        start = row["end_offset"] if row["start_offset"] is None else row["start_offset"]
+        out.setdefault(row["topic"], {})[str(row["partition"])] = start
+    return out
+
+
 def _start_time(position: str) -> dt.datetime:
     """The time of a ``time:<timestamp>`` position; UTC unless it names a zone."""
     when = dt.datetime.fromisoformat(position[len(AT_TIME):])

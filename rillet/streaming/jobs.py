@@ -12,6 +12,7 @@ batch overwrites, so every batch lands exactly once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +23,34 @@ from rillet.functions.reviews import (
 )
 from rillet.operators.windows import sliding_avg
 from rillet.session import use_utc
-from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, message_stream
+from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, message_stream, positions_at, starts_at_time
+from rillet.streaming.data_loss import unread_file_check
+from rillet.streaming.state_files import read_json, write_json
 
 
-def _records(spark: SparkSession, source: str, topics: tuple[str, ...], starting_offsets,
+def _records(spark: SparkSession, source: str, topics: tuple[str, ...], starting_offsets, checkpoint: str,
              fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
-             dedupe_delay: str | None = None) -> DataFrame:
+             dedupe_delay: str | None = None, copies: bool = False) -> DataFrame:
     """Streaming topic records decoded to text, each record id once.
 
     A Kafka topic delivers each (partition, offset) once, so nothing is kept.
     A file stand-in may hold replayed copies; they are dropped by a streaming
     de-duplication, whose state ``dedupe_delay`` bounds by a record-time
-    watermark instead of keeping every id.
+    watermark instead of keeping every id.  A job that removes copies itself takes
+    them with ``copies``.  Where a start time falls in a file stand-in is looked up
+    once and kept beside the checkpoint, so a restart does not move it.
     """
     use_utc(spark)
+    if starts_at_time(starting_offsets) and not source.startswith("kafka:"):
+        kept = f"{checkpoint}/start-{'-'.join(topics)}"
+        positions = read_json(spark, kept)
+        if positions is None:
+            positions = positions_at(spark, source, topics, starting_offsets)
+            write_json(spark, kept, positions)
+        starting_offsets = positions
     df = message_stream(spark, source, topics, starting_offsets, fail_on_data_loss, max_per_trigger)
     df = df.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"), "value")
-    if source.startswith("kafka:"):
+    if source.startswith("kafka:") or copies:
         pass
     elif dedupe_delay:
         df = (df.withWatermark("record_time", dedupe_delay)
@@ -48,25 +60,38 @@ def _records(spark: SparkSession, source: str, topics: tuple[str, ...], starting
     return df.withColumn("text", F.col("value").cast("string"))
 
 
+def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """A function that writes each micro-batch to a sink; a retried batch overwrites what it wrote before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if sink == "console":
+            batch.show(truncate=False)
+        elif sink.startswith("text:"):
+            batch.select("line").write.mode("overwrite").text(f"{sink[len('text:'):]}/batch_id={batch_id}")
+        else:
+            batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+
+    if sink.startswith("memory:"):
+        raise ValueError("this job writes to the console, to text files or to a folder")
+    return write
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink: str,
-           trigger: dict | None) -> StreamingQuery:
+           trigger: dict | None, check: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Start a job; ``check`` is called before each batch is written and stops the job by an error."""
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    if sink == "console":
+    if check is None and sink == "console":
         return writer.format("console").option("truncate", "false").start()
-    if sink.startswith("memory:"):
+    if check is None and sink.startswith("memory:"):
         return writer.format("memory").queryName(sink[len("memory:"):]).start()
-    if sink.startswith("text:"):
-        # One text line per row, from the ``line`` column (append mode only).
-        return (df.select(F.col("line").alias("value")).writeStream.queryName(name).outputMode(mode)
-                .option("checkpointLocation", checkpoint).format("text")
-                .option("path", sink[len("text:"):]).trigger(**(trigger or {"processingTime": "0 seconds"}))
-                .start())
+    write = batch_writer(sink)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        if check is not None:
+            check(batch_id)
+        write(batch, batch_id)
 
     return writer.foreachBatch(write_batch).start()
 
@@ -84,20 +109,20 @@ def reviewer_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     With no watermark a row of any age revises its windows, so after the
     topic has been read the latest change of every group equals the batch
     result.  ``fail_on_data_loss`` stops the job when records were deleted
-    from the topic before it read them (a Kafka source; the file stand-in
-    has no such check).  ``watermark`` (for example
+    from the topic before it read them.  ``watermark`` (for example
     ``"1 hour"``) lets Spark drop windows older than that behind the newest
     time, bounding the state, at the price of ignoring rows later than it.
     ``dedupe_delay`` bounds the record-id state kept for a file stand-in.
     """
-    recs = _records(spark, source, (topic,), starting_offsets, fail_on_data_loss, max_per_trigger,
+    recs = _records(spark, source, (topic,), starting_offsets, checkpoint, fail_on_data_loss, max_per_trigger,
                     dedupe_delay)
     reviews = with_permissive_review(recs, "text").withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
     if watermark:
         reviews = reviews.withWatermark(clock, watermark)
     agg = sliding_avg(reviews, "reviewer_id", clock, size, slide)
-    return _start(agg, "reviewer_avg", checkpoint, "update", sink, trigger)
+    check = unread_file_check(spark, source, checkpoint) if fail_on_data_loss and not source.startswith("kafka:") else None
+    return _start(agg, "reviewer_avg", checkpoint, "update", sink, trigger, check)
 
 
 def reviewer_avg_append_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -111,7 +136,7 @@ def reviewer_avg_append_stream(spark: SparkSession, source: str, checkpoint: str
     never count as late against each other; with one record per batch the
     result is the record-by-record one of ``reviews.reviewer_avg_append``.
     """
-    recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
+    recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger)
     reviews = with_permissive_review(recs, "text").withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
     reviews = reviews.filter(F.col("review_time").isNotNull()).withWatermark("review_time", delay)
@@ -133,7 +158,7 @@ def product_avg_after_join_stream(spark: SparkSession, source: str, checkpoint:
     lets the watermark evict old rows.
     """
     def side(topic: str, prefix: str) -> DataFrame:
-        recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
+        recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger)
         df = with_permissive_review(recs, "text", time_as_text=True)
         df = df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in
                          ("reviewer_id", "asin", "rating", "review_time")])
@@ -163,7 +188,7 @@ def reviewer_join_stream(spark: SparkSession, source: str, checkpoint: str, sink
     and after a restart are still produced.
     """
     def side(topic: str, prefix: str) -> DataFrame:
-        recs = _records(spark, source, (topic,), starting_offsets)
+        recs = _records(spark, source, (topic,), starting_offsets, checkpoint)
         df = with_permissive_review(recs, "text", time_as_text=True).filter(F.col("reviewer_id").isNotNull())
         return df.select(F.col("reviewer_id").alias(f"{prefix}_rid"),
                          *[F.col(c).alias(f"{prefix}_{c}")
@@ -191,7 +216,7 @@ def reviewer_window_join_stream(spark: SparkSession, source: str, checkpoint: st
     its end.
     """
     def side(topic: str, prefix: str) -> DataFrame:
-        recs = _records(spark, source, (topic,), starting_offsets, max_per_trigger=max_per_trigger)
+        recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger)
         acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
         acc = acc.withWatermark("record_time", delay)
         w = F.window("record_time", size, slide)
@@ -222,10 +247,13 @@ def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_
     checkpoint's offsets make a restarted job continue with the next batch,
     so every record is in exactly one table exactly once.
     """
-    recs = _records(spark, source, topics, starting_offsets, fail_on_data_loss, max_per_trigger, dedupe_delay)
+    recs = _records(spark, source, topics, starting_offsets, checkpoint, fail_on_data_loss, max_per_trigger, dedupe_delay)
     checked = with_strict_review(recs, "text")
+    check = unread_file_check(spark, source, checkpoint) if fail_on_data_loss and not source.startswith("kafka:") else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if check is not None:
+            check(batch_id)
         batch = batch.persist()
         (batch.filter(F.col("reason").isNull())
          .select("topic", "partition", "offset", "record_time", "reviewer_id", "asin", "review_time_s", "rating")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("metric_samples", "review_messages", "review_lines", "consumer_commits")
+TABLES = ("metric_samples", "review_messages", "review_lines", "consumer_commits", "stream_progress")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -56,7 +56,7 @@ def _coarse(v):
 
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    out.sort(key=lambda r: repr(tuple(_coarse(v) for v in r)))
+    out.sort(key=lambda r: (repr(tuple(_coarse(v) for v in r)), repr(r)))
     return out
 
 

@@ -13,15 +13,15 @@ QUERIES = {
         "memory_means", "memory_profile", "memory_means_published", "memory_profile_aligned",
         "metric_rollup", "metric_run_catalog", "metric_quality_report", "run_peak_memory",
         "memory_growth_slope", "host_memory_spread", "worker_scaling", "memory_used_share",
-        "heap_blend_gap", "constant_series", "small_machine_rerun")},
+        "heap_blend_gap", "engine_memory_comparison", "stream_state_size", "constant_series", "small_machine_rerun")},
     **{n: getattr(reviews, n) for n in (
         "reviews_permissive", "review_ingest", "review_rejects", "review_file_ingest", "reviewer_avg_short",
         "reviewer_running_avg_short", "reviewer_running_avg_long", "reviewer_running_avg_review_time",
         "reviewer_overall_avg", "reviewer_window_last_review", "reviewer_avg_append", "keyed_state_growth", "reviewer_avg_long", "reviewer_avg_rising_rate",
-        "reviewer_avg_record_time")},
+        "reviewer_avg_record_time", "current_reviews", "reviewer_bursts", "reviewer_avg_update_changes")},
     **{n: getattr(topics, n) for n in (
         "topic_rate_per_minute", "partition_balance", "duplicate_messages", "review_dedup",
-        "offset_gap_report", "consumer_lag", "resume_from_commits", "hot_reviewers", "late_rows")},
+        "offset_gap_report", "consumer_lag", "resume_from_commits", "hot_reviewers", "late_rows", "topic_reconciliation", "topic_from_time")},
     **{n: getattr(joins, n) for n in (
         "join_fanout", "joined_product_avg_batch", "reviewer_window_join", "review_pairs",
         "review_pairs_first_firing", "reviewer_stream_join", "reviewer_join_within", "product_avg_after_join")},

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rillet.functions.reviews import seconds_to_timestamp
@@ -73,31 +74,34 @@ def test_ingest_stream_lands_each_record_once(spark, data_dir, arrival_table, tm
 
 
 def write_cut_feed(table: pa.Table, folder: str, cut: str, start: int, stop: int) -> None:
-    """Four files that cut the records by time, by partition or at random, then one that closes all windows."""
-    number = np.arange(table.num_rows)
-    file = {"time": number * 4 // table.num_rows, "partition": table["partition"].to_numpy() % 4,
-            "random": np.random.default_rng(1).integers(0, 4, table.num_rows)}[cut]
+    """Four files that cut the records by time, by partition or each partition at places of its own, then one that closes all windows."""
+    number, partition = np.arange(table.num_rows), table["partition"].to_numpy()
+    places = np.sort(np.random.default_rng(1).integers(0, table.num_rows, (24, 3)), axis=1)
+    file = {"time": number * 4 // table.num_rows, "partition": partition % 4,
+            "uneven": (places[partition] <= number[:, None]).sum(axis=1)}[cut]
     os.makedirs(folder, exist_ok=True)
     for i in range(start, stop):
-        # The last file's record is made up for the test: a reviewer of its own, long after all others.
+        # The last file's records are made up for the test: a reviewer of their own, long after all others.
         rows = table.filter(pa.array(file == i)) if i < 4 else pa.Table.from_pylist([{
             "value": b'{"reviewerID":"later","asin":"p","unixReviewTime":4000000000,"overall":1.0}',
-            "topic": "reviews-in-1", "partition": 0, "offset": 10**12, "timestampType": 0,
-            "timestamp": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)}], schema=ENVELOPE)
+            "topic": topic, "partition": p, "offset": 10**12, "timestampType": 0,
+            "timestamp": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)}
+            for topic in ("reviews-in-1", "reviews-in-2") for p in range(24)], schema=ENVELOPE)
         path = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(rows, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-@pytest.mark.parametrize("cut, clock, delay", [
-    ("time", "record_time", "1 minute"), ("partition", "record_time", "3650 days"),
-    ("random", "record_time", "3650 days"), ("random", "review_time", "18250 days")])
-def test_running_avg_stream_equals_batch_however_it_is_cut(spark, data_dir, arrival_table, tmp_path, cut, clock, delay):
+@pytest.mark.parametrize("cut, clock", [
+    ("time", "record_time"), ("partition", "record_time"), ("uneven", "record_time"), ("uneven", "review_time")])
+def test_running_avg_stream_equals_batch_however_it_is_cut(spark, data_dir, arrival_table, tmp_path, cut, clock):
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    # Reviews come up to days after they were written; record times nearly rise within a partition.
+    delay = {} if clock == "record_time" else {"delay": "18250 days"}
     for start, stop in ((0, 2), (2, 5)):
         write_cut_feed(arrival_table, feed, cut, start, stop)
         run(count_trigger.running_avg_stream(spark, feed, ckpt, out, clock=clock, every=3, max_per_trigger=1,
-                                             delay=delay, trigger={"availableNow": True}))
+                                             trigger={"availableNow": True}, **delay))
     got = spark.read.parquet(out).drop("batch_id")
     acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"), ("reviews-in-1",)).withColumn(
         "review_time", seconds_to_timestamp("review_time_s"))
@@ -106,18 +110,13 @@ def test_running_avg_stream_equals_batch_however_it_is_cut(spark, data_dir, arri
     assert same(got.select(*want.columns), want)
 
 
-@pytest.mark.parametrize("cut, first_only", [("time", True), ("partition", False), ("random", False)])
+@pytest.mark.parametrize("cut, first_only", [("time", True), ("partition", False), ("uneven", False)])
 def test_review_pairs_stream_equals_batch_however_it_is_cut(spark, data_dir, arrival_table, tmp_path, cut, first_only):
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
     for start, stop in ((0, 2), (2, 5)):
         write_cut_feed(arrival_table, feed, cut, start, stop)
-        query = count_trigger.review_pairs_stream(
-            spark, feed, ckpt, out, every=2, max_per_trigger=1, first_firing_only=first_only,
-            delay="1 minute" if cut == "time" else "3650 days", trigger={"availableNow": True})
-        run(query)
-    # Only the windows of the record that closed all others are left.
-    windows = next(s for s in query.lastProgress["stateOperators"] if s["operatorName"] == "stateStoreSave")
-    assert windows["numRowsTotal"] <= 2
+        run(count_trigger.review_pairs_stream(spark, feed, ckpt, out, every=2, max_per_trigger=1,
+                                              first_firing_only=first_only, trigger={"availableNow": True}))
     got = spark.read.parquet(out).drop("batch_id")
     acc = accepted_reviews(spark, os.path.join(data_dir, "sf0.01"))
     want = triggers.count_fired_pairs(acc.filter(F.col("topic") == "reviews-in-1"),
@@ -127,6 +126,17 @@ def test_review_pairs_stream_equals_batch_however_it_is_cut(spark, data_dir, arr
     assert same(got.select(*want.columns), want)
 
 
+def test_no_window_closes_before_all_partitions_are_heard_from():
+    progress = count_trigger.Progress().after(0, {"t/0": 900}, 100, 900, expected=2, delay=50, size=10)
+    assert progress.closed_to is None
+    progress = progress.after(1, {"t/1": 400}, 300, 400, expected=2, delay=50, size=10)
+    assert progress.closed_to == 350 and [b[0] for b in progress.open_batches] == [0, 1]
+    # A batch is read again only while it can hold records of open windows.
+    progress = progress.after(2, {"t/1": 2000}, 1900, 2000, expected=2, delay=50, size=10)
+    assert progress.closed_to == 850
+    assert [b[0] for b in progress.after(3, {}, None, None, expected=2, delay=50, size=10).open_batches] == [0, 2]
+
+
 # Rows (reviewer, asin, epoch seconds, rating) per batch and side; made up for the test.
 # Reviewers y and z only move the watermark.
 FEED = [
@@ -289,6 +299,44 @@ def test_file_stand_in_carries_on_past_lost_files(spark, arrival_table, tmp_path
     assert len(seen) == 3 and seen[2] == 0 and q.exception() is None
 
 
+def test_job_stops_when_unread_files_are_lost(spark, arrival_table, tmp_path):
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    args = dict(max_per_trigger=1, fail_on_data_loss=True, trigger={"availableNow": True})
+    write_feed(arrival_table, feed, 6, 1, 3)  # the first records were never there, which is no loss
+    run(jobs.reviewer_avg_stream(spark, feed, ckpt, out, **args))
+    os.remove(os.path.join(feed, "part-0001.parquet"))  # the test's own file, read before
+    write_feed(arrival_table, feed, 6, 3, 6)
+    write = jobs.batch_writer
+
+    def losing(sink):
+        def batch(df, batch_id):
+            write(sink)(df, batch_id)
+            doomed = os.path.join(feed, "part-0005.parquet")
+            if os.path.exists(doomed):
+                os.remove(doomed)  # the test's own file, not read yet
+        return batch
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "batch_writer", losing)
+        query = jobs.reviewer_avg_stream(spark, feed, ckpt, out, **args)
+        with pytest.raises(StreamingQueryException, match="part-0005"):
+            query.awaitTermination()
+    assert len(os.listdir(out)) == 3  # the batches before it have been written
+
+
+def test_start_at_a_time_keeps_later_offsets(spark, data_dir, arrival_table, tmp_path):
+    from rillet.plans import topics as topic_plans
+    feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    for start, stop in ((0, 3), (3, 5)):
+        write_feed(arrival_table, feed, 5, start, stop)
+        run(jobs.review_ingest_stream(spark, feed, ckpt, out, starting_offsets="time:2026-02-10", max_per_trigger=1,
+                                      trigger={"availableNow": True}))
+    got = spark.read.parquet(os.path.join(out, "accepted"), os.path.join(out, "rejects")).select("topic", "partition", "offset")
+    want = topic_plans.topic_from_time(spark, os.path.join(data_dir, "sf0.01"), 1_770_681_600_000)
+    assert want.filter("record_time < '2026-02-10'").count() > 0
+    assert same(got, want.select(*got.columns))
+
+
 def test_ingest_stream_with_bounded_dedupe_state(spark, data_dir, arrival_table, tmp_path):
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
     write_feed(arrival_table, feed, 3)
