@@ -18,6 +18,7 @@ from rillet.plans import joins, metrics, publish, reviews, topics
 from rillet.session import build_session, checkpoint_root
 from rillet.sources.topics import DEFAULT_PARTITIONS, LEFT_TOPIC, RIGHT_TOPIC, committed_positions, start_map
 from rillet.streaming import count_trigger, jobs
+from rillet.streaming.progress_log import ProgressLog
 
 #: Stream jobs that read ``--right-topic`` as well.
 TWO_TOPIC_JOBS = ("product-avg-join", "reviewer-join", "reviewer-window-join", "ingest", "review-pairs")
@@ -57,6 +58,8 @@ def _stream(args) -> None:
         raise SystemExit("a stream job needs --checkpoint, or spark.checkpoint.dir, to resume after a restart")
     ckpt = args.checkpoint or os.path.join(checkpoint_root(spark), "streams", args.job)
     start = _start_position(spark, args)
+    if args.progress:
+        spark.streams.addListener(ProgressLog(spark, args.progress, args.run))
     trigger = {"availableNow": True} if args.available_now else (
         {"processingTime": args.interval} if args.interval else None)
     common = dict(starting_offsets=start, trigger=trigger)
@@ -76,7 +79,8 @@ def _stream(args) -> None:
                                                max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "reviewer-join":
         q = jobs.reviewer_join_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
-                                      within_seconds=args.within_seconds, **common)
+                                      within_seconds=args.within_seconds, delay=args.watermark or "5 minutes",
+                                      max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "reviewer-window-join":
         q = jobs.reviewer_window_join_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
                                              size=args.size, slide=args.slide,
@@ -85,6 +89,9 @@ def _stream(args) -> None:
         q = jobs.review_ingest_stream(spark, args.source, ckpt, args.sink, (args.topic, args.right_topic),
                                       max_per_trigger=args.max_per_trigger, dedupe_delay=args.dedupe_delay,
                                       **common)
+    elif args.job == "current-reviews":
+        q = jobs.current_reviews_stream(spark, args.source, ckpt, args.sink, args.topic,
+                                        max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "running-avg":
         q = count_trigger.running_avg_stream(spark, args.source, ckpt, args.sink, topic=args.topic,
                                              clock=args.clock or "record_time", size=args.size, slide=args.slide,
@@ -126,7 +133,7 @@ def main(argv=None) -> None:
 
     s = sub.add_parser("stream", help="run a streaming job")
     s.add_argument("job", choices=["reviewer-avg", "rising-rate", "reviewer-avg-append", "product-avg-join",
-                                   "reviewer-join", "reviewer-window-join", "ingest", "running-avg", "review-pairs"])
+                                   "reviewer-join", "reviewer-window-join", "ingest", "current-reviews", "running-avg", "review-pairs"])
     s.add_argument("--source", required=True)
     s.add_argument("--topic", default=LEFT_TOPIC)
     s.add_argument("--right-topic", default=RIGHT_TOPIC)
@@ -147,6 +154,8 @@ def main(argv=None) -> None:
     s.add_argument("--watermark")
     s.add_argument("--dedupe-delay")
     s.add_argument("--interval")
+    s.add_argument("--progress", help="folder to record the job's progress in")
+    s.add_argument("--run", default="spark-exp001_1TM", help="measured run that the progress belongs to")
     s.add_argument("--available-now", action="store_true")
 
     args = p.parse_args(argv)

@@ -23,6 +23,7 @@ from rillet.functions.reviews import (
 )
 from rillet.operators.windows import sliding_avg
 from rillet.session import use_utc
+from rillet.sinks.keyed_table import KeyedTable
 from rillet.sources.topics import LEFT_TOPIC, RIGHT_TOPIC, message_stream, positions_at, starts_at_time
 from rillet.streaming.data_loss import unread_file_check
 from rillet.streaming.state_files import read_json, write_json
@@ -181,15 +182,20 @@ def product_avg_after_join_stream(spark: SparkSession, source: str, checkpoint:
 def reviewer_join_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                          left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
                          starting_offsets="earliest", within_seconds: int | None = None,
+                         delay: str = "5 minutes", max_per_trigger: int | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Stream-stream reviewer join of the two topics, all pairs or pairs at most ``within_seconds`` apart.
 
     Join state is kept in the checkpoint, so pairs between rows read before
-    and after a restart are still produced.
+    and after a restart are still produced.  Without ``within_seconds`` the state
+    keeps every row.  With it, rows leave the state once both topics have passed
+    them by that time and ``delay``; reviews later than ``delay`` may go unpaired.
     """
     def side(topic: str, prefix: str) -> DataFrame:
-        recs = _records(spark, source, (topic,), starting_offsets, checkpoint)
+        recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger)
         df = with_permissive_review(recs, "text", time_as_text=True).filter(F.col("reviewer_id").isNotNull())
+        if within_seconds is not None:
+            df = df.filter(F.col("review_time").isNotNull()).withWatermark("review_time", delay)
         return df.select(F.col("reviewer_id").alias(f"{prefix}_rid"),
                          *[F.col(c).alias(f"{prefix}_{c}")
                            for c in ("partition", "offset", "asin", "rating", "review_time")])
@@ -197,8 +203,8 @@ def reviewer_join_stream(spark: SparkSession, source: str, checkpoint: str, sink
     left, right = side(left_topic, "left"), side(right_topic, "right")
     cond = F.col("left_rid") == F.col("right_rid")
     if within_seconds is not None:
-        cond = cond & (F.abs(F.unix_seconds("left_review_time") - F.unix_seconds("right_review_time"))
-                       <= within_seconds)
+        cond = cond & F.expr(f"right_review_time BETWEEN left_review_time - INTERVAL {within_seconds} SECONDS "
+                             f"AND left_review_time + INTERVAL {within_seconds} SECONDS")
     pairs = left.join(right, cond, "inner").withColumnRenamed("left_rid", "reviewer_id").drop("right_rid")
     return _start(pairs, "reviewer_join", checkpoint, "append", sink, trigger)
 
@@ -269,6 +275,32 @@ def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_
     return writer.foreachBatch(write_batch).start()
 
 
+CURRENT_REVIEWS_SCHEMA = ("reviewer_id string, asin string, review_time_s bigint, rating double, record_time timestamp, "
+                          "partition int, offset bigint")
+
+
+def current_reviews_table(spark: SparkSession, folder: str, buckets: int = 64) -> KeyedTable:
+    """The stored table of current reviews: one row per reviewer and product."""
+    return KeyedTable(spark, folder, ["reviewer_id", "asin"], ["review_time_s", "record_time", "partition", "offset"], buckets)
+
+
+def current_reviews_stream(spark: SparkSession, source: str, checkpoint: str, table: str, topic: str = LEFT_TOPIC,
+                           starting_offsets="earliest", max_per_trigger: int | None = None, buckets: int = 64,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table of current reviews up to date: each batch's reviews replace older versions.
+
+    The stream keeps no state of its own, and copies of a record change nothing.
+    Read the table with ``current_reviews_table(spark, table).read(CURRENT_REVIEWS_SCHEMA)``.
+    """
+    recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger, copies=True)
+    accepted = with_strict_review(recs, "text").filter(F.col("reason").isNull()).select(
+        "reviewer_id", "asin", "review_time_s", "rating", "record_time", "partition", "offset")
+    stored = current_reviews_table(spark, table, buckets)
+    writer = (accepted.writeStream.queryName("current_reviews").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: stored.merge(batch)))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def latest_changes(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The current result of an update-mode job written by a folder sink: each key's last change."""
     df = spark.read.parquet(folder)
