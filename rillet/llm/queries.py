@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    """Texts with personal data replaced by surrogates; the secret key comes from SURROGATE_KEY if not given."""
+    """Texts with personal data replaced by surrogates.
+
+    The secret key comes from SURROGATE_KEY if not given.  Without that either, a key is
+    drawn, so nobody can test guesses, but another run gives other surrogates.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, key or os.environ.get("SURROGATE_KEY", "unset"))
+    return surrogates.replace_entities(docs, key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

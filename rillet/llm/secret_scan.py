@@ -271,8 +271,9 @@ def findings(text: Column, scanner: Scanner, least: float = 0.5) -> Column:
         masked, found = [], []
         for value in texts:
             secrets = [hit for hit in scanner.findings(value) if hit[2] > least]
-            for a, b, _ in reversed(secrets):
-                value = value[:a] + MASK + value[b:]
+            if secrets:
+                ends = [0, *(b for _, b, _ in secrets)]
+                value = MASK.join(value[a:b] for a, b in zip(ends, [*(a for a, _, _ in secrets), len(value)]))
             masked.append(value)
             found.append([{"start": a, "length": b - a, "score": p} for a, b, p in secrets])
         return pd.DataFrame({"text": masked, "secrets": found})
