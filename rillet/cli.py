@@ -82,9 +82,10 @@ def _stream(args) -> None:
                                       within_seconds=args.within_seconds, delay=args.watermark or "5 minutes",
                                       max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "reviewer-window-join":
-        q = jobs.reviewer_window_join_stream(spark, args.source, ckpt, args.sink, args.topic, args.right_topic,
-                                             size=args.size, slide=args.slide,
-                                             max_per_trigger=args.max_per_trigger, **common)
+        q = count_trigger.reviewer_window_join_stream(
+            spark, args.source, ckpt, args.sink, args.topic, args.right_topic, size=args.size, slide=args.slide,
+            delay=args.watermark or "5 minutes", partitions=args.partitions,
+            max_per_trigger=args.max_per_trigger, **common)
     elif args.job == "ingest":
         q = jobs.review_ingest_stream(spark, args.source, ckpt, args.sink, (args.topic, args.right_topic),
                                       max_per_trigger=args.max_per_trigger, dedupe_delay=args.dedupe_delay,

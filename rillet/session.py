@@ -49,8 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     On a cluster this is ``spark.checkpoint.dir`` as the deployment sets it;
-    it must name shared storage.  Only when the setting is absent (local runs
-    and tests) does this create a folder of its own, once per process.
+    it must name shared storage.  Without the setting, a local session gets a
+    folder of its own, once per process, and a cluster an error: its executors
+    could not share such a folder.
     """
     try:
         context = spark.sparkContext
@@ -59,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = (context.getConf().get("spark.checkpoint.dir", None) if context is not None
             else spark.conf.get("spark.checkpoint.dir", None))
     if not root:
+        if context is None or not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = _LOCAL_ROOT.get("root")
         if root is None:
             root = tempfile.mkdtemp(prefix="rillet-ckpt-")

@@ -1,6 +1,6 @@
-"""Count-fired results on a stream.
+"""Results of whole windows on a stream: count-fired averages and pairs, and all pairs of a window.
 
-Spark has no count trigger.  These jobs land each micro-batch's parsed records below
+Spark has no count trigger, and its stream joins emit pairs before a window is complete.  These jobs land each micro-batch's parsed records below
 the checkpoint and number a window's records once the window is closed.  By then all
 of them have arrived, so the numbers follow arrival in the topic (record time,
 partition, offset) and do not depend on how the topic was cut into batches.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.reviews import seconds_to_timestamp, with_strict_review
-from rillet.operators import triggers
+from rillet.operators import joins, triggers
 from rillet.sources.topics import DEFAULT_PARTITIONS, LEFT_TOPIC, RIGHT_TOPIC
 from rillet.streaming.jobs import _records, batch_writer
 from rillet.streaming.state_files import read_json, write_json
@@ -108,6 +108,22 @@ def running_avg_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     return _run(records, "running_avg", checkpoint, step, trigger)
 
 
+def reviewer_window_join_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                                left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
+                                starting_offsets="earliest", size: str = "8 seconds", slide: str = "4 seconds",
+                                delay: str = "5 minutes", partitions: int = DEFAULT_PARTITIONS,
+                                max_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Cross-topic pairs of one reviewer sharing a record-time window, once per window, when it is complete."""
+    records = _reviews(spark, source, (left_topic, right_topic), starting_offsets, checkpoint, max_per_trigger)
+
+    def fire(rows: DataFrame) -> DataFrame:
+        left, right = (rows.where(F.col("topic") == topic) for topic in (left_topic, right_topic))
+        return joins.window_pair_means(left, right, "record_time", size, slide)
+
+    step = _closed_windows(records, checkpoint, sink, "record_time", size, delay, 2 * partitions, fire)
+    return _run(records, "reviewer_window_join", checkpoint, step, trigger)
+
+
 def review_pairs_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
                         starting_offsets="earliest", size: str = "8 seconds", slide: str = "4 seconds",

@@ -209,38 +209,6 @@ def reviewer_join_stream(spark: SparkSession, source: str, checkpoint: str, sink
     return _start(pairs, "reviewer_join", checkpoint, "append", sink, trigger)
 
 
-def reviewer_window_join_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                                left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC,
-                                starting_offsets="earliest", size: str = "8 seconds",
-                                slide: str = "4 seconds", delay: str = "5 minutes",
-                                max_per_trigger: int | None = None,
-                                trigger: dict | None = None) -> StreamingQuery:
-    """Cross-topic pairs of one reviewer sharing a record-time window, once per window (append).
-
-    Both sides carry a watermark on record time and the join matches on the
-    window itself, so a window's state is dropped once the watermark passes
-    its end.
-    """
-    def side(topic: str, prefix: str) -> DataFrame:
-        recs = _records(spark, source, (topic,), starting_offsets, checkpoint, max_per_trigger=max_per_trigger)
-        acc = with_strict_review(recs, "text").filter(F.col("reason").isNull())
-        acc = acc.withWatermark("record_time", delay)
-        w = F.window("record_time", size, slide)
-        return acc.select(F.col("reviewer_id").alias(f"{prefix}_rid"), w.alias(f"{prefix}_window"),
-                          *[F.col(c).alias(f"{prefix}_{c}") for c in ("partition", "offset", "asin", "rating")])
-
-    left, right = side(left_topic, "left"), side(right_topic, "right")
-    pairs = left.join(right, (F.col("left_rid") == F.col("right_rid"))
-                      & (F.col("left_window") == F.col("right_window")), "inner")
-    out = pairs.select(F.col("left_rid").alias("reviewer_id"),
-                       F.col("left_window.start").alias("window_start"),
-                       F.col("left_window.end").alias("window_end"),
-                       "left_partition", "left_offset", "right_partition", "right_offset",
-                       "left_asin", "right_asin",
-                       ((F.col("left_rating") + F.col("right_rating")) / 2).alias("pair_mean"))
-    return _start(out, "reviewer_window_join", checkpoint, "append", sink, trigger)
-
-
 def review_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                          topics: tuple[str, ...] = (LEFT_TOPIC, RIGHT_TOPIC), starting_offsets="earliest",
                          fail_on_data_loss: bool = False, max_per_trigger: int | None = None,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet import cli
 from rillet.plans.publish import in_publish_order
-from rillet.sources.topics import kafka_options, start_map
+from rillet.sources.topics import offsets_at, kafka_options, start_map
 
 
 def test_named_queries_cover_plans():
@@ -59,10 +59,13 @@ def test_stream_begins_where_told_and_resumes(spark, data_dir, tmp_path, start):
                    & (F.col("offset") < middle["offset"]))
     else:
         begin = ["--start", f"time:{middle['timestamp'].astimezone(dt.timezone.utc).isoformat()}"]
-        skipped = F.col("timestamp") < F.lit(middle["timestamp"])
+        first = offsets_at(records, F.lit(middle["timestamp"])).select("topic", "partition", "start_offset")
+        records = records.join(first, ["topic", "partition"]).select("start_offset", *records.columns)
+        skipped = F.coalesce(F.col("offset") < F.col("start_offset"), F.lit(True))
     job = ["stream", "ingest", "--source", feed, "--checkpoint", str(tmp_path / "ckpt"), "--sink", out, "--available-now"]
+    late = records.agg(F.percentile(F.unix_micros("timestamp"), 0.6)).first()[0]
     for half in (0, 1):
-        records.where(F.col("offset") % 2 == half).coalesce(1).write.mode("append").parquet(feed)
+        records.where((F.unix_micros("timestamp") > late).cast("int") == half).drop("start_offset").coalesce(1).write.mode("append").parquet(feed)
         cli.main(job + begin)
     ids = ["topic", "partition", "offset"]
     got = spark.read.parquet(f"{out}/accepted").select(ids).union(spark.read.parquet(f"{out}/rejects").select(ids))

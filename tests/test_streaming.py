@@ -207,9 +207,9 @@ def test_join_then_average_stream(spark, tmp_path):
 def test_window_join_stream_equals_batch(spark, data_dir, arrival_table, tmp_path):
     from rillet.plans import joins as join_plans
     feed, ckpt, out = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    write_feed(arrival_table, feed, 3)
-    run(jobs.reviewer_window_join_stream(spark, feed, ckpt, out, max_per_trigger=1,
-                                         trigger={"availableNow": True}))
+    for start, stop in ((0, 3), (3, 5)):
+        write_cut_feed(arrival_table, feed, "uneven", start, stop)
+        run(count_trigger.reviewer_window_join_stream(spark, feed, ckpt, out, max_per_trigger=2, trigger={"availableNow": True}))
     got = spark.read.parquet(out).drop("batch_id")
     want = join_plans.reviewer_window_join(spark, os.path.join(data_dir, "sf0.01"))
     assert same(got.select(*want.columns), want)
