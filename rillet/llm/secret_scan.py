@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,7 +44,10 @@ VALUE = re.compile(r"(?P<parameter>[?&][\w-]*?)?" + _NAMED + r"""(?:(?P<quote>["
 ASSIGNMENT = "(?i)" + _NAMED + r"(?:[\"'][^\"'\n]{6}|[^\s\"']{6})"
 MASK = "[SECRET]"
 
-FEATURES = ("length", "digits", "upper", "signs", "entropy", "transitions", "dictionary", "path", "assigned", "quoted")
+FEATURES = ("length", "digits", "upper", "signs", "entropy", "transitions", "dictionary", "path", "assigned", "quoted",
+            "hexadecimal", "word before", "word after")
+#: Labelled findings that a neighbouring word needs to have a say.
+LEAST_FINDINGS = 5
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -111,7 +115,24 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(given + spans)
 
 
-def describe(text: str, start: int, end: int, language: Language) -> list[float]:
+def neighbours(text: str, start: int, end: int) -> tuple[str, str]:
+    """The words before and after a candidate, marked as such; empty if there is none nearby."""
+    before = re.search(r"([^\W\d_]+)[\W\d_]*$", text[max(0, start - 40):start])
+    after = re.match(r"[\W\d_]*([^\W\d_]+)", text[end:end + 40])
+    return (f"<{before[1].lower()}" if before else ""), (f">{after[1].lower()}" if after else "")
+
+
+def neighbour_odds(findings: list[tuple[str, int, int, int]]) -> dict[str, float]:
+    """Logarithmic odds that a candidate next to a word is a secret, for words beside enough labelled findings."""
+    beside: dict[str, list[int]] = {}
+    for text, start, end, label in findings:
+        for word in neighbours(text, start, end):
+            beside.setdefault(word, []).append(label)
+    return {word: math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))
+            for word, labels in beside.items() if word and len(labels) >= LEAST_FINDINGS}
+
+
+def describe(text: str, start: int, end: int, language: Language, odds: dict[str, float]) -> list[float]:
     """The features of one candidate."""
     found, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 1]
     size, lower = len(found), found.lower()
@@ -120,7 +141,8 @@ def describe(text: str, start: int, end: int, language: Language) -> list[float]
             sum(not c.isalnum() for c in found) / size, float(-(counts * np.log2(counts)).sum()),
             language.transitions(lower), language.coverage(lower),
             float(found.count("/") > 1 or bool(re.search(r"(?:://|[/\\.@])[^\s=]*$", before))),
-            float(bool(_ASSIGNED.search(before))), float(before[-1:] in ("'", '"') and after in ("'", '"'))]
+            float(bool(_ASSIGNED.search(before))), float(before[-1:] in ("'", '"') and after in ("'", '"')),
+            sum(c in "0123456789abcdefABCDEF-" for c in found) / size, *(odds.get(word, 0.0) for word in neighbours(text, start, end))]
 
 
 @dataclass(frozen=True)
@@ -166,13 +188,14 @@ class Tree:
 class Scanner:
     language: Language
     trees: tuple[Tree, ...]
+    odds: dict[str, float]
 
     def findings(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and probability of each candidate."""
         spans = candidates(text or "")
         if not spans:
             return []
-        rows = np.array([describe(text, a, b, self.language) for a, b in spans])
+        rows = np.array([describe(text, a, b, self.language, self.odds) for a, b in spans])
         chance = np.mean([t.predict(rows) for t in self.trees], axis=0) if self.trees else rows[:, FEATURES.index("assigned")]
         return [(a, b, float(p)) for (a, b), p in zip(spans, chance)]
 
@@ -217,19 +240,25 @@ _HEX, _KEY = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrst
 _WORDS = ("required", "string", "optional", "undefined", "password", "function", "settings", "request", "username", "parameter",
           "monitor", "teacher", "garden", "dragon", "summer", "charlie")
 _SIGNS = "!@$&#%*?-_"
+#: Where identifiers and checksums stand that look like keys, with their number of hexadecimal digits.
+PUBLIC_FORMS = (("commit {value}", 40), ("merged {value} into main", 40), ("revision: {value}", 40), ("git checkout {value}", 40),
+                ("sha256: {value}", 64), ("checksum {value} of the file", 64), ("{value}  archive.tar.gz", 64), ("md5 {value}", 32),
+                ("see {value} for it", 40), ("uuid {value}", 0), ('"id": "{value}"', 0), ("request {value} failed", 0))
 
 
 def _password(rng: random.Random) -> str:
     """A short password: drawn signs, or a word with some letters changed and an end."""
     if rng.random() < 0.5:
         return "".join(rng.choices(_KEY + _SIGNS, k=rng.randint(6, 15))) + rng.choice(_SIGNS + _KEY)
+    if rng.random() < 0.2:
+        return f"{rng.choice(_WORDS)}{rng.randint(1, 99)}{rng.choice(_WORDS)}"
     word = rng.choice(_WORDS).translate(str.maketrans(dict(rng.sample([("o", "0"), ("a", "4"), ("e", "3"), ("i", "1")], 2))))
     return rng.choice((word, word.capitalize())) + rng.choice(("", *_SIGNS)) + str(rng.randint(1, 2030)) + rng.choice(("", "x", "!"))
 
 
-def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
+def made_findings(rows: int = 100, seed: int = 5) -> list[tuple[str, int, int, int]]:
     """Labelled findings with drawn values in every form, since a corpus may hold secrets in one form only."""
-    rng, found = random.Random(5), []
+    rng, found = random.Random(seed), []
 
     def put(form: str, value: str, label: int) -> None:
         text = form.format(name=rng.choice(_NAMES), value=value)
@@ -243,18 +272,21 @@ def made_findings(rows: int = 100) -> list[tuple[str, int, int, int]]:
         for value in ("".join(rng.choices(_KEY, k=rng.randint(24, 48))), "AKIA" + "".join(rng.choices(_KEY[:26] + _KEY[-10:], k=16)),
                       "ghp_" + "".join(rng.choices(_KEY, k=36))):
             put("we use {value} for it", value, 1)
+        for form, digits in PUBLIC_FORMS:
+            put(form, "".join(rng.choices(_HEX, k=digits)) if digits else str(uuid.UUID(int=rng.getrandbits(128))), 0)
     return found
 
 
 def train(docs: DataFrame, findings: list[tuple[str, int, int, int]], language: Language, trees: int = 24) -> Scanner:
     """Train the forest on labelled findings (text, start, end, 0 or 1)."""
-    rows = [(float(label), describe(text, a, b, language)) for text, a, b, label in findings]
+    odds = neighbour_odds(findings)
+    rows = [(float(label), describe(text, a, b, language, odds)) for text, a, b, label in findings]
     if len({label for label, _ in rows}) < 2:
-        return Scanner(language, ())
+        return Scanner(language, (), odds)
     frame = docs.sparkSession.createDataFrame(rows, "label double, features array<double>")
     model = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=11, featureSubsetStrategy="3").fit(
         frame.select("label", array_to_vector("features").alias("features")))
-    return Scanner(language, tuple(Tree.of(tree) for tree in model.trees))
+    return Scanner(language, tuple(Tree.of(tree) for tree in model.trees), odds)
 
 
 def fit(docs: DataFrame, text: str = "text", sample_rows: int = 1000) -> Scanner:

@@ -223,6 +223,32 @@ def test_short_and_broken_passwords_are_masked(spark):
     assert scanned(spark, [f.format(p) for f, p in forms] + plain) == [f.format(secret_scan.MASK) for f, _ in forms] + plain
 
 
+def test_checksums_and_identifiers_stay(spark):
+    # Drawn for the test; the password is made up.
+    sha, long = hashlib.sha1(b"x").hexdigest(), hashlib.sha256(b"x").hexdigest()
+    plain = [f"fixed in commit {sha} yesterday", f"sha256: {long}", "request 123e4567-e89b-12d3-a456-426614174000 was slow"]
+    assert scanned(spark, [*plain, "password=hunter2horse", f"api_key: {sha}"]) == [
+        *plain, f"password={secret_scan.MASK}", f"api_key: {secret_scan.MASK}"]
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_tables_with_few_rows_and_empty_partitions(spark, rows):
+    """Each operator on a table of at most one row, cut into three partitions, with columns whose names clash."""
+    one = [("k", "Some words of text", "s", "en", "x", "y", "z")][:rows]
+    table = spark.createDataFrame(one, "doc_id string, text string, source string, lang string, kept string, _part string, size string").repartition(3)
+    labels = spark.createDataFrame([], "doc_id string, quality int")
+    results = [
+        mixing.Mix(table).quotas(), mixing.Mix(table).documents(table), quality_rules.judge(table, quality_rules.fit(table, labels)),
+        surrogates.replace_entities(table, "key"), near_duplicates.near_duplicates(table), license_scan.scan(table),
+        secret_scan.mask_secrets(table, secret_scan.fit(table)),
+        table.select(language_profiles.predict(F.col("text"), language_profiles.learn(table)))]
+    assert [r.count() for r in results] == [rows] * len(results)
+    vectors = spark.createDataFrame([(1, [1.0])][:rows], "vec_id long, embedding array<double>").repartition(3)
+    assert prefix_forest.search(vectors, vectors).count() == 0
+    turns = spark.createDataFrame([(1, 0, "assistant", "x")][:rows], "conv_id long, turn long, role string, text string")
+    assert chat_examples.read_back(chat_examples.examples(turns.repartition(3))).count() == rows
+
+
 def test_words_are_counted_over_all_texts_and_copies_sampled_once(spark):
     table = docs(spark, ["the same text"] * 50 + [f"rare{chr(97 + i)}word" for i in range(20)] + [None])
     language = secret_scan.Language.of(table)
@@ -242,3 +268,19 @@ def test_keys_without_a_name_are_masked(spark):
 def test_a_row_loaded_twice_is_kept_once(spark):
     table = docs(spark, [prose(1, 40), prose(2, 40)])
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, table.union(table), "").collect()) == [0, 1]
+
+
+def test_the_whole_pipeline(spark, rank_file, tmp_path):
+    """Made-up documents: good ones with copies and a secret, and bad ones."""
+    secret = hashlib.sha1(b"made up").hexdigest()
+    good = [f"{prose(i, 90)} token = \"{secret}\"" if i % 10 == 0 else prose(i, 90) for i in range(60)]
+    texts = [*good, *good[:5], *["# ".join(prose(i, 80).split()) for i in range(60)], None, ""]
+    folder = str(tmp_path)
+    docs(spark, texts, ("a", "b")).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 65)) for i in range(125)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert rows and all(r["exact"] and len(r["ids"]) == r["n_tokens"] for r in rows)
+    assert {r["doc_id"] for r in rows} <= set(range(60)) and len({r["doc_id"] for r in rows}) > 30
+    with open(rank_file, "rb") as lines:
+        codec = Codec.of_ranks(lines.read())
+    assert not any(secret.encode() in codec.decode(r["ids"]) for r in rows)
