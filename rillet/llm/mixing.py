@@ -194,7 +194,9 @@ class Mix:
 
         The rows must be those the mix was made of.
         """
-        mixed = self._taken(docs, self.source, self.key).select(*[docs[f"`{c}`"] for c in docs.columns],
-                                                                F.posexplode("_shards").alias("_copy", "_shard"))
-        return mixed.repartition("_shard").sortWithinPartitions("_shard", self._order(self.key, "_copy")).select(
-            *[f"`{c}`" for c in docs.columns])
+        # Numbered names cannot clash with those of the figures joined to them.
+        names = {f"`{c}`": f"_c{i}" for i, c in enumerate(docs.columns)}
+        source, key = names[self.source], names[self.key]
+        mixed = self._taken(docs.toDF(*names.values()), source, key).select(*names.values(), F.posexplode("_shards").alias("_copy", "_shard"))
+        return mixed.repartition("_shard").sortWithinPartitions("_shard", self._order(key, "_copy")).select(
+            *names.values()).toDF(*docs.columns)
