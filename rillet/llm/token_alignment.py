@@ -32,7 +32,7 @@ from rillet.llm.byte_bpe import Codec, PieceCache
 from rillet.llm.tables import bounded, written
 
 #: Bytes of text aligned at a time, and id pairs counted before a task hands them on.
-SLICE, COUNTED = 4_000_000, 2_000_000
+SLICE, COUNTED = 1_500_000, 2_000_000
 #: Counted id pairs that are broadcast; more are joined by shuffle.
 MOST_PAIRS = 4_000_000
 
