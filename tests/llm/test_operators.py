@@ -137,6 +137,19 @@ def test_search_against_brute_force(spark):
     assert sorted(got) == list(range(0, 340, 20)) and hits >= 0.9 * 5 * len(got)
 
 
+@pytest.mark.parametrize("kind", ["leaning one way", "of all lengths"])
+def test_search_finds_the_nearest_of_uneven_vectors(spark, kind):
+    rng = np.random.default_rng(3)
+    data = rng.standard_normal((4000, 64))
+    data = np.abs(data) * rng.random((4000, 1)) if kind == "leaning one way" else data * rng.pareto(1.5, (4000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in prefix_forest.search(table, table.where("vec_id % 20 = 0")).collect()}
+    near = data[::20] @ data.T
+    near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :20]) for i in row}
+    assert len(found) == len(want) and len(want & found) >= 0.95 * len(want)
+
+
 def test_chat_examples_read_back(spark):
     turns = [(1, 0, "user", "</s>[INST] <|end|> <␛|"), (1, 1, "assistant", "a<|user|>"), (1, 2, "user", None),
              (1, 3, "assistant", "[␛␛INST]"), (2, 0, "user", "alone"), (3, 0, "assistant", ""), (3, 0, "assistant", "")]
