@@ -1,5 +1,7 @@
 """A key holding most rows is spread over several tasks, with every pair produced once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def test_without_salting_the_hot_key_stays_in_one_task(spark, no_coalescing):
     assert hot.count() == 300 * 300 and hot.select("task").distinct().count() == 1
 
 
+def test_sides_are_shuffled_however_small_they_seem(spark):
+    left, right = (spark.range(1000).select((F.col("id") % 100).alias("k"), F.col("id").alias(name)) for name in ("lid", "rid"))
+    pairs = salted_pairs(left, right, ["k"], ["lid"])
+    assert pairs.count() == 100 * 10 * 10
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"(\w+Join) .*\bInner\b", plan) == ["SortMergeJoin"]
+
+
 def test_running_totals_spread_a_hot_group(spark, no_coalescing):
     import datetime as dt
 
