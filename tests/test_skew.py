@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.operators.joins import reviewer_pairs
 from rillet.operators.skew import salted_pairs
 
 
@@ -70,3 +71,13 @@ def test_running_totals_spread_a_hot_group(spark, no_coalescing):
     assert {r["offset"]: r["n"] for r in hot.collect()} == {i: i + 1 for i in range(600)}
     assert {r["n_total"] for r in hot.collect()} == {600}
     assert hot.select("task").distinct().count() > 1
+
+
+def test_all_pairs_of_one_reviewer_never_pass_through_the_driver(spark):
+    # Made-up reviews: 20 of each of 30 reviewers per side.
+    rows = spark.range(600).select((F.col("id") % 30).cast("string").alias("reviewer_id"), F.lit(0).alias("partition"),
+                                   F.col("id").alias("offset"), F.lit("a").alias("asin"), F.lit(5.0).alias("rating"))
+    pairs = reviewer_pairs(rows, rows, ("partition", "offset", "asin", "rating"))
+    assert pairs.count() == 30 * 20 * 20
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"(\w+Join) .*\bInner\b", plan) == ["SortMergeJoin"]
