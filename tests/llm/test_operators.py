@@ -3,9 +3,11 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,3 +299,15 @@ def test_the_whole_pipeline(spark, rank_file, tmp_path):
     with open(rank_file, "rb") as lines:
         codec = Codec.of_ranks(lines.read())
     assert not any(secret.encode() in codec.decode(r["ids"]) for r in rows)
+
+
+def test_a_batch_of_texts_is_scanned_in_little_memory():
+    # Made-up texts of 20 KB, each with an invented password.
+    texts = pa.array([f"{i} " + "word " * 4000 + "password = 'x7Gh2kQ9'" for i in range(1000)])
+    scanner = secret_scan.Scanner(secret_scan.Language({}, 0.0, frozenset()), (), {})
+    tracemalloc.start()
+    found = secret_scan.masked(texts, scanner)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(row["text"].as_py().endswith(f"'{secret_scan.MASK}'") for row in found)
+    assert peak < 0.5 * texts.nbytes
