@@ -331,7 +331,9 @@ def test_start_at_a_time_keeps_later_offsets(spark, data_dir, arrival_table, tmp
         write_feed(arrival_table, feed, 5, start, stop)
         run(jobs.review_ingest_stream(spark, feed, ckpt, out, starting_offsets="time:2026-02-10", max_per_trigger=1,
                                       trigger={"availableNow": True}))
-    got = spark.read.parquet(os.path.join(out, "accepted"), os.path.join(out, "rejects")).select("topic", "partition", "offset")
+    accepted, rejects = (spark.read.parquet(os.path.join(out, part)).select("topic", "partition", "offset")
+                         for part in ("accepted", "rejects"))
+    got = accepted.unionByName(rejects)
     want = topic_plans.topic_from_time(spark, os.path.join(data_dir, "sf0.01"), 1_770_681_600_000)
     assert want.filter("record_time < '2026-02-10'").count() > 0
     assert same(got, want.select(*got.columns))
